@@ -58,6 +58,19 @@ def resolve_sales(sales: DataFrame, staged_customers: DataFrame, country_dim: Da
                     "country_key", "customer_key", "product_key")
 
 
+def resolve_within_batch(sales: DataFrame, staged_customers: DataFrame,
+                         staged_countries: DataFrame, staged_products: DataFrame,
+                         on: Sequence[str] = ()) -> DataFrame:
+    """Sales resolved against one batch's own staging, as a fact load of that
+    batch sees them: the staged customer (giving the country code), that code
+    among the staged countries, and the product among the staged products."""
+    x = join_staged_customer(sales, staged_customers, on)
+    x = x.join(staged_countries.select(*on, "country_code").distinct(),
+               [*on, "country_code"], "left_semi")
+    return x.join(staged_products.select(*on, "product_id").distinct(),
+                  [*on, "product_id"], "left_semi")
+
+
 def drop_reasons(sales: DataFrame, staged_customers: DataFrame, country_codes: DataFrame,
                  customer_ids: DataFrame, product_ids: DataFrame,
                  on: Sequence[str] = ()) -> DataFrame:

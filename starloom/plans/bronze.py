@@ -150,8 +150,9 @@ class Bronze:
                     .groupBy("file_id", "_key").count().filter(F.col("count") >= 2)
                     .select("file_id").distinct().withColumn("has_repeat", F.lit(True)))
         flags = (per_file.join(repeated, "file_id", "left")
-                 .withColumn("line_error", F.element_at(codes, (F.col("_first_err") % 8 + 1)
-                                                        .cast("int")))
+                 .withColumn("line_error", F.when(
+                     F.col("_first_err").isNotNull(),
+                     F.element_at(codes, (F.col("_first_err") % 8 + 1).cast("int"))))
                  .drop("_first_err"))
         if spec is M.SALES:
             # Distinct (file, id) pairs first: the house account's millions of

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starloom import model as M
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.lookup import SALE_COLUMNS
+from starloom.operators.lookup import SALE_COLUMNS, resolve_within_batch
 from starloom.operators.upsert import differs
 from starloom.plans.bronze import Bronze, _union_all
 from starloom.plans.history import StarHistory
@@ -288,9 +288,7 @@ def resolve_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     cust = b.staged(M.CUSTOMER).select("batch_id", "customer_id", "country_code")
     country = b.staged(M.COUNTRY).select("batch_id", "country_code")
     product = b.staged(M.PRODUCT).select("batch_id", "product_id")
-    x = (sales.join(cust, ["batch_id", "customer_id"])
-         .join(country, ["batch_id", "country_code"], "left_semi")
-         .join(product, ["batch_id", "product_id"], "left_semi"))
+    x = resolve_within_batch(sales, cust, country, product, on=["batch_id"])
     return x.select("batch_id", "transaction_id", "transaction_date", "customer_id",
                     "product_id", "country_code", "quantity",
                     F.col("unit_price").cast("decimal(12,2)").alias("unit_price"),

@@ -190,19 +190,28 @@ def reload_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- quarantine
-def write_quarantine(result: DataFrame, raw: DataFrame, root: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_quarantine(result: DataFrame, raw: DataFrame, root: str, part: str) -> None:
     """Write valid lines to the landing folder and the rest, with raw text and
-    reason, to the quarantine folder; both partitioned by file.
+    reason, to the quarantine folder, each under its own ``part`` folder.
 
-    Partitions are replaced dynamically, so writing a file again replaces its
-    lines instead of adding them twice.
+    A part that is already written is left alone, so writing the same part
+    again (a re-run after a failure) adds nothing twice.  Spark commits each
+    part folder at the end of its job, so a failed write leaves nothing
+    readable behind.
     """
+    spark = result.sparkSession
     valid = result.filter("valid").drop("valid", "reason")
     bad = (result.filter(~F.col("valid")).select("file_id", "line_no", "reason")
            .join(raw, ["file_id", "line_no"]))
     for df, name in ((valid, "landing_sales"), (bad, "quarantine_sales")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{root}/{name}"))
+        path = f"{root}/{name}/{part}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            df.write.parquet(path)
 
 
 def quarantine_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,7 +221,7 @@ def quarantine_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = (b.store.lines(M.SALES).dropDuplicates(["file_id", "line_no"])
            .select("file_id", "line_no", *[F.col(n).alias(f"raw_{n}") for n in M.SALES.names]))
     root = scratch_path(spark, "quarantine")
-    write_quarantine(result, raw, root)
+    write_quarantine(result, raw, root, "all-files")
     return result
 
 

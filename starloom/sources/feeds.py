@@ -8,7 +8,7 @@ its fields, bound by position, with ``file_id``, ``line_no`` and ``n_fields``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,20 @@ class FeedStore:
 
     spark: SparkSession
     root: str
+    overrides: dict = field(default_factory=dict)   # table name -> DataFrame
 
     @cached_property
     def feed_files(self) -> DataFrame:
+        if "feed_files" in self.overrides:
+            return self.overrides["feed_files"]
         return read_table(self.spark, self.root, "feed_files")
 
     def lines(self, spec: M.FeedSpec) -> DataFrame:
+        """Stored lines of a feed (or the frame that replaces it, such as one
+        micro-batch of a stream)."""
         cols = ["file_id", "line_no", *spec.names, "n_fields"]
+        if spec.table in self.overrides:
+            return self.overrides[spec.table].select(*cols)
         return read_table(self.spark, self.root, spec.table).select(*cols)
 
     def files_of(self, spec: M.FeedSpec) -> DataFrame:
