@@ -12,6 +12,7 @@ statistics, so an interrupted run finishes exactly like an uninterrupted one.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -119,9 +120,10 @@ def batch_stagings(bronze, accepted_only: bool) -> list[Staging]:
 class StarLoader:
     """Full and incremental loads of the sales star into one warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, run_id: str | None = None):
         self.wh = warehouse
         self.spark = warehouse.spark
+        self.run_id = run_id
 
     # ------------------------------------------------------------ validation
     def _check_lines(self, staging: Staging, lines: DataFrame) -> None:
@@ -163,7 +165,7 @@ class StarLoader:
         if fact_rows:
             changes.append(Publish(M.SALES_FACT.name, None,
                                    self.wh.last_key(M.SALES_FACT.name), {"rows_after": 0}))
-        self.wh.publish(changes, staging.batch_id, step or table.step_full)
+        self.wh.publish(changes, staging.batch_id, step or table.step_full, self.run_id)
         keyed.unpersist()
         return StepResult(staging.batch_id, step or table.step_full, table.name, "ok",
                           stats={"inserted": n, "rows_after": n})
@@ -188,7 +190,7 @@ class StarLoader:
         dropped = staging.sales.count() - n
         stats = {"inserted": n, "rows_after": n, "dropped": dropped}
         self.wh.publish([Publish(fact.name, keyed, last + n, stats)],
-                        staging.batch_id, step or fact.step_full)
+                        staging.batch_id, step or fact.step_full, self.run_id)
         keyed.unpersist()
         log.info("fact load of batch %s: %d sales loaded, %d dropped", staging.batch_id, n,
                  dropped)
@@ -203,7 +205,7 @@ class StarLoader:
         stats = {"kept": st.kept, "matched": st.matched, "changed": st.changed,
                  "inserted": st.inserted, "rows_after": st.rows_after, **(extra or {})}
         self.wh.publish([Publish(table.name, merged.drop("_action"), last + st.inserted, stats)],
-                        staging.batch_id, step)
+                        staging.batch_id, step, self.run_id)
         merged.unpersist()
         return StepResult(staging.batch_id, step, table.name, "ok", stats=stats)
 
@@ -243,19 +245,30 @@ class StarLoader:
                 for t in DIM_ORDER] + \
                [(M.SALES_FACT.step_merge, M.SALES_FACT, lambda s: self.merge_fact(s))]
 
-    def run(self, stagings: list[Staging], mode: str, logged: bool = False) -> list[StepResult]:
+    def run(self, stagings: list[Staging], mode: str, logged: bool = False,
+            run_id: str | None = None) -> list[StepResult]:
         """Run the four steps of every batch in order.
 
         mode is ``full`` (F1-F4, dimensions empty the fact) or ``merge``
         (M1-M4).  Plain runs raise at the first failing step; logged runs
-        append one error row per failed step and continue.  Steps already in
-        the publish log are skipped and report their recorded statistics.
+        append one error row per failed step and continue.
+
+        Steps of the same run already in the publish log are skipped and
+        report their recorded statistics, so a restarted run picks up where
+        it stopped.  A merge of a batch is one run per warehouse (a batch is
+        merged at most once); every full load is a new run unless ``run_id``
+        names the one to resume.
         """
         package = M.FULL_LOAD_PACKAGE if mode == "full" else M.INCREMENTAL_PACKAGE
+        if run_id is None:
+            run_id = f"{mode}-{'logged' if logged else 'plain'}"
+            if mode == "full":
+                run_id += f"-{uuid.uuid4().hex[:12]}"
+        self.run_id = run_id
         results = []
         for staging in stagings:
             for step, table, fn in self._steps(mode):
-                done = self.wh.step_rows(staging.batch_id, step)
+                done = self.wh.step_rows(staging.batch_id, step, run_id)
                 if done:
                     row = [r for r in done if r["table_name"] == table.name][0]
                     results.append(StepResult(staging.batch_id, step, table.name, "ok",

@@ -35,6 +35,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("last_key", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("step", T.StringType()),
+    T.StructField("run_id", T.StringType()),
     T.StructField("kept", T.LongType()),
     T.StructField("matched", T.LongType()),
     T.StructField("changed", T.LongType()),
@@ -144,11 +145,10 @@ class Warehouse:
         r = self._latest(table)
         return int(r["last_key"]) if r else 0
 
-    def published_steps(self) -> set:
-        return {(r["batch_id"], r["step"]) for r in self.log_rows()}
-
-    def step_rows(self, batch_id, step) -> list:
-        return [r for r in self.log_rows() if r["batch_id"] == batch_id and r["step"] == step]
+    def step_rows(self, batch_id, step, run_id: str | None = None) -> list:
+        """Publish rows of one step of one batch within a run."""
+        return [r for r in self.log_rows() if r["batch_id"] == batch_id and r["step"] == step
+                and r["run_id"] == run_id]
 
     # ---------------------------------------------------------------- tables
     def read(self, table: str) -> DataFrame:
@@ -167,7 +167,8 @@ class Warehouse:
         if self.fault is not None:
             self.fault(label)
 
-    def publish(self, changes: list[Publish], batch_id=None, step: str | None = None) -> None:
+    def publish(self, changes: list[Publish], batch_id=None, step: str | None = None,
+                run_id: str | None = None) -> None:
         """Write each changed table to a new folder, then log them in one append."""
         rows = []
         seq0 = len(self.log_rows())
@@ -180,7 +181,7 @@ class Warehouse:
                 ch.df.select(*SCHEMAS[ch.table].fieldNames()).write.parquet(path)
             st = ch.stats
             rows.append((seq0 + i, ch.table, path, int(ch.last_key),
-                         None if batch_id is None else int(batch_id), step,
+                         None if batch_id is None else int(batch_id), step, run_id,
                          st.get("kept"), st.get("matched"), st.get("changed"),
                          st.get("inserted"), int(st.get("rows_after", 0)),
                          st.get("dropped"), now))
