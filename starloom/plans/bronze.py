@@ -17,14 +17,34 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from starloom import model as M
 from starloom.functions.conform import conform_lines, cut_text, key_text
 from starloom.operators.checks import find_nulls, find_orphans, find_repeated_keys
-from starloom.sources.feeds import FeedStore, batch_order
+from starloom.sources.feeds import FeedStore
 
 
+FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("header", T.StringType()),
+    T.StructField("load_seq", T.IntegerType()),
+    T.StructField("batch_received_at", T.TimestampNTZType())])
+
+VERDICT_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("load_seq", T.IntegerType()),
+    T.StructField("batch_received_at", T.TimestampNTZType()),
+    T.StructField("n_lines", T.LongType()), T.StructField("error_code", T.StringType()),
+    T.StructField("passed", T.BooleanType())])
+
+BATCH_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("load_seq", T.IntegerType()),
+    T.StructField("batch_received_at", T.TimestampNTZType()),
+    T.StructField("accepted", T.BooleanType()), T.StructField("accepted_seq", T.IntegerType())])
+
 # Every code a single line can fail with.
 LINE_CODES = [M.BAD_FIELD_COUNT, M.TOO_LONG, M.OUT_OF_RANGE, M.BAD_TEXT, M.BAD_DATE_FORMAT,
               M.BAD_DATE_VALUE, M.NOT_NULL]
@@ -42,11 +62,29 @@ class Bronze:
         self.spark = store.spark
 
     # ----------------------------------------------------------- file metadata
+    @cached_property
+    def file_rows(self) -> list[dict]:
+        """Delivered files with each batch's load order (latest received_at of the
+        batch, then batch_id).  File metadata: one small row per delivered file."""
+        rows = [r.asDict() for r in self.store.feed_files.collect()]
+        latest: dict = {}
+        for r in rows:
+            b = r["batch_id"]
+            latest[b] = max(latest.get(b, r["received_at"]), r["received_at"])
+        order = sorted(latest, key=lambda b: (latest[b], b))
+        seq = {b: i + 1 for i, b in enumerate(order)}
+        for r in rows:
+            r["load_seq"] = seq[r["batch_id"]]
+            r["batch_received_at"] = latest[r["batch_id"]]
+        return rows
+
     @cached_property
     def files(self) -> DataFrame:
-        """feed_files with each batch's load order."""
-        order = batch_order(self.store.feed_files)
-        return self.store.feed_files.join(order, "batch_id")
+        """feed_files with each batch's load order, as a small local relation."""
+        return self.spark.createDataFrame(
+            [(r["file_id"], r["batch_id"], r["feed"], r["file_name"], r["received_at"],
+              r["header"], r["load_seq"], r["batch_received_at"]) for r in self.file_rows],
+            FILES_SCHEMA)
 
     def _file_batch(self, spec: M.FeedSpec) -> DataFrame:
         return (self.files.filter(F.col("feed") == spec.feed)
@@ -104,16 +142,34 @@ class Bronze:
                         cut_text(F.col("product_id"), p.width).alias("product_id"))
                 .join(self._file_batch(M.SALES).select("file_id", "batch_id"), "file_id"))
 
+    def _reference_probe(self) -> DataFrame:
+        """Distinct (file_id, batch_id, column_name, id) referenced by sales lines.
+
+        Distinct values are taken before any join, so the house account's
+        many lines travel through the shuffle once per map task.
+        """
+        refs = F.array(
+            F.struct(F.lit("customer_id").alias("column_name"), F.col("customer_id").alias("id")),
+            F.struct(F.lit("product_id").alias("column_name"), F.col("product_id").alias("id")))
+        return (self._sales_ids().select("file_id", "batch_id", F.explode(refs).alias("r"))
+                .select("file_id", "batch_id", "r.column_name", "r.id")
+                .filter(F.col("id").isNotNull()).distinct())
+
+    def _parent_refs(self) -> DataFrame:
+        """(batch_id, column_name, id) of every stored customer and product line."""
+        return (self.parent_ids(M.CUSTOMER).select("batch_id", F.lit("customer_id")
+                                                   .alias("column_name"),
+                                                   F.col("customer_id").alias("id"))
+                .unionByName(self.parent_ids(M.PRODUCT).select(
+                    "batch_id", F.lit("product_id").alias("column_name"),
+                    F.col("product_id").alias("id")))
+                .distinct())
+
     def missing_reference_pairs(self) -> DataFrame:
         """Distinct (batch_id, column_name, missing_id) with no line in the parent file."""
-        sales = self._sales_ids()
-        cust = (find_orphans(sales, self.parent_ids(M.CUSTOMER), ["batch_id"], "customer_id")
-                .select("batch_id", F.lit("customer_id").alias("column_name"),
-                        F.col("customer_id").alias("missing_id")))
-        prod = (find_orphans(sales, self.parent_ids(M.PRODUCT), ["batch_id"], "product_id")
-                .select("batch_id", F.lit("product_id").alias("column_name"),
-                        F.col("product_id").alias("missing_id")))
-        return cust.unionByName(prod)
+        probe = self._reference_probe().select("batch_id", "column_name", "id")
+        return (find_orphans(probe, self._parent_refs(), ["batch_id", "column_name"], "id")
+                .withColumnRenamed("id", "missing_id"))
 
     def foreign_key_report(self) -> DataFrame:
         """One row per stored sales line and id column whose id has no parent line."""
@@ -129,48 +185,23 @@ class Bronze:
                 .select("file_id", "line_no", "column_name", "missing_id"))
 
     # --------------------------------------------------------------- verdicts
-    def _file_flags(self, spec: M.FeedSpec) -> DataFrame:
-        """Per file: stored lines, first line error, repeated key, orphan flags.
+    def _line_facts(self, spec: M.FeedSpec) -> DataFrame:
+        """file_id, the typed key as text, and the first failure encoded as a number.
 
-        One conformed scan feeds a two-level aggregation: per (file, key) the
-        line count and first failing line, then per file the totals.
+        The failing line and its code travel as one number (line_no * 8 +
+        code index), so the aggregations stay fixed-width hash aggregations.
         """
-        conf = self.conformed(spec)
-        # The first failing line and its code travel as one number
-        # (line_no * 8 + code index) so both aggregations stay fixed-width
-        # hash aggregations instead of sorting every line.
         codes = F.array(*[F.lit(c) for c in LINE_CODES])
         enc = F.when(F.col("error_code").isNotNull(),
                      F.col("line_no").cast("bigint") * 8
                      + F.array_position(codes, F.col("error_code")) - 1)
-        per_file = conf.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                               F.min(enc).alias("_first_err"))
-        repeated = (conf.select("file_id", F.col(spec.key).alias("_key"))
-                    .filter(F.col("_key").isNotNull())
-                    .groupBy("file_id", "_key").count().filter(F.col("count") >= 2)
-                    .select("file_id").distinct().withColumn("has_repeat", F.lit(True)))
-        flags = (per_file.join(repeated, "file_id", "left")
-                 .withColumn("line_error", F.when(
-                     F.col("_first_err").isNotNull(),
-                     F.element_at(codes, (F.col("_first_err") % 8 + 1).cast("int"))))
-                 .drop("_first_err"))
-        if spec is M.SALES:
-            # Distinct (file, id) pairs first: the house account's millions of
-            # lines collapse to one row per map task before the anti join.
-            sales = self._sales_ids()
-            c_orph = (sales.select("file_id", "batch_id", "customer_id")
-                      .filter(F.col("customer_id").isNotNull()).distinct()
-                      .join(self.parent_ids(M.CUSTOMER).distinct(),
-                            ["batch_id", "customer_id"], "left_anti").select("file_id"))
-            p_orph = (sales.select("file_id", "batch_id", "product_id")
-                      .filter(F.col("product_id").isNotNull()).distinct()
-                      .join(self.parent_ids(M.PRODUCT).distinct(),
-                            ["batch_id", "product_id"], "left_anti").select("file_id"))
-            orphan_files = c_orph.unionByName(p_orph).distinct()
-            flags = flags.join(orphan_files.withColumn("has_orphan", F.lit(True)), "file_id", "left")
-        else:
-            flags = flags.withColumn("has_orphan", F.lit(False))
-        return flags
+        return self.conformed(spec).select("file_id", F.col(spec.key).cast("string").alias("_key"),
+                                           enc.alias("_enc"))
+
+    @cached_property
+    def verdict_rows(self) -> list[dict]:
+        """``file_verdicts`` as driver-side rows (one per delivered file)."""
+        return [r.asDict() for r in self.compute_file_verdicts().collect()]
 
     @cached_property
     def file_verdicts(self) -> DataFrame:
@@ -185,18 +216,31 @@ class Bronze:
         that stages accepted lines then filters the line scans by file_id
         instead of re-running the validation.
         """
-        df = self.compute_file_verdicts()
-        return self.spark.createDataFrame(df.collect(), df.schema)
+        return self.spark.createDataFrame([tuple(r.values()) for r in self.verdict_rows],
+                                          VERDICT_SCHEMA)
 
     def compute_file_verdicts(self) -> DataFrame:
-        """The distributed validation behind ``file_verdicts``."""
-        flags = _union_all([
-            self._file_flags(s).select("file_id", "n_lines", "line_error",
-                                       F.coalesce("has_repeat", F.lit(False)).alias("has_repeat"),
-                                       F.coalesce("has_orphan", F.lit(False)).alias("has_orphan"))
-            for s in M.FEEDS])
-        v = self.files.join(flags, "file_id", "left")
-        code = F.coalesce(F.col("line_error"),
+        """The distributed validation behind ``file_verdicts``.
+
+        The four feeds are brought to one shape and checked together: one
+        aggregation per (file, key) for repeated keys and the first failing
+        line, one per file for the totals, and one anti join of distinct
+        (file, id) references for orphans.
+        """
+        codes = F.array(*[F.lit(c) for c in LINE_CODES])
+        facts = _union_all([self._line_facts(s) for s in M.FEEDS])
+        per_key = facts.groupBy("file_id", "_key").agg(F.count(F.lit(1)).alias("_n"),
+                                                       F.min("_enc").alias("_enc"))
+        per_file = per_key.groupBy("file_id").agg(
+            F.sum("_n").alias("n_lines"), F.min("_enc").alias("_first_err"),
+            F.max(F.col("_key").isNotNull() & (F.col("_n") >= 2)).alias("has_repeat"))
+        orphans = (self._reference_probe()
+                   .join(self._parent_refs(), ["batch_id", "column_name", "id"], "left_anti")
+                   .select("file_id").distinct().withColumn("has_orphan", F.lit(True)))
+        v = self.files.join(per_file, "file_id", "left").join(orphans, "file_id", "left")
+        line_error = F.when(F.col("_first_err").isNotNull(),
+                            F.element_at(codes, (F.col("_first_err") % 8 + 1).cast("int")))
+        code = F.coalesce(line_error,
                           F.when(F.col("has_repeat"), F.lit(M.DUPLICATE_KEY)),
                           F.when(F.col("has_orphan"), F.lit(M.ORPHAN)))
         return v.select("file_id", "batch_id", "feed", "file_name", "received_at",
@@ -204,21 +248,35 @@ class Bronze:
                         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
                         code.alias("error_code"), code.isNull().alias("passed"))
 
+    @cached_property
+    def batch_rows(self) -> list[dict]:
+        """Per batch: load order, whether it is accepted, and its accepted order.
+
+        A batch is accepted when each of the four feeds has exactly one file
+        and every file of the batch passes.
+        """
+        per: dict = {}
+        for r in self.verdict_rows:
+            b = per.setdefault(r["batch_id"], {"batch_id": r["batch_id"],
+                                               "load_seq": r["load_seq"],
+                                               "batch_received_at": r["batch_received_at"],
+                                               "feeds": [], "passed": True})
+            b["feeds"].append(r["feed"])
+            b["passed"] = b["passed"] and r["passed"]
+        out, n_acc = [], 0
+        for b in sorted(per.values(), key=lambda x: x["load_seq"]):
+            accepted = b["passed"] and sorted(b["feeds"]) == sorted(s.feed for s in M.FEEDS)
+            n_acc += accepted
+            out.append({"batch_id": b["batch_id"], "load_seq": b["load_seq"],
+                        "batch_received_at": b["batch_received_at"], "accepted": accepted,
+                        "accepted_seq": n_acc if accepted else None})
+        return out
+
     @cached_property
     def batches(self) -> DataFrame:
         """batch_id, load_seq, batch_received_at, accepted, accepted_seq (null if not)."""
-        feeds = [s.feed for s in M.FEEDS]
-        per = (self.file_verdicts.groupBy("batch_id", "load_seq", "batch_received_at")
-               .agg(*[F.count(F.when(F.col("feed") == f, 1)).alias(f"n_{i}")
-                      for i, f in enumerate(feeds)],
-                    F.bool_and("passed").alias("all_passed")))
-        one_each = reduce(lambda a, b: a & b, [F.col(f"n_{i}") == 1 for i in range(len(feeds))])
-        per = per.select("batch_id", "load_seq", "batch_received_at",
-                         (one_each & F.col("all_passed")).alias("accepted"))
-        # One row per batch: a tiny metadata table, ordered in one window.
-        w = Window.partitionBy("accepted").orderBy("load_seq")
-        return per.withColumn("accepted_seq",
-                              F.when(F.col("accepted"), F.row_number().over(w)))
+        return self.spark.createDataFrame([tuple(r.values()) for r in self.batch_rows],
+                                          BATCH_SCHEMA)
 
     def reload_report(self) -> DataFrame:
         """One row per file: loaded, failed or skipped, error code, rows loaded."""
@@ -233,11 +291,11 @@ class Bronze:
     # ---------------------------------------------------------------- staging
     @cached_property
     def _accepted_file_rows(self) -> list:
-        acc = (self.file_verdicts.join(self.batches.filter("accepted")
-                                       .select("batch_id", "accepted_seq"), "batch_id")
-               .select("file_id", "feed", "batch_id", "load_seq", "accepted_seq",
-                       "received_at"))
-        return [r.asDict() for r in acc.collect()]
+        acc = {b["batch_id"]: b["accepted_seq"] for b in self.batch_rows if b["accepted"]}
+        return [{"file_id": r["file_id"], "feed": r["feed"], "batch_id": r["batch_id"],
+                 "load_seq": r["load_seq"], "accepted_seq": acc[r["batch_id"]],
+                 "received_at": r["received_at"]}
+                for r in self.verdict_rows if r["batch_id"] in acc]
 
     def accepted_files(self, spec: M.FeedSpec) -> DataFrame:
         """file_id, batch_id, load_seq, accepted_seq of accepted files of a feed."""

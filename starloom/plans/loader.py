@@ -96,13 +96,9 @@ def batch_stagings(bronze, accepted_only: bool) -> list[Staging]:
     batch and file lists are metadata; line data stays distributed and is
     selected by file_id filters that reach the Parquet scan.
     """
-    batches = bronze.batches
-    if accepted_only:
-        batches = batches.filter("accepted")
-    order = [r["batch_id"] for r in batches.orderBy("load_seq").select("batch_id").collect()]
-    files = bronze.files.select("batch_id", "feed", "file_id").collect()
+    order = [b["batch_id"] for b in bronze.batch_rows if b["accepted"] or not accepted_only]
     by_batch: dict = {}
-    for r in files:
+    for r in bronze.file_rows:
         by_batch.setdefault(r["batch_id"], {}).setdefault(r["feed"], []).append(r["file_id"])
     out = []
     for b in order:

@@ -22,7 +22,7 @@ from starloom import model as M
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.lookup import SALE_COLUMNS, resolve_within_batch
 from starloom.operators.upsert import differs
-from starloom.plans.bronze import Bronze, _union_all
+from starloom.plans.bronze import _union_all
 from starloom.plans.history import StarHistory
 from starloom.plans.loader import StarLoader, Staging, StepResult, batch_stagings
 from starloom.plans.validation import bronze_of, reload_landing, warehouse_for
@@ -53,11 +53,6 @@ def _steps_frame(spark: SparkSession, results: list[StepResult], package: str) -
     return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
-def _accepted_batches(b: Bronze) -> list[int]:
-    return [r["batch_id"] for r in
-            b.batches.filter("accepted").orderBy("load_seq").select("batch_id").collect()]
-
-
 def _staging_of(b: Bronze, batch_id: int | None) -> Staging | None:
     """Checked staging of one accepted batch (default: the first in load order)."""
     stagings = batch_stagings(b, accepted_only=True)
@@ -269,7 +264,7 @@ def customer_dim_as_of(spark: SparkSession, sf_dir: str, batch_id: int | None =
     """The customer dimension right after a batch was merged (default: the median
     accepted batch in load order)."""
     b = bronze_of(spark, sf_dir)
-    acc = b.batches.filter("accepted").select("batch_id", "accepted_seq").collect()
+    acc = [r for r in b.batch_rows if r["accepted"]]
     if not acc:
         return _empty(spark, M.CUSTOMER_DIM)
     if batch_id is None:
@@ -365,7 +360,7 @@ def full_vs_incremental_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     dimensions restricted to that batch's keys; any row is a disagreement."""
     b = bronze_of(spark, sf_dir)
     h = StarHistory(b)
-    acc = b.batches.filter("accepted").orderBy(F.col("load_seq").desc()).limit(1).collect()
+    acc = [r for r in b.batch_rows if r["accepted"]][-1:]
     frames = []
     for t in M.DIMENSIONS:
         cols = [t.natural_key, *t.attributes]

@@ -115,8 +115,8 @@ def data_quality_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- ingest
 def _rejection_entries(b: Bronze, spec: M.FeedSpec, procedure: str) -> list:
     """(procedure, code, message) for every rejected file of a feed (file metadata)."""
-    rows = (b.file_verdicts.filter((F.col("feed") == spec.feed) & ~F.col("passed"))
-            .orderBy("load_seq", "file_id").collect())
+    rows = sorted((r for r in b.verdict_rows if r["feed"] == spec.feed and not r["passed"]),
+                  key=lambda r: (r["load_seq"], r["file_id"]))
     return [(procedure, r["error_code"], f"file {r['file_name']} (file_id {r['file_id']}) "
                                          f"rejected with {r['error_code']}") for r in rows]
 
@@ -165,17 +165,17 @@ def reload_landing(b: Bronze, wh: Warehouse) -> DataFrame:
     parents before sales; otherwise they keep the last accepted batch.  Failed
     files are logged.  Returns the per-file report.
     """
-    accepted = [r["batch_id"] for r in
-                b.batches.filter("accepted").orderBy("load_seq").select("batch_id").collect()]
+    accepted = [r["batch_id"] for r in b.batch_rows if r["accepted"]]
     for batch_id in accepted:
         for spec in M.FEEDS:          # country, customer, product, then sales
-            ids = [r["file_id"] for r in b.file_verdicts.filter(
-                (F.col("batch_id") == batch_id) & (F.col("feed") == spec.feed)).collect()]
+            ids = [r["file_id"] for r in b.verdict_rows
+                   if r["batch_id"] == batch_id and r["feed"] == spec.feed]
             lines = b.store.lines(spec).filter(F.col("file_id").isin(ids))
             rows = conform_lines(lines, spec).select("file_id", "line_no", *spec.names)
             wh.publish([Publish(f"landing_{spec.feed}", rows, 0)], batch_id,
                        f"reload_{spec.feed}")
-    failed = (b.file_verdicts.filter(~F.col("passed")).orderBy("load_seq", "file_id").collect())
+    failed = sorted((r for r in b.verdict_rows if not r["passed"]),
+                    key=lambda r: (r["load_seq"], r["file_id"]))
     wh.log_errors([(f"BRONZE.reload_{r['feed']}", r["error_code"],
                     f"file {r['file_name']} (file_id {r['file_id']}) failed with "
                     f"{r['error_code']}") for r in failed])

@@ -13,13 +13,30 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from starloom import model as M
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+FEED_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("header", T.StringType())])
+
+
+def feed_line_schema(spec: M.FeedSpec) -> T.StructType:
+    """Stored lines of a feed: file, line, the raw text of each field, field count."""
+    return T.StructType([T.StructField("file_id", T.LongType()),
+                         T.StructField("line_no", T.IntegerType())] +
+                        [T.StructField(n, T.StringType()) for n in spec.names] +
+                        [T.StructField("n_fields", T.IntegerType())])
+
+
+def read_table(spark: SparkSession, root: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """A stored table; with a known schema the read needs no inference job."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -30,34 +47,26 @@ class FeedStore:
     root: str
     overrides: dict = field(default_factory=dict)   # table name -> DataFrame
 
+    _frames: dict = field(default_factory=dict)
+
     @cached_property
     def feed_files(self) -> DataFrame:
         if "feed_files" in self.overrides:
             return self.overrides["feed_files"]
-        return read_table(self.spark, self.root, "feed_files")
+        return read_table(self.spark, self.root, "feed_files", FEED_FILES_SCHEMA)
 
     def lines(self, spec: M.FeedSpec) -> DataFrame:
         """Stored lines of a feed (or the frame that replaces it, such as one
-        micro-batch of a stream)."""
-        cols = ["file_id", "line_no", *spec.names, "n_fields"]
-        if spec.table in self.overrides:
-            return self.overrides[spec.table].select(*cols)
-        return read_table(self.spark, self.root, spec.table).select(*cols)
+        micro-batch of a stream).  One DataFrame per table, so repeated uses
+        share a plan that Spark can reuse."""
+        if spec.table not in self._frames:
+            cols = ["file_id", "line_no", *spec.names, "n_fields"]
+            src = (self.overrides[spec.table] if spec.table in self.overrides
+                   else read_table(self.spark, self.root, spec.table, feed_line_schema(spec)))
+            self._frames[spec.table] = src.select(*cols)
+        return self._frames[spec.table]
 
     def files_of(self, spec: M.FeedSpec) -> DataFrame:
         """file_id -> batch_id for the files of one feed."""
         return (self.feed_files.filter(F.col("feed") == spec.feed)
                 .select("file_id", "batch_id"))
-
-
-def batch_order(feed_files: DataFrame) -> DataFrame:
-    """Load order of batches: latest received_at of the batch, then batch_id.
-
-    Returns batch_id, batch_received_at, load_seq (1, 2, ...).  The input is
-    file metadata (a handful of rows per batch), so a single ordered window
-    over it stays small however much sales data the batches carry.
-    """
-    batches = (feed_files.groupBy("batch_id")
-               .agg(F.max("received_at").alias("batch_received_at")))
-    w = Window.orderBy("batch_received_at", "batch_id")
-    return batches.withColumn("load_seq", F.row_number().over(w))

@@ -27,17 +27,10 @@ from starloom.operators.lookup import SALE_COLUMNS, resolve_within_batch
 from starloom.plans.bronze import Bronze
 from starloom.plans.loader import StarLoader, batch_stagings
 from starloom.plans.validation import path_exists, write_quarantine
-from starloom.sources.feeds import FeedStore
+from starloom.sources.feeds import FeedStore, feed_line_schema
 from starloom.tables import Warehouse
 
 
-def feed_line_schema(spec: M.FeedSpec) -> T.StructType:
-    return T.StructType([T.StructField("file_id", T.LongType()),
-                         T.StructField("line_no", T.IntegerType())] +
-                        [T.StructField(n, T.StringType()) for n in spec.names] +
-                        [T.StructField("n_fields", T.IntegerType())])
-
-
 ARRIVAL_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("end_of_input", T.BooleanType())])
 
