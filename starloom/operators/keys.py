@@ -65,3 +65,28 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], key_name
            + (F.col("_sk_pos") - F.col("_sk_first")) + F.lit(1))
     return keyed.withColumn(key_name, key.cast("bigint")).drop(
         "_sk_part", "_sk_pos", "_sk_first", "_sk_offset")
+
+
+def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order: Column,
+                      value_col: str, rank_name: str = "rank") -> DataFrame:
+    """Add the dense rank of ``value_col`` within each group, in ``order``.
+
+    A window partitioned by the group would put a hot group (a country with
+    a third of all customers) into one task.  Instead the distinct (group,
+    value) pairs are numbered densely across the whole data set in (group,
+    order) with ``assign_surrogate_keys``, and each group's first number is
+    subtracted: one small row per group travels back to the rows.
+    """
+    pairs = df.select(*group_cols, value_col).distinct()
+    keyed = assign_surrogate_keys(pairs, [*[F.col(c).asc_nulls_last() for c in group_cols],
+                                          order], "_dr_pos")
+    g = {c: f"_dr_g{i}" for i, c in enumerate(group_cols)}
+    firsts = (keyed.groupBy(*[F.col(c).alias(g[c]) for c in group_cols])
+              .agg(F.min("_dr_pos").alias("_dr_first")))
+    ranks = (keyed.join(firsts, [F.col(c).eqNullSafe(F.col(g[c])) for c in group_cols])
+             .select(*[F.col(c).alias(g[c]) for c in group_cols],
+                     F.col(value_col).alias("_dr_v"),
+                     (F.col("_dr_pos") - F.col("_dr_first") + 1).cast("int").alias(rank_name)))
+    cond = [F.col(c).eqNullSafe(F.col(g[c])) for c in group_cols] + \
+        [F.col(value_col).eqNullSafe(F.col("_dr_v"))]
+    return df.join(ranks, cond).drop(*g.values(), "_dr_v")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from starloom import model as M
+from starloom.operators.keys import dense_rank_within
 from starloom.plans.star import history_of
 
 
@@ -63,18 +64,22 @@ def top_products_by_revenue(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
 
 
 def customer_revenue_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every buying customer ranked by revenue within its country, with its share."""
+    """Every buying customer ranked by revenue within its country, with its share.
+
+    Ranks come from a global dense numbering (no window over a whole country),
+    shares from per-country totals (one row per country).
+    """
     h, fact = _star(spark, sf_dir)
     per = (fact.groupBy("country_key", "customer_key")
            .agg(F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
     country = h.dimension(M.COUNTRY_DIM).select("country_key", "country_code")
     cust = h.dimension(M.CUSTOMER_DIM).select("customer_key", "customer_id")
-    x = per.join(country, "country_key").join(cust, "customer_key")
-    w = Window.partitionBy("country_key").orderBy(F.col("revenue").desc())
-    total = F.sum("revenue").over(Window.partitionBy("country_key"))
-    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
-    return x.select("country_code", "customer_id", "revenue",
-                    F.dense_rank().over(w).cast("int").alias("rank"), share.alias("share"))
+    totals = per.groupBy("country_key").agg(F.sum("revenue").alias("_total"))
+    ranked = dense_rank_within(per, ["country_key"], F.col("revenue").desc(), "revenue")
+    x = ranked.join(totals, "country_key").join(country, "country_key").join(cust, "customer_key")
+    share = F.when(F.col("_total") != 0,
+                   F.col("revenue").cast("double") / F.col("_total").cast("double"))
+    return x.select("country_code", "customer_id", "revenue", "rank", share.alias("share"))
 
 
 def payment_mode_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

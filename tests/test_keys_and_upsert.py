@@ -77,3 +77,18 @@ def test_new_dimension_key_staged_twice_fails_but_fact_inserts_twice(spark):
     check_merge(empty, staged_fact, M.SALES_FACT, unique_new_keys=False)
     merged = upsert(empty, staged_fact, M.SALES_FACT, last_key=0)
     assert sorted((r["sales_trans_key"], r["quantity"]) for r in merged.collect()) == [(1, 1), (2, 2)]
+
+
+def test_dense_rank_within_matches_window_dense_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from starloom.operators.keys import dense_rank_within
+    rows = [(g, v, i) for i, (g, v) in enumerate(
+        [(1, 5), (1, 5), (1, 3), (1, 9), (2, 1), (2, 1), (3, 7), (None, 2), (None, 4)] * 3)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    got = sorted((r["id"], r["rank"]) for r in
+                 dense_rank_within(df, ["g"], F.col("v").desc(), "v").collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = sorted((r["id"], r["rank"]) for r in
+                  df.withColumn("rank", F.dense_rank().over(w)).collect())
+    assert got == want
