@@ -11,13 +11,16 @@
   (batch, step) already in the warehouse's publish log.  A batch is merged at
   most once however often the stream stops and restarts.
 * ``DailyRevenueStream``: the merge stream also lands each accepted batch's
-  resolved sales; a second query reads them with a 30-day event-time
-  watermark and appends each country's daily revenue once the watermark has
-  passed that day, keeping state only inside the watermark.
+  resolved sales (per country and day, without those dated before the
+  watermark when the batch arrives); a second query reads them with a 30-day
+  event-time watermark and appends each country's daily revenue once the
+  watermark has passed that day, keeping state only inside the watermark.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,17 @@ from starloom.sources.feeds import FeedStore, feed_line_schema
 from starloom.tables import Warehouse
 
 
+WATERMARK_DAYS = 30
+
+# Per load batch: resolved sales per country and day.
+RESOLVED_SCHEMA = T.StructType([
+    T.StructField("country_code", T.StringType()),
+    T.StructField("transaction_date", T.DateType()),
+    T.StructField("n_sales", T.LongType()),
+    T.StructField("revenue", T.DecimalType(22, 2)),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("end_of_input", T.BooleanType())])
+
 ARRIVAL_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("end_of_input", T.BooleanType())])
 
@@ -101,29 +115,60 @@ class FactMergeStream:
             self._land_end_of_input(epoch_id)
 
     def _land_resolved(self, staging) -> None:
-        """Write the batch's sales, resolved within the batch, for the revenue stream."""
-        resolved = resolve_within_batch(
-            staging.sales.select(*SALE_COLUMNS), staging.customer, staging.country,
-            staging.product).select(
-            "transaction_id", "transaction_date", "country_code",
-            F.col("total_amount").cast("decimal(12,2)").alias("total_amount"))
+        """Land the batch's sales, resolved within the batch, for the revenue stream.
+
+        The watermark drops a sale by its date, so sales of one country and day
+        are dropped or kept together: the batch lands pre-aggregated per
+        (country, day), a few thousand rows at most, as one file, so that one
+        micro-batch of the revenue stream is exactly one load batch.
+        """
         path = f"{self.resolved_dir}/batch-{staging.batch_id:012d}"
         if path_exists(self.spark, f"{path}/_SUCCESS"):
             return
-        (resolved.withColumn("batch_id", F.lit(staging.batch_id).cast("bigint"))
-         .withColumn("end_of_input", F.lit(False)).write.parquet(path))
+        resolved = resolve_within_batch(
+            staging.sales.select(*SALE_COLUMNS), staging.customer, staging.country,
+            staging.product)
+        daily = (resolved.groupBy("country_code", "transaction_date")
+                 .agg(F.count(F.lit(1)).alias("n_sales"),
+                      F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
+        # Spark's aggregation only judges a row late against the watermark of
+        # the batch before, so the rule "dated before the watermark when its
+        # batch arrives" is applied here, from the latest date landed so far.
+        mark = self._watermark()
+        if mark is not None:
+            daily = daily.filter(F.col("transaction_date") >= F.lit(mark))
+        (daily.withColumn("batch_id", F.lit(staging.batch_id).cast("bigint"))
+         .withColumn("end_of_input", F.lit(False))
+         .select(*RESOLVED_SCHEMA.fieldNames()).coalesce(1).write.parquet(path))
+        latest = resolved.agg(F.max("transaction_date")).first()[0]
+        self._record_latest(staging.batch_id, latest)
+
+    @property
+    def _latest_path(self) -> str:
+        return f"{self.wh.root}/_revenue_latest_dates"
+
+    def _watermark(self):
+        """Latest sale date of all earlier landed batches, minus the delay."""
+        if not path_exists(self.spark, self._latest_path):
+            return None
+        latest = self.spark.read.parquet(self._latest_path).agg(F.max("latest")).first()[0]
+        return None if latest is None else latest - dt.timedelta(days=WATERMARK_DAYS)
+
+    def _record_latest(self, batch_id: int, latest) -> None:
+        (self.spark.createDataFrame([(batch_id, latest)], "batch_id bigint, latest date")
+         .coalesce(1).write.mode("append").parquet(self._latest_path))
 
     def _land_end_of_input(self, epoch_id: int) -> None:
-        """One row far in the future: moves the watermark past every open day."""
-        row = [(None, None, None, None, None, True)]
-        schema = ("transaction_id int, transaction_date date, country_code string, "
-                  "total_amount decimal(12,2), batch_id bigint, end_of_input boolean")
+        """One row far in the future: moves the watermark past every open day.
+
+        The harness or scheduler that knows the input has ended lands it by an
+        arrival notice flagged ``end_of_input``.
+        """
         path = f"{self.resolved_dir}/batch-end"
         if path_exists(self.spark, f"{path}/_SUCCESS"):
             return
-        (self.spark.createDataFrame(row, schema)
-         .withColumn("transaction_date", F.lit("9999-12-31").cast("date"))
-         .write.parquet(path))
+        row = [(None, dt.date(9999, 12, 31), 0, None, None, True)]
+        self.spark.createDataFrame(row, RESOLVED_SCHEMA).coalesce(1).write.parquet(path)
 
     def run(self, batches_per_trigger: int = 1):
         stream = (self.spark.readStream.schema(ARRIVAL_SCHEMA)
@@ -139,26 +184,18 @@ class FactMergeStream:
         return Warehouse(self.spark, self.wh.root).read(M.SALES_FACT.name)
 
 
-RESOLVED_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.IntegerType()),
-    T.StructField("transaction_date", T.DateType()),
-    T.StructField("country_code", T.StringType()),
-    T.StructField("total_amount", T.DecimalType(12, 2)),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("end_of_input", T.BooleanType())])
-
-
 class DailyRevenueStream:
     """Daily revenue per country from streamed resolved sales with a 30-day watermark.
 
     The watermark when a batch arrives is the latest sale date of the earlier
-    batches minus 30 days; a sale dated before it is dropped.  Spark treats an
-    event at the watermark as late, so the delay carries one extra
-    millisecond: dates are whole days, and a sale dated exactly 30 days before
-    the latest one still counts.
+    batches minus 30 days; sales dated before it were already left out when
+    the batch landed.  Spark's event-time watermark, with the same delay,
+    keeps the aggregation state to open days and appends each day's total
+    once the watermark has passed it.  Spark treats an event at the watermark
+    as late, so the delay carries one extra millisecond: dates are whole days.
     """
 
-    DELAY = "30 days 1 millisecond"
+    DELAY = f"{WATERMARK_DAYS} days 1 millisecond"
 
     def __init__(self, spark: SparkSession, resolved_dir: str, out_root: str):
         self.spark = spark
@@ -169,17 +206,23 @@ class DailyRevenueStream:
         sales = (self.spark.readStream.schema(RESOLVED_SCHEMA)
                  .option("maxFilesPerTrigger", 1)
                  .parquet(self.resolved_dir + "/*"))
+        # The end-of-input row is not filtered out: a filter would be pushed
+        # below the watermark into the scan, and the row would never move the
+        # watermark.  It forms its own group (no country, year 9999) that the
+        # watermark never passes, so it is never emitted.
         daily = (sales.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
                  .withWatermark("event_time", self.DELAY)
-                 .filter(~F.col("end_of_input"))
                  .groupBy("country_code", "event_time")
-                 .agg(F.count(F.lit(1)).alias("n_sales"),
-                      F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
+                 .agg(F.sum("n_sales").cast("bigint").alias("n_sales"),
+                      F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
         q = (daily.writeStream.outputMode("append").format("parquet")
              .option("path", f"{self.out_root}/daily_revenue")
              .option("checkpointLocation", f"{self.out_root}/_checkpoint")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+             .start())
+        # Drain what has landed, including the no-data batches that move the
+        # watermark and emit the days it passed, then stop (restartable).
+        q.processAllAvailable()
+        q.stop()
         return q
 
     def result(self) -> DataFrame:
