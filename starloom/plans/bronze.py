@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from starloom import model as M
 from starloom.functions.conform import conform_lines, cut_text, key_text
 from starloom.operators.checks import find_nulls, find_orphans, find_repeated_keys
+from starloom.session import checkpoint_root
 from starloom.sources.feeds import FeedStore
 
 
@@ -50,6 +51,11 @@ LINE_CODES = [M.BAD_FIELD_COUNT, M.TOO_LONG, M.OUT_OF_RANGE, M.BAD_TEXT, M.BAD_D
               M.BAD_DATE_VALUE, M.NOT_NULL]
 
 
+def _exists(spark, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -200,8 +206,25 @@ class Bronze:
 
     @cached_property
     def verdict_rows(self) -> list[dict]:
-        """``file_verdicts`` as driver-side rows (one per delivered file)."""
-        return [r.asDict() for r in self.compute_file_verdicts().collect()]
+        """``file_verdicts`` as driver-side rows (one per delivered file).
+
+        Delivered files do not change, so their verdicts are kept as a small
+        table in the shared checkpoint folder under a fingerprint of the
+        stored tables; later jobs over the same deliveries read it instead of
+        validating again.  Any change to the stored tables changes the
+        fingerprint.
+        """
+        key = self.store.fingerprint()
+        if key is None:
+            return [r.asDict() for r in self.compute_file_verdicts().collect()]
+        path = f"{checkpoint_root(self.spark)}/validated-deliveries/{key}"
+        if not _exists(self.spark, f"{path}/_SUCCESS"):
+            rows = self.compute_file_verdicts().collect()
+            (self.spark.createDataFrame(rows, VERDICT_SCHEMA).coalesce(1)
+             .write.mode("ignore").parquet(path))
+            return [r.asDict() for r in rows]
+        return [r.asDict() for r in
+                self.spark.read.schema(VERDICT_SCHEMA).parquet(path).orderBy("file_id").collect()]
 
     @cached_property
     def file_verdicts(self) -> DataFrame:
@@ -322,20 +345,24 @@ class Bronze:
                 .join(ok.select("file_id"), "file_id"))
 
     # ------------------------------------------------------------- quarantine
-    def quarantine_sales(self) -> DataFrame:
+    def quarantine_sales(self, keep_raw: bool = False) -> DataFrame:
         """Valid sales lines typed, the rest with the first failing reason.
 
         A line stored twice counts once.  Reasons in order: the conform code
         (22P04, then conversion and not-null codes left to right), 23505 when
         the transaction_id is on another line of the file, 23503 when an id has
-        no line in the batch's customer or product file.
+        no line in the batch's customer or product file.  One scan of the
+        lines; the checks join small tables (repeated ids, missing ids) to it.
+        With ``keep_raw`` the raw text of each field is kept as ``raw_<name>``.
         """
-        conf = self.conformed(M.SALES).dropDuplicates(["file_id", "line_no"])
-        conf = conf.join(self._file_batch(M.SALES).select("file_id", "batch_id"), "file_id")
+        c, p = M.SALES.field("customer_id"), M.SALES.field("product_id")
+        conf = (self.conformed(M.SALES, keep_raw=True).dropDuplicates(["file_id", "line_no"])
+                .withColumn("_cid", cut_text(F.col("raw_customer_id"), c.width))
+                .withColumn("_pid", cut_text(F.col("raw_product_id"), p.width))
+                .join(self._file_batch(M.SALES).select("file_id", "batch_id"), "file_id"))
         repeated = (find_repeated_keys(conf, "transaction_id", ["file_id"], keep_null=False)
                     .select("file_id", F.col("key_value").alias("transaction_id"))
                     .withColumn("_repeat", F.lit(True)))
-        c, p = M.SALES.field("customer_id"), M.SALES.field("product_id")
         miss = self.missing_reference_pairs()
         cust_miss = (miss.filter(F.col("column_name") == "customer_id")
                      .select("batch_id", F.col("missing_id").alias("_cid"),
@@ -343,14 +370,7 @@ class Bronze:
         prod_miss = (miss.filter(F.col("column_name") == "product_id")
                      .select("batch_id", F.col("missing_id").alias("_pid"),
                              F.lit(True).alias("_pmiss")))
-        # customer_id/product_id are null on lines whose id failed; use the raw
-        # cut id of the stored line for the reference check instead.
-        raw_ids = (self.store.lines(M.SALES).dropDuplicates(["file_id", "line_no"])
-                   .select("file_id", "line_no",
-                           cut_text(F.col("customer_id"), c.width).alias("_cid"),
-                           cut_text(F.col("product_id"), p.width).alias("_pid")))
-        x = (conf.join(raw_ids, ["file_id", "line_no"])
-             .join(repeated, ["file_id", "transaction_id"], "left")
+        x = (conf.join(repeated, ["file_id", "transaction_id"], "left")
              .join(cust_miss, ["batch_id", "_cid"], "left")
              .join(prod_miss, ["batch_id", "_pid"], "left"))
         reason = F.coalesce(F.col("error_code"),
@@ -358,5 +378,6 @@ class Bronze:
                             F.when(F.col("_cmiss") | F.col("_pmiss"), F.lit(M.ORPHAN)))
         valid = reason.isNull()
         typed = [F.when(valid, F.col(n)).alias(n) for n in M.SALES.names]
+        raw = [f"raw_{n}" for n in M.SALES.names] if keep_raw else []
         return x.select("file_id", "line_no", valid.alias("valid"), reason.alias("reason"),
-                        *typed)
+                        *typed, *raw)

@@ -77,7 +77,7 @@ class StarHistory:
         latest = (self.versions(table).groupBy(nk)
                   .agg(F.max_by(F.struct(*table.attributes), F.col("accepted_seq")).alias("v"))
                   .select(nk, *[F.col(f"v.{a}").alias(a) for a in table.attributes]))
-        keys = self.dim_keys(table).select(nk, table.surrogate_key)
+        keys = self._keys[table.name].select(nk, table.surrogate_key)
         return latest.join(keys, nk).select(*table.columns)
 
     def _dim_steps(self, table: M.TableSpec) -> DataFrame:
@@ -118,6 +118,7 @@ class StarHistory:
     # ------------------------------------------------------------------ sales
     @cached_property
     def _keys(self) -> dict:
+        """Surrogate keys of each dimension, numbered (and checkpointed) once."""
         return {t.name: self.dim_keys(t) for t in M.DIMENSIONS}
 
     def _sales_with_lookups(self) -> DataFrame:

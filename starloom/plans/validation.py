@@ -7,6 +7,7 @@ shared checkpoint folder (or the ``warehouse`` argument).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,34 +196,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_quarantine(result: DataFrame, raw: DataFrame, root: str, part: str) -> None:
+def write_quarantine(result: DataFrame, root: str, part: str) -> None:
     """Write valid lines to the landing folder and the rest, with raw text and
     reason, to the quarantine folder, each under its own ``part`` folder.
 
-    A part that is already written is left alone, so writing the same part
-    again (a re-run after a failure) adds nothing twice.  Spark commits each
-    part folder at the end of its job, so a failed write leaves nothing
-    readable behind.
+    ``result`` carries the typed values and the raw text (``raw_<name>``) of
+    every line.  A part that is already written is left alone, so writing the
+    same part again (a re-run after a failure) adds nothing twice.  Spark
+    commits each part folder at the end of its job, so a failed write leaves
+    nothing readable behind.  The result is persisted while both parts are
+    written, so the lines are judged once.
     """
     spark = result.sparkSession
-    valid = result.filter("valid").drop("valid", "reason")
-    bad = (result.filter(~F.col("valid")).select("file_id", "line_no", "reason")
-           .join(raw, ["file_id", "line_no"]))
+    raw = [f"raw_{n}" for n in M.SALES.names]
+    result = result.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = result.filter("valid").select("file_id", "line_no", *M.SALES.names)
+    bad = result.filter(~F.col("valid")).select("file_id", "line_no", "reason", *raw)
     for df, name in ((valid, "landing_sales"), (bad, "quarantine_sales")):
         path = f"{root}/{name}/{part}"
         if not path_exists(spark, f"{path}/_SUCCESS"):
             df.write.parquet(path)
+    result.unpersist()
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded and quarantined lines in the shape of ``quarantine_ingest_sales``."""
+    valid = (spark.read.parquet(f"{root}/landing_sales/*")
+             .select("file_id", "line_no", F.lit(True).alias("valid"),
+                     F.lit(None).cast("string").alias("reason"), *M.SALES.names))
+    bad = spark.read.parquet(f"{root}/quarantine_sales/*").select(
+        "file_id", "line_no", F.lit(False).alias("valid"), "reason",
+        *[F.lit(None).cast(f.spark_type).alias(f.name) for f in M.SALES.fields])
+    return valid.unionByName(bad)
 
 
 def quarantine_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Valid sales lines of every file loaded, the rest quarantined with a reason."""
+    """Valid sales lines of every file loaded, the rest quarantined with a reason.
+
+    Returns the written landing and quarantine rows.
+    """
     b = bronze_of(spark, sf_dir)
-    result = b.quarantine_sales()
-    raw = (b.store.lines(M.SALES).dropDuplicates(["file_id", "line_no"])
-           .select("file_id", "line_no", *[F.col(n).alias(f"raw_{n}") for n in M.SALES.names]))
     root = scratch_path(spark, "quarantine")
-    write_quarantine(result, raw, root, "all-files")
-    return result
+    write_quarantine(b.quarantine_sales(keep_raw=True), root, "all-files")
+    return read_quarantine(spark, root)
 
 
 def late_sales_report(spark: SparkSession, sf_dir: str, min_days: int = 31) -> DataFrame:

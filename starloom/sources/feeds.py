@@ -8,6 +8,7 @@ its fields, bound by position, with ``file_id``, ``line_no`` and ``n_fields``.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -66,6 +67,26 @@ class FeedStore:
             self._frames[spec.table] = src.select(*cols)
         return self._frames[spec.table]
 
+    def fingerprint(self) -> str | None:
+        """A digest of the stored tables' locations, sizes and modification times.
+
+        None when a table is replaced by a frame (a stream's micro-batch), whose
+        content has no stable identity.
+        """
+        if self.overrides:
+            return None
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        parts = []
+        for name in ["feed_files", *[s.table for s in M.FEEDS]]:
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
+            fs = p.getFileSystem(conf)
+            status = fs.getFileStatus(p)
+            summary = fs.getContentSummary(p)
+            parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|"
+                         f"{summary.getFileCount()}|{status.getModificationTime()}")
+        return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
     def files_of(self, spec: M.FeedSpec) -> DataFrame:
         """file_id -> batch_id for the files of one feed."""
         return (self.feed_files.filter(F.col("feed") == spec.feed)

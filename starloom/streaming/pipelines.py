@@ -29,7 +29,7 @@ from starloom import model as M
 from starloom.operators.lookup import SALE_COLUMNS, resolve_within_batch
 from starloom.plans.bronze import Bronze
 from starloom.plans.loader import StarLoader, batch_stagings
-from starloom.plans.validation import path_exists, write_quarantine
+from starloom.plans.validation import path_exists, read_quarantine, write_quarantine
 from starloom.sources.feeds import FeedStore, feed_line_schema
 from starloom.tables import Warehouse
 
@@ -60,11 +60,8 @@ class SalesIngestStream:
 
     def _process(self, lines: DataFrame, epoch_id: int) -> None:
         store = FeedStore(self.spark, self.store_root, overrides={"sales_feed": lines})
-        b = Bronze(store)
-        raw = (lines.dropDuplicates(["file_id", "line_no"])
-               .select("file_id", "line_no", *[F.col(n).alias(f"raw_{n}")
-                                               for n in M.SALES.names]))
-        write_quarantine(b.quarantine_sales(), raw, self.out_root, f"epoch-{epoch_id:012d}")
+        write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root,
+                         f"epoch-{epoch_id:012d}")
 
     def run(self, files_per_trigger: int = 1):
         """Process every file landed so far, then stop (restartable)."""
@@ -79,14 +76,7 @@ class SalesIngestStream:
 
     def result(self) -> DataFrame:
         """Loaded and quarantined lines in the shape of the batch quarantine job."""
-        typed = [F.col(n) for n in M.SALES.names]
-        valid = (self.spark.read.parquet(f"{self.out_root}/landing_sales/*")
-                 .select("file_id", "line_no", F.lit(True).alias("valid"),
-                         F.lit(None).cast("string").alias("reason"), *typed))
-        bad = self.spark.read.parquet(f"{self.out_root}/quarantine_sales/*").select(
-            "file_id", "line_no", F.lit(False).alias("valid"), "reason",
-            *[F.lit(None).cast(f.spark_type).alias(f.name) for f in M.SALES.fields])
-        return valid.unionByName(bad)
+        return read_quarantine(self.spark, self.out_root)
 
 
 class FactMergeStream:
