@@ -109,6 +109,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fault = fault
         self._log_rows: list | None = None
+        self._n_errors: int | None = None
 
     # ------------------------------------------------------------ publish log
     @property
@@ -188,7 +189,8 @@ class Warehouse:
         self._check_fault(f"publish:{step}")
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
-        self._log_rows = None
+        # One writer per warehouse: the rows just appended are the log's new tail.
+        self._log_rows = self.log_rows() + [dict(zip(LOG_SCHEMA.fieldNames(), r)) for r in rows]
 
     # ------------------------------------------------------------- error log
     @property
@@ -212,13 +214,16 @@ class Warehouse:
         """
         if not entries:
             return
-        n = self.error_log().count() if self._exists(self.error_path) else 0
+        if self._n_errors is None:
+            self._n_errors = self.error_log().count() if self._exists(self.error_path) else 0
+        n = self._n_errors
         now = dt.datetime.now()
         rows = [(n + i + 1, (name or "")[:100], (code or None) and code[:20],
                  (msg or "")[:MAX_MESSAGE], now)
                 for i, (name, code, msg) in enumerate(entries)]
         (self.spark.createDataFrame(rows, ERROR_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.error_path))
+        self._n_errors = n + len(rows)
 
     def error_report(self) -> DataFrame:
         """The whole error log, newest first (ties by log_id, newest first)."""
