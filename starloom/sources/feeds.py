@@ -67,6 +67,24 @@ class FeedStore:
             self._frames[spec.table] = src.select(*cols)
         return self._frames[spec.table]
 
+    def for_batches(self, batch_ids: list[int], replace: dict | None = None) -> "FeedStore":
+        """The same store seen through the files of some batches only.
+
+        Validation is per file and per batch (references stay inside a
+        batch), so a store limited to the arriving batches validates them
+        exactly, at the cost of those batches alone.  ``replace`` swaps in
+        frames for whole tables (a stream's micro-batch of lines).
+        """
+        ids = [r["file_id"] for r in self.feed_files.filter(F.col("batch_id").isin(batch_ids))
+               .select("file_id").collect()] if batch_ids else []
+        keep = F.col("file_id").isin(ids) if ids else F.lit(False)
+        overrides = {"feed_files": self.feed_files.filter(F.col("batch_id").isin(batch_ids)
+                                                          if batch_ids else F.lit(False))}
+        for spec in M.FEEDS:
+            overrides[spec.table] = self.lines(spec).filter(keep)
+        overrides.update(replace or {})
+        return FeedStore(self.spark, self.root, overrides=overrides)
+
     def fingerprint(self) -> str | None:
         """A digest of the stored tables' locations, sizes and modification times.
 

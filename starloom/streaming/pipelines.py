@@ -59,7 +59,13 @@ class SalesIngestStream:
         self.out_root = out_root.rstrip("/")
 
     def _process(self, lines: DataFrame, epoch_id: int) -> None:
-        store = FeedStore(self.spark, self.store_root, overrides={"sales_feed": lines})
+        full = FeedStore(self.spark, self.store_root)
+        files = [r["file_id"] for r in lines.select("file_id").distinct().collect()]
+        batches = [r["batch_id"] for r in full.feed_files.filter(F.col("file_id").isin(files))
+                   .select("batch_id").distinct().collect()]
+        # Only the arriving files' batches: their customer and product files
+        # are all the reference data these lines need.
+        store = full.for_batches(batches, replace={"sales_feed": lines})
         write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root,
                          f"epoch-{epoch_id:012d}")
 
@@ -91,13 +97,12 @@ class FactMergeStream:
         self.resolved_dir = resolved_dir
 
     def _process(self, arrivals: DataFrame, epoch_id: int) -> None:
-        batch_ids = {r["batch_id"] for r in arrivals.filter(~F.col("end_of_input"))
-                     .select("batch_id").collect()}
-        b = Bronze(FeedStore(self.spark, self.store_root))
+        batch_ids = sorted({r["batch_id"] for r in arrivals.filter(~F.col("end_of_input"))
+                            .select("batch_id").collect()})
+        # Validate only the arriving batches: acceptance is decided per batch.
+        b = Bronze(FeedStore(self.spark, self.store_root).for_batches(batch_ids))
         loader = StarLoader(self.wh)
         for staging in batch_stagings(b, accepted_only=True):     # in load order
-            if staging.batch_id not in batch_ids:
-                continue
             loader.run([staging], "merge")
             if self.resolved_dir:
                 self._land_resolved(staging)
