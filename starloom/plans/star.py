@@ -395,3 +395,13 @@ def number_customer_lines(spark: SparkSession, sf_dir: str, last_key: int = 1000
         valid, ["customer_id", "customer_name", "country_code", "customer_type",
                 "file_id", "line_no"], "surrogate_key", last_key)
     return keyed.select("surrogate_key", "file_id", "line_no", "customer_id")
+
+
+def load_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every table change of an incremental load of all accepted batches: the
+    batch and step that made it, the version written, the last key issued and
+    the rows after.  What an operator reads to audit restarts and key issue."""
+    wh, _ = run_incremental_load(spark, sf_dir)
+    return wh.publish_log().select("publish_seq", "batch_id", "step", "table_name",
+                                   "version_path", "last_key", "inserted", "rows_after",
+                                   "published_at")
