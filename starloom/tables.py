@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import model as M
+from starloom.operators.keys import assign_surrogate_keys
 
 LOG_SCHEMA = T.StructType([
     T.StructField("publish_seq", T.LongType()),
@@ -192,6 +193,28 @@ class Warehouse:
         # One writer per warehouse: the rows just appended are the log's new tail.
         self._log_rows = self.log_rows() + [dict(zip(LOG_SCHEMA.fieldNames(), r)) for r in rows]
 
+    def append_rows(self, table: str, rows: DataFrame, batch_id=None,
+                    step: str | None = None) -> int:
+        """Insert rows into a star table, all or nothing; returns how many.
+
+        ``rows`` may hold any subset of the table's columns: omitted columns
+        are null (the declared tables have no other defaults), and the
+        surrogate key is issued after the last key ever issued, in
+        natural-key order.  The new version is the old rows plus the new ones.
+        """
+        spec = TABLES[table]
+        filled = rows.select(*[
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(spec.types[c]).alias(c)
+            for c in spec.columns if c != spec.surrogate_key])
+        last = self.last_key(table)
+        keyed = assign_surrogate_keys(filled, [spec.natural_key, *spec.attributes],
+                                      spec.surrogate_key, last).select(*spec.columns)
+        n = keyed.count()
+        self.publish([Publish(table, self.read(table).unionByName(keyed), last + n,
+                              {"inserted": n, "rows_after": self.count(table) + n})],
+                     batch_id, step or f"append_{table}")
+        return n
+
     # ------------------------------------------------------------- error log
     @property
     def error_path(self) -> str:

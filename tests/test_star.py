@@ -170,3 +170,15 @@ def test_full_loads_continue_keys_and_refuse_without_cascade(spark, bronze):
     loader.load_dimension(M.COUNTRY_DIM, empty, cascade=True, step="empty")
     loader.load_dimension(M.COUNTRY_DIM, first, cascade=True, step="again")
     assert sorted(r["country_key"] for r in wh.read("country_dim").collect()) == [7, 8, 9]
+
+
+def test_append_rows_fills_omitted_columns_and_continues_keys(spark):
+    import tempfile
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    first = spark.createDataFrame([("BB", "Borvia"), ("AA", "Aland")],
+                                  "country_code string, country_name string")
+    assert wh.append_rows("country_dim", first) == 2
+    assert wh.append_rows("country_dim", spark.createDataFrame(
+        [("CC",)], "country_code string")) == 1
+    got = sorted(tuple(r) for r in wh.read("country_dim").collect())
+    assert got == [(1, "AA", "Aland", None), (2, "BB", "Borvia", None), (3, "CC", None, None)]
