@@ -46,11 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Also registers it as the SparkContext checkpoint directory so that
     ``DataFrame.checkpoint()`` writes there.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # A checkpoint folder set on the SparkContext: use the folder it lives in.
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
