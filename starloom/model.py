@@ -86,7 +86,6 @@ SALES = FeedSpec("sales_transactions", "sales_feed", (
 ), key="transaction_id")
 
 FEEDS = (COUNTRY, CUSTOMER, PRODUCT, SALES)
-FEED_BY_NAME = {s.feed: s for s in FEEDS}
 DIMENSION_FEEDS = (COUNTRY, CUSTOMER, PRODUCT)
 
 
@@ -139,7 +138,6 @@ SALES_FACT = TableSpec(
     "load_sales_transaction_fact", "merge_sales_transaction_fact")
 
 DIMENSIONS = (COUNTRY_DIM, CUSTOMER_DIM, PRODUCT_DIM)
-DIM_FOR_FEED = {"country": COUNTRY_DIM, "customer": CUSTOMER_DIM, "product": PRODUCT_DIM}
 
 # Package-qualified step names written to the error log.
 FULL_LOAD_PACKAGE = "PKG_FULL_LOAD"

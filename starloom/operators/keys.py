@@ -24,15 +24,6 @@ from pyspark.sql import Window
 from starloom.session import checkpoint_root
 
 
-def key_order(columns: Sequence[str | Column]) -> list[Column]:
-    """Ascending, nulls-last sort expressions (UTF-8 byte order for text)."""
-    out = []
-    for c in columns:
-        col = F.col(c) if isinstance(c, str) else c
-        out.append(col.asc_nulls_last())
-    return out
-
-
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], key_name: str,
                           last_key: int | Column = 0,
                           num_partitions: int | None = None) -> DataFrame:

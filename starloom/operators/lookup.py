@@ -4,7 +4,7 @@ A sale keeps its place in the fact only when, by exact equality, its customer
 is in the same batch's staged customers (which gives the sale its country
 code), that code is in the country dimension, and its customer and product
 ids are in their dimensions.  Unmatched sales are dropped, as the inner joins
-of the original load do; ``drop_reasons`` names why.
+of the original load do (the merge history names why).
 
 No join is hinted.  Adaptive execution measures each side at runtime and
 broadcasts only a side under the broadcast threshold, falling back to a
@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SALE_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "product_id",
                 "quantity", "unit_price", "total_amount", "payment_mode"]
@@ -69,30 +68,3 @@ def resolve_within_batch(sales: DataFrame, staged_customers: DataFrame,
                [*on, "country_code"], "left_semi")
     return x.join(staged_products.select(*on, "product_id").distinct(),
                   [*on, "product_id"], "left_semi")
-
-
-def drop_reasons(sales: DataFrame, staged_customers: DataFrame, country_codes: DataFrame,
-                 customer_ids: DataFrame, product_ids: DataFrame,
-                 on: Sequence[str] = ()) -> DataFrame:
-    """Every sale with the first reason it would not resolve, or null.
-
-    Reasons in order: customer_not_staged, country_null, country_unknown,
-    customer_unknown, product_unknown.  Left joins against distinct key sets
-    keep one output row per sale.
-    """
-    cust = (staged_customers.select(*on, "customer_id", "country_code")
-            .withColumn("_staged", F.lit(True)))
-    x = sales.join(cust, [*on, "customer_id"], "left")
-    x = x.join(country_codes.select("country_code").distinct()
-               .withColumn("_country_ok", F.lit(True)), "country_code", "left")
-    x = x.join(customer_ids.select("customer_id").distinct()
-               .withColumn("_customer_ok", F.lit(True)), "customer_id", "left")
-    x = x.join(product_ids.select("product_id").distinct()
-               .withColumn("_product_ok", F.lit(True)), "product_id", "left")
-    reason = (F.when(F.col("_staged").isNull(), F.lit("customer_not_staged"))
-              .when(F.col("country_code").isNull(), F.lit("country_null"))
-              .when(F.col("_country_ok").isNull(), F.lit("country_unknown"))
-              .when(F.col("_customer_ok").isNull(), F.lit("customer_unknown"))
-              .when(F.col("_product_ok").isNull(), F.lit("product_unknown")))
-    return x.withColumn("reason", reason).drop("_staged", "_country_ok", "_customer_ok",
-                                               "_product_ok")

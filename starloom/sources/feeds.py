@@ -104,8 +104,3 @@ class FeedStore:
             parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|"
                          f"{summary.getFileCount()}|{status.getModificationTime()}")
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
-
-    def files_of(self, spec: M.FeedSpec) -> DataFrame:
-        """file_id -> batch_id for the files of one feed."""
-        return (self.feed_files.filter(F.col("feed") == spec.feed)
-                .select("file_id", "batch_id"))
