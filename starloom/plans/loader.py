@@ -24,11 +24,14 @@ from starloom.operators.checks import find_repeated_keys
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.lookup import resolve_sales
 from starloom.operators.upsert import LoadError, MergeStats, check_merge, typed, upsert
+from starloom.plans.bronze import LINE_CODES
 from starloom.tables import Publish, StopRequested, Warehouse
 
 log = logging.getLogger("starloom.loader")
 
 DIM_ORDER = (M.COUNTRY_DIM, M.CUSTOMER_DIM, M.PRODUCT_DIM)
+FEED_OF_TABLE = {"country_dim": M.COUNTRY.feed, "customer_dim": M.CUSTOMER.feed,
+                 "product_dim": M.PRODUCT.feed, M.SALES_FACT.name: M.SALES.feed}
 
 
 @dataclass
@@ -46,6 +49,9 @@ class Staging:
     product: DataFrame
     sales: DataFrame
     checked: bool = False
+    # Per feed, the verdict of its file when known: (error code, message) or
+    # None.  Lets a step fail on a known bad file without scanning it again.
+    verdicts: dict | None = None
 
     def for_table(self, table: M.TableSpec) -> DataFrame:
         return {"country_dim": self.country, "customer_dim": self.customer,
@@ -100,16 +106,23 @@ def batch_stagings(bronze, accepted_only: bool) -> list[Staging]:
     by_batch: dict = {}
     for r in bronze.file_rows:
         by_batch.setdefault(r["batch_id"], {}).setdefault(r["feed"], []).append(r["file_id"])
+    verdict = {r["file_id"]: r for r in bronze.verdict_rows}
     out = []
     for b in order:
         feeds = by_batch.get(b, {})
-        frames = {}
+        frames, verdicts = {}, {}
         for spec in M.FEEDS:
             ids = feeds.get(spec.feed, [])
             frames[spec.feed] = (bronze.conformed(spec)
                                  .filter(F.col("file_id").isin(ids) if ids else F.lit(False)))
+            if len(ids) == 1:
+                v = verdict[ids[0]]
+                verdicts[spec.feed] = (None if v["passed"] else
+                                       (v["error_code"], f"file {v['file_name']} failed with "
+                                                         f"{v['error_code']}"))
         out.append(Staging(b, frames["country"], frames["customer"], frames["product"],
-                           frames["sales_transactions"], checked=accepted_only))
+                           frames["sales_transactions"], checked=accepted_only,
+                           verdicts=verdicts))
     return out
 
 
@@ -122,9 +135,15 @@ class StarLoader:
         self.run_id = run_id
 
     # ------------------------------------------------------------ validation
-    def _check_lines(self, staging: Staging, lines: DataFrame) -> None:
+    def _check_lines(self, staging: Staging, lines: DataFrame, feed: str) -> None:
+        """Fail on the file's first invalid line (smallest line_no)."""
         if staging.checked:
             return
+        if staging.verdicts is not None and feed in staging.verdicts:
+            v = staging.verdicts[feed]
+            if v is not None and v[0] in LINE_CODES:
+                raise LoadError(*v)
+            return
         err = first_line_error(lines)
         if err:
             raise LoadError(*err)
@@ -145,9 +164,14 @@ class StarLoader:
         ``last_key`` overrides the last key recorded in the warehouse.
         """
         lines = staging.for_table(table)
-        self._check_lines(staging, lines)
+        feed = FEED_OF_TABLE[table.name]
+        self._check_lines(staging, lines, feed)
         rows = typed(lines, table, with_key=False)
-        self._check_unique(rows, table)
+        known = (staging.verdicts or {}).get(feed, "unknown")
+        if known == "unknown":
+            self._check_unique(rows, table)
+        elif known is not None and known[0] == M.DUPLICATE_KEY:
+            raise LoadError(*known)
         fact_rows = self.wh.count(M.SALES_FACT.name)
         if fact_rows and not cascade:
             raise LoadError("0A000", f"cannot truncate {table.name}: "
@@ -176,7 +200,7 @@ class StarLoader:
                   last_key: int | None = None) -> StepResult:
         """Replace the fact with the batch's resolved sales; report dropped sales."""
         fact = M.SALES_FACT
-        self._check_lines(staging, staging.sales)
+        self._check_lines(staging, staging.sales, M.SALES.feed)
         resolved = typed(self._resolve(staging), fact, with_key=False)
         last = self.wh.last_key(fact.name) if last_key is None else last_key
         keyed = assign_surrogate_keys(resolved, [fact.natural_key, *fact.attributes],
@@ -209,7 +233,7 @@ class StarLoader:
                         step: str | None = None) -> StepResult:
         """Type-1 upsert of the batch's staged rows into a dimension."""
         lines = staging.for_table(table)
-        self._check_lines(staging, lines)
+        self._check_lines(staging, lines, FEED_OF_TABLE[table.name])
         staged = typed(lines, table, with_key=False)
         target = self.wh.read(table.name)
         if not staging.checked:
@@ -219,7 +243,7 @@ class StarLoader:
     def merge_fact(self, staging: Staging, step: str | None = None) -> StepResult:
         """Upsert the batch's resolved sales into the fact on transaction_id."""
         fact = M.SALES_FACT
-        self._check_lines(staging, staging.sales)
+        self._check_lines(staging, staging.sales, M.SALES.feed)
         resolved = typed(self._resolve(staging), fact, with_key=False)
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         target = self.wh.read(fact.name)
