@@ -7,7 +7,9 @@ with map-side combining and scoring is joins against per-key statistics:
   (median and median absolute deviation of unit price and quantity) and
   per-customer statistics of the log amount;
 * the payment-mode model is a naive Bayes over customer, product, amount
-  bucket, weekday and month, fitted from counts with Laplace smoothing.
+  bucket, weekday and month, fitted from counts with m-estimate smoothing
+  (evidence shrunk toward each value's overall frequency, so features that
+  say nothing about the mode leave the prior in charge).
 """
 
 from __future__ import annotations
@@ -72,7 +74,9 @@ def sales_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- payment mode
 FEATURES = ("customer_id", "product_id", "amount_bucket", "weekday", "month")
-ALPHA = 1.0
+# m-estimate weight: each feature value's evidence is shrunk toward how often
+# the value occurs overall, as if seen this many extra times.
+M_ESTIMATE = 20.0
 
 
 def payment_features(lines: DataFrame) -> DataFrame:
@@ -111,29 +115,42 @@ def fit_payment_model(train: DataFrame) -> PaymentModel:
     long = _long(train, ["label"])
     counts = (long.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("feature", "value")
-              .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts")))
+              .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"),
+                   F.sum("n").alias("total")))
     vocab = {r["feature"]: r["v"] for r in
              long.groupBy("feature").agg(F.countDistinct("value").alias("v")).collect()}
     return PaymentModel(labels, priors, counts, vocab)
 
 
-def predict_payment_mode(model: PaymentModel, rows: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Most probable payment mode and its posterior probability for each row."""
+def predict_payment_mode(model: PaymentModel, rows: DataFrame, id_cols: list[str],
+                         m: float | None = M_ESTIMATE) -> DataFrame:
+    """Most probable payment mode and its posterior probability for each row.
+
+    ``m`` is the m-estimate weight; None ignores the features and predicts
+    from the mode priors alone.
+    """
     if not model.labels:
         return rows.select(*id_cols, F.lit(None).cast("string").alias("predicted_mode"),
                            F.lit(None).cast("double").alias("confidence"))
     prior_rows = {r["label"]: r["n"] for r in model.priors.collect()}
     total = sum(prior_rows.values())
     long = _long(rows, id_cols).join(model.counts, ["feature", "value"], "left")
-    per_label = [F.sum(F.log(F.coalesce(F.col("counts")[lab], F.lit(0)) + F.lit(ALPHA)))
-                 .alias(f"_s{i}") for i, lab in enumerate(model.labels)]
-    sums = long.groupBy(*id_cols).agg(*per_label)
-    consts = []
-    for lab in model.labels:
+    # log P(value | mode) by m-estimate; a value never seen in training carries
+    # no evidence and adds nothing for any mode.
+    per_label = []
+    for i, lab in enumerate(model.labels):
         n = prior_rows[lab]
-        consts.append(math.log(n / total)
-                      - sum(math.log(n + ALPHA * model.vocab.get(f, 1)) for f in FEATURES))
-    scores = [F.col(f"_s{i}") + F.lit(c) for i, c in enumerate(consts)]
+        if m is None:
+            per_label.append(F.sum(F.lit(0.0)).alias(f"_s{i}"))
+            continue
+        term = F.log((F.coalesce(F.col("counts")[lab], F.lit(0))
+                      + F.lit(m) * F.col("total") / F.lit(total))
+                     / F.lit(n + m))
+        per_label.append(F.sum(F.when(F.col("total").isNotNull(), term).otherwise(F.lit(0.0)))
+                         .alias(f"_s{i}"))
+    sums = long.groupBy(*id_cols).agg(*per_label)
+    scores = [F.col(f"_s{i}") + F.lit(math.log(prior_rows[lab] / total))
+              for i, lab in enumerate(model.labels)]
     best = F.greatest(*scores)
     denom = reduce(lambda a, b: a + b, [F.exp(s - best) for s in scores])
     pick = F.coalesce(*[F.when(s == best, F.lit(lab)) for s, lab in zip(scores, model.labels)])
@@ -147,33 +164,67 @@ def delivered_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payment_features(conf)
 
 
+CANDIDATE_WEIGHTS = (5.0, 20.0, 100.0, 500.0, None)
+
+
+def _holdout(lines: DataFrame, share: int):
+    known = lines.filter(F.col("label").isNotNull())
+    bucket = F.abs(F.xxhash64("file_id", "line_no")) % share
+    return known.filter(bucket != 0), known.filter(bucket == 0)
+
+
+def _accuracy(model: PaymentModel, test: DataFrame, m) -> float:
+    ids = ["file_id", "line_no"]
+    pred = predict_payment_mode(model, test, ids, m).join(test.select(*ids, "label"), ids)
+    row = pred.agg(F.count(F.lit(1)).alias("n"),
+                   F.sum((F.col("predicted_mode") == F.col("label")).cast("int")).alias("ok")).first()
+    return (row["ok"] or 0) / row["n"] if row["n"] else 0.0
+
+
+def choose_weight(lines: DataFrame, share: int = 5):
+    """The m-estimate weight (or None: priors only) with the best held-out accuracy.
+
+    One in ``share`` labelled lines (by a hash of file and line) is held out;
+    the counts are fitted once on the rest and every candidate is scored.
+    """
+    train, test = _holdout(lines, share)
+    model = fit_payment_model(train)
+    if not model.labels:
+        return None
+    scores = {m: _accuracy(model, test, m) for m in CANDIDATE_WEIGHTS}
+    return max(CANDIDATE_WEIGHTS, key=lambda m: (scores[m], m is None))
+
+
 def payment_mode_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predicted payment mode of every valid sale delivered without one."""
+    """Predicted payment mode of every valid sale delivered without one.
+
+    The smoothing weight is chosen on held-out labelled lines; the model that
+    predicts is then fitted on all labelled lines.
+    """
     lines = delivered_sales(spark, sf_dir)
+    weight = choose_weight(lines)
     model = fit_payment_model(lines)
     targets = lines.filter(F.col("payment_mode").isNull())
     ids = ["file_id", "line_no"]
-    pred = predict_payment_mode(model, targets, ids)
+    pred = predict_payment_mode(model, targets, ids, weight)
     return (targets.select(*ids, "transaction_id", "customer_id", "product_id", "total_amount")
             .join(pred, ids))
 
 
 def evaluate_payment_model(lines: DataFrame, holdout_share: int = 5) -> dict:
-    """Held-out accuracy against always guessing the most common mode.
+    """Held-out accuracy of the chosen model against always guessing the most
+    common mode.
 
-    Rows with a delivered mode are split by a hash of (file_id, line_no): one
-    in ``holdout_share`` is held out for scoring, the rest train the model.
+    Labelled lines are split by a hash of (file_id, line_no): one in
+    ``holdout_share`` is held out; the weight is chosen within the rest, and
+    the model fitted on the rest is scored on the held-out lines.
     """
-    known = lines.filter(F.col("label").isNotNull())
-    bucket = F.abs(F.xxhash64("file_id", "line_no")) % holdout_share
-    train, test = known.filter(bucket != 0), known.filter(bucket == 0)
+    train, test = _holdout(lines, holdout_share)
+    weight = choose_weight(train)
     model = fit_payment_model(train)
-    pred = predict_payment_mode(model, test, ["file_id", "line_no"]).join(
-        test.select("file_id", "line_no", "label"), ["file_id", "line_no"])
-    row = pred.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum((F.col("predicted_mode") == F.col("label")).cast("int")).alias("ok")).first()
+    n = test.count()
     top = model.priors.orderBy(F.col("n").desc()).first()
     base = test.filter(F.col("label") == (top["label"] if top else None)).count()
-    n = row["n"] or 0
-    return {"n": n, "accuracy": (row["ok"] or 0) / n if n else None,
+    return {"n": n, "weight": weight,
+            "accuracy": _accuracy(model, test, weight) if n else None,
             "baseline": base / n if n else None}

@@ -82,3 +82,19 @@ def test_validation_from_csv_files_matches_stored_lines(spark, tmp_root):
         return sorted(Bronze(store).verdict_rows, key=lambda r: r["file_id"])
 
     assert verdicts(from_csv) == verdicts(parquet)
+
+
+def test_writing_a_quarantine_part_twice_adds_nothing(spark, tmp_root):
+    from starloom.plans.bronze import Bronze
+    from starloom.plans.validation import read_quarantine, write_quarantine
+    from starloom.sources.feeds import FeedStore
+    from tests.feedgen import three_batches, write_store
+
+    store = write_store(spark, os.path.join(tmp_root, "store2"), three_batches())
+    result = Bronze(FeedStore(spark, store)).quarantine_sales(keep_raw=True)
+    out = os.path.join(tmp_root, "quarantine")
+    write_quarantine(result, out, "part-1")
+    first = sorted(tuple(r) for r in read_quarantine(spark, out).collect())
+    write_quarantine(result, out, "part-1")
+    assert sorted(tuple(r) for r in read_quarantine(spark, out).collect()) == first
+    assert len(first) == 12
