@@ -167,9 +167,11 @@ def delivered_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 CANDIDATE_WEIGHTS = (5.0, 20.0, 100.0, 500.0, None)
 
 
-def _holdout(lines: DataFrame, share: int):
+def _holdout(lines: DataFrame, share: int, salt: str = "holdout"):
+    """Labelled lines split by a salted hash of (file_id, line_no): one in
+    ``share`` held out.  Different salts give independent splits."""
     known = lines.filter(F.col("label").isNotNull())
-    bucket = F.abs(F.xxhash64("file_id", "line_no")) % share
+    bucket = F.abs(F.xxhash64(F.lit(salt), "file_id", "line_no")) % share
     return known.filter(bucket != 0), known.filter(bucket == 0)
 
 
@@ -187,7 +189,7 @@ def choose_weight(lines: DataFrame, share: int = 5):
     One in ``share`` labelled lines (by a hash of file and line) is held out;
     the counts are fitted once on the rest and every candidate is scored.
     """
-    train, test = _holdout(lines, share)
+    train, test = _holdout(lines, share, salt="weight")
     model = fit_payment_model(train)
     if not model.labels:
         return None
