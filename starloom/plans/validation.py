@@ -196,16 +196,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_quarantine(result: DataFrame, root: str, part: str) -> None:
-    """Write valid lines to the landing folder and the rest, with raw text and
-    reason, to the quarantine folder, each under its own ``part`` folder.
+def written_files(spark: SparkSession, table_root: str) -> set[int]:
+    """file_ids with a committed partition under a table partitioned by file_id."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    out = set()
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("file_id="):
+            out.add(int(name.split("=", 1)[1]))
+    return out
+
+
+def write_quarantine(result: DataFrame, root: str) -> None:
+    """Append valid lines to the landing table and the rest, with raw text and
+    reason, to the quarantine table; both partitioned by file.
 
     ``result`` carries the typed values and the raw text (``raw_<name>``) of
-    every line.  A part that is already written is left alone, so writing the
-    same part again (a re-run after a failure) adds nothing twice.  Spark
-    commits each part folder at the end of its job, so a failed write leaves
-    nothing readable behind.  The result is persisted while both parts are
-    written, so the lines are judged once.
+    every line.  A file already in a table is not appended to it again, so
+    rerunning a file adds nothing twice; Spark commits a write's partitions
+    together at the end of the job, so a failed write leaves no partial file
+    behind.  The result is persisted while both tables are written, so the
+    lines are judged once.
     """
     spark = result.sparkSession
     raw = [f"raw_{n}" for n in M.SALES.names]
@@ -213,21 +228,37 @@ def write_quarantine(result: DataFrame, root: str, part: str) -> None:
     valid = result.filter("valid").select("file_id", "line_no", *M.SALES.names)
     bad = result.filter(~F.col("valid")).select("file_id", "line_no", "reason", *raw)
     for df, name in ((valid, "landing_sales"), (bad, "quarantine_sales")):
-        path = f"{root}/{name}/{part}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            df.write.parquet(path)
+        path = f"{root}/{name}"
+        done = sorted(written_files(spark, path))
+        todo = df.filter(~F.col("file_id").isin(done)) if done else df
+        todo.write.mode("append").partitionBy("file_id").parquet(path)
     result.unpersist()
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Loaded and quarantined lines in the shape of ``quarantine_ingest_sales``."""
-    valid = (spark.read.parquet(f"{root}/landing_sales/*")
-             .select("file_id", "line_no", F.lit(True).alias("valid"),
-                     F.lit(None).cast("string").alias("reason"), *M.SALES.names))
-    bad = spark.read.parquet(f"{root}/quarantine_sales/*").select(
-        "file_id", "line_no", F.lit(False).alias("valid"), "reason",
-        *[F.lit(None).cast(f.spark_type).alias(f.name) for f in M.SALES.fields])
-    return valid.unionByName(bad)
+    def table(name: str) -> DataFrame:
+        path = f"{root}/{name}"
+        if not written_files(spark, path):
+            return None
+        return spark.read.parquet(path).withColumn("file_id", F.col("file_id").cast("bigint"))
+
+    typed = [F.col(f.name).cast(f.spark_type).alias(f.name) for f in M.SALES.fields]
+    nulls = [F.lit(None).cast(f.spark_type).alias(f.name) for f in M.SALES.fields]
+    parts = []
+    v = table("landing_sales")
+    if v is not None:
+        parts.append(v.select("file_id", "line_no", F.lit(True).alias("valid"),
+                              F.lit(None).cast("string").alias("reason"), *typed))
+    q = table("quarantine_sales")
+    if q is not None:
+        parts.append(q.select("file_id", "line_no", F.lit(False).alias("valid"), "reason",
+                              *nulls))
+    if not parts:
+        schema = ("file_id bigint, line_no int, valid boolean, reason string, " +
+                  ", ".join(f"{f.name} {f.spark_type}" for f in M.SALES.fields))
+        return spark.createDataFrame([], schema)
+    return _union_all(parts)
 
 
 def quarantine_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -237,7 +268,7 @@ def quarantine_ingest_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     b = bronze_of(spark, sf_dir)
     root = scratch_path(spark, "quarantine")
-    write_quarantine(b.quarantine_sales(keep_raw=True), root, "all-files")
+    write_quarantine(b.quarantine_sales(keep_raw=True), root)
     return read_quarantine(spark, root)
 
 

@@ -3,9 +3,9 @@
 * ``SalesIngestStream``: sales files stream in; each micro-batch is validated
   against its batch's customer and product files (static reference data read
   from the feed store) and appended to the landing and quarantine tables.
-  Each micro-batch writes its own folder once, and the stream's checkpoint
-  records the files each micro-batch took, so a restart neither loses nor
-  repeats a line.
+  The tables are partitioned by file and a file already written is not
+  appended again, and the stream's checkpoint records the files each
+  micro-batch took, so a restart neither loses nor repeats a line.
 * ``FactMergeStream``: batch arrival notices stream in, in load order; each
   accepted batch is merged into the star by the step loader, which skips any
   (batch, step) already in the warehouse's publish log.  A batch is merged at
@@ -66,8 +66,7 @@ class SalesIngestStream:
         # Only the arriving files' batches: their customer and product files
         # are all the reference data these lines need.
         store = full.for_batches(batches, replace={"sales_feed": lines})
-        write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root,
-                         f"epoch-{epoch_id:012d}")
+        write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root)
 
     def run(self, files_per_trigger: int = 1):
         """Process every file landed so far, then stop (restartable)."""

@@ -93,8 +93,9 @@ def test_writing_a_quarantine_part_twice_adds_nothing(spark, tmp_root):
     store = write_store(spark, os.path.join(tmp_root, "store2"), three_batches())
     result = Bronze(FeedStore(spark, store)).quarantine_sales(keep_raw=True)
     out = os.path.join(tmp_root, "quarantine")
-    write_quarantine(result, out, "part-1")
+    write_quarantine(result.filter("file_id = 14"), out)
+    write_quarantine(result, out)
     first = sorted(tuple(r) for r in read_quarantine(spark, out).collect())
-    write_quarantine(result, out, "part-1")
+    write_quarantine(result, out)
     assert sorted(tuple(r) for r in read_quarantine(spark, out).collect()) == first
     assert len(first) == 12
