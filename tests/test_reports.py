@@ -178,3 +178,13 @@ def test_surrogate_keys_over_customer_lines(spark, root):
     ids = sorted(r[1] for r in got)
     assert [k for k, _ in got] == list(range(1001, 1001 + len(got)))
     assert [c for _, c in got] == ids
+
+
+def test_resumed_and_rerun_jobs(spark, root):
+    plain = _set(star.incremental_load(spark, root))
+    assert len(plain) == 12
+    assert _set(star.resume_incremental_load(spark, root)) == plain
+    rerun = {r["table_name"]: (r["changed"], r["inserted"]) for r in
+             star.rerun_batch(spark, root).collect()}
+    assert rerun == {t: (0, 0) for t in ("country_dim", "customer_dim", "product_dim",
+                                         "sales_transactions_fact")}
