@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import model as M
-from starloom.operators.checks import find_merge_conflicts, find_repeated_keys
+from starloom.operators.checks import find_repeated_keys
 from starloom.operators.keys import assign_surrogate_keys
 
 
@@ -46,20 +46,28 @@ def typed(df: DataFrame, table: M.TableSpec, with_key: bool = True) -> DataFrame
 
 def check_merge(target: DataFrame, staged: DataFrame, table: M.TableSpec,
                 unique_new_keys: bool) -> None:
-    """Raise LoadError for 21000 or (dimensions) 23505; collects at most one row."""
+    """Raise LoadError for 21000 or (dimensions) 23505; one action, one row back.
+
+    Staged keys held by two or more staged rows are marked by whether the
+    target holds them: such a key in the target would be updated twice
+    (21000, checked first); a new one would be inserted twice, which a
+    dimension's unique natural key forbids (23505).
+    """
     nk = table.natural_key
-    conflict = find_merge_conflicts(staged, target.select(nk), nk).limit(1).collect()
-    if conflict:
+    repeated = find_repeated_keys(staged, nk, [], count_name="n", keep_null=False)
+    in_target = (target.select(F.col(nk).alias("key_value")).filter(F.col("key_value").isNotNull())
+                 .distinct().withColumn("_in_target", F.lit(True)))
+    marked = repeated.join(in_target, "key_value", "left")
+    if not unique_new_keys:
+        marked = marked.filter(F.col("_in_target"))
+    hit = marked.orderBy(F.col("_in_target").desc_nulls_last()).limit(1).collect()
+    if not hit:
+        return
+    key = hit[0]["key_value"]
+    if hit[0]["_in_target"]:
         raise LoadError(M.MERGE_CARDINALITY,
-                        f"MERGE command cannot affect row a second time ({nk}={conflict[0][nk]})")
-    if unique_new_keys:
-        repeated = (find_repeated_keys(staged, nk, [], count_name="n", keep_null=False)
-                    .join(target.select(F.col(nk).alias("key_value")), "key_value", "left_anti")
-                    .limit(1).collect())
-        if repeated:
-            raise LoadError(M.DUPLICATE_KEY,
-                            f"duplicate key value violates unique constraint ({nk}="
-                            f"{repeated[0]['key_value']})")
+                        f"MERGE command cannot affect row a second time ({nk}={key})")
+    raise LoadError(M.DUPLICATE_KEY, f"duplicate key value violates unique constraint ({nk}={key})")
 
 
 def upsert(target: DataFrame, staged: DataFrame, table: M.TableSpec,
