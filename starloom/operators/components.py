@@ -1,13 +1,13 @@
-"""Connected components of a bipartite link table, by iterative min-label propagation.
-
-Nodes are linked through shared link keys (for example a normalized name and
-country).  Each round gives every link key the smallest label among its nodes
-and every node the smallest label among its link keys; labels start as the
-node ids and stop changing after about as many rounds as the longest chain of
-links.  Only (node, key) edges are stored, never the pairs of nodes that share
-a key, so a key held by a third of all nodes costs one edge per node.  Every
-round is checkpointed to the shared folder, so lineage stays short and a lost
-executor recomputes one round at most.
+"""Connected components of links, in a number of steps that grows with the logarithm of a chain.
+
+Each step rewires the links so that a node's neighbours hang on the smallest
+node next to it, first for its larger neighbours, then for its smaller ones
+(the large-star and small-star of Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014).  Components keep together, paths shrink, and once
+nothing changes every node hangs on its component's smallest node.  There are
+never more links than at the start, and only minima are computed for a node, so
+a node with a third of all links stays cheap.  Each step is checkpointed to the
+shared folder; a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -18,29 +18,45 @@ from pyspark.sql import functions as F
 from starloom.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str, key: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node of ``edges``; component is the smallest node id.
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of ``links``; component is the smallest node.
+
+    Null ends are ignored, and so are links of a node with itself unless it has
+    no other: it then forms its own component.
+    """
+    checkpoint_root(links.sparkSession)
+    ends = [F.col(f"`{a}`"), F.col(f"`{b}`")]
+    # Links run from the larger node u to the smaller node v.
+    edges = (links.filter(ends[0].isNotNull() & ends[1].isNotNull())
+             .select(F.greatest(*ends).alias("u"), F.least(*ends).alias("v"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        both = edges.union(edges.select("v", "u")).toDF("u", "v")
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m"))
+        large = (both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), "m")
+                 .union(edges.filter("u = v")).toDF("u", "v").distinct())
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (large.join(smallest, "u")
+                 .select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m")))
+                         .alias("e")).select("e.*").toDF("u", "v")
+                 .distinct().checkpoint())
+        # Unchanged links have the same count and the same sums of hashes.
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        seen = now
+
+
+
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
+    """(node, component) for nodes linked through shared keys; component is the smallest node.
 
-    ``edges`` holds one row per (node, key) link; null nodes or keys never link.
+    ``edges`` holds one row per (node, key); null nodes or keys never link.  A
+    key links each of its nodes with its smallest one, so a key that a third of
+    all nodes share costs one link for each of them.
     """
-    checkpoint_root(edges.sparkSession)
-    e = (edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
-         .filter(F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
-         .checkpoint(eager=True))
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("k_label")))
-        proposed = (e.join(key_label, "k").groupBy("n").agg(F.min("k_label").alias("p")))
-        new = (labels.join(proposed, "n", "left")
-               .select("n", F.least(F.col("label"), F.coalesce("p", F.col("label")))
-                       .alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    known = (edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+             .filter(F.col("n").isNotNull() & F.col("k").isNotNull()))
+    first = known.groupBy("k").agg(F.min("n").alias("first"))
+    return link_components(known.join(first, "k"), "n", "first").toDF(node, "component")
