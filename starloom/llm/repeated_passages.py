@@ -8,8 +8,9 @@ always meet:
 * Every window of ``length`` bytes has an anchor, the k-gram in it with the
   smallest hash.  Equal windows have equal anchors.  The windows in a row that
   share one anchor form a piece of text.
-* Anchors that only one document has are dropped, which leaves little text, and
-  equal pieces are merged before they are shuffled to their anchor's bucket.
+* Whole copies of an earlier document need no search.  Of the rest, anchors that
+  only one document has are dropped, which leaves little text, and equal pieces
+  are merged before they are shuffled to their anchor's bucket.
 * In a bucket, pieces are split into shards, each with a suffix array and its
   Burrows-Wheeler transform.  The transforms are merged by refining their
   interleave one character at a time (Holt and McMillan, "Merging of
@@ -21,6 +22,7 @@ always meet:
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -161,6 +163,15 @@ def merge_spans(spans) -> np.ndarray:
     return np.column_stack([spans[first, 0], reach[np.append(first[1:], len(spans))[:len(first)] - 1]])
 
 
+def whole_copies(rows: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes) of the documents whose whole text a smaller id has too."""
+    hashed = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                         F.xxhash64("text").alias("k1"), F.xxhash64("text", F.lit(1)).alias("k2"))
+    key = ["k1", "k2", "n_bytes"]
+    first = hashed.groupBy(key).agg(F.min("doc_id").alias("first"))
+    return hashed.join(first, key).filter("doc_id > first").select("doc_id", "n_bytes").distinct()
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
                    common: int = 100_000) -> DataFrame:
     """(doc_id, spans): the byte ranges of each document that repeat an earlier one.
@@ -175,8 +186,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    rows = (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-            .filter("doc_id is not null and octet_length(text) >= " + str(length)))
+    everything = (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
+                              F.col(f"`{text}`").alias("text"))
+                  .filter("doc_id is not null and octet_length(text) >= " + str(length)))
+    copies = whole_copies(everything).checkpoint()
+    rows = join_measured(everything, copies.select("doc_id"), ["doc_id"], "left_anti")
     raw = lambda t: np.frombuffer(t.encode("utf-8", "replace"), np.uint8)
 
     def anchor_hashes(batches):
@@ -200,49 +214,57 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
                 anchor, first, end = anchors(own, length)
                 keep = seen.value.test(anchor)
                 anchor, first, end = anchor[keep], first[keep], end[keep]
+                bucket = (anchor % np.uint64(buckets)).astype(np.int64)
                 wide = often.value.test(anchor)
                 if wide.any():
                     single = [np.arange(a, b) if w else [a] for a, b, w in zip(first, end, wide)]
                     counts = [len(s) for s in single]
-                    first, anchor = np.concatenate(single), np.repeat(anchor, counts)
+                    first, bucket = np.concatenate(single), np.repeat(bucket, counts)
                     end = np.where(np.repeat(wide, counts), first + 1, np.repeat(end, counts))
                 whole = own.tobytes()
-                pieces += [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist())]
+                cut = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist())]
+                if wide.any():
+                    for i in np.flatnonzero(np.repeat(wide, counts)).tolist():
+                        bucket[i] = zlib.crc32(cut[i]) % buckets
+                pieces += cut
                 ids.append(np.full(len(first), name, np.int64))
                 starts.append(first)
-                names.append(anchor)
-            yield pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(starts),
-                                "anchor": np.concatenate(names).view(np.int64), "piece": pieces})
+                names.append(bucket)
+            none = [np.zeros(0, np.int64)]
+            yield pd.DataFrame({"doc_id": np.concatenate(none + ids), "start": np.concatenate(none + starts),
+                                "bucket": np.concatenate(none + names), "piece": pieces})
 
-    pieces = (rows.mapInPandas(cut_pieces, "doc_id long, start long, anchor long, piece binary")
+    pieces = (rows.mapInPandas(cut_pieces, "doc_id long, start long, bucket long, piece binary")
               .withColumns({"k1": F.xxhash64("piece"), "k2": F.xxhash64("piece", F.lit(1))}))
-    distinct = (pieces.groupBy("anchor", "piece")
+    distinct = (pieces.groupBy("bucket", "piece")
                 .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")))
 
     def find_owners(bucket: pd.DataFrame) -> pd.DataFrame:
         found = first_owners(bucket["piece"].tolist(), bucket["owner"].to_numpy(np.int64), length)
-        found = found[found["owner"].to_numpy() < bucket["last"].to_numpy()[found["piece"]]]
-        return pd.DataFrame({"k1": bucket["k1"].to_numpy()[found["piece"]],
-                             "k2": bucket["k2"].to_numpy()[found["piece"]],
-                             "low": found["low"], "high": found["high"], "owner": found["owner"]})
+        of = found["piece"].to_numpy()
+        # Windows that no later document has remove nothing.
+        removes = found["owner"].to_numpy() < bucket["last"].to_numpy()[of]
+        return found.assign(piece=bucket["piece"].to_numpy()[of])[removes]
 
-    owners = (distinct.select("piece", "owner", "last", F.xxhash64("piece").alias("k1"),
-                              F.xxhash64("piece", F.lit(1)).alias("k2"),
-                              F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-              .groupBy("bucket")
-              .applyInPandas(find_owners, "k1 long, k2 long, low long, high long, owner long"))
+    # The keys of pieces are computed after the shuffle, which they would double.
+    owners = (distinct.groupBy("bucket")
+              .applyInPandas(find_owners, "piece binary, low long, high long, owner long")
+              .select(F.xxhash64("piece").alias("k1"), F.xxhash64("piece", F.lit(1)).alias("k2"),
+                      "low", "high", "owner"))
 
     @F.pandas_udf("array<struct<start long, end long>>")
     def merged(spans: pd.Series) -> pd.Series:
         return spans.map(lambda s: [{"start": a, "end": b} for a, b in
                                     merge_spans([(x["start"], x["end"]) for x in s]).tolist()])
 
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
     return (pieces.select("doc_id", "start", "k1", "k2").join(owners, ["k1", "k2"])
             .filter("owner < doc_id")
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("start"),
                                          (F.col("start") + F.col("high")).alias("end"))).alias("spans"))
-            .select("doc_id", merged("spans").alias("spans")))
+            .select("doc_id", merged("spans").alias("spans"))
+            .union(copies.select("doc_id", whole)))
 
 
 def cut_spans(content: bytes, spans) -> bytes:
