@@ -34,8 +34,9 @@ from starloom.llm.joins import join_measured
 from starloom.session import checkpoint_root
 
 GRAM = 16                       # bytes of an anchor
-SHARD_BYTES = 1 << 19
-BUCKET_BYTES = 4 << 20
+STEP = 6                        # symbols that fit one sort key
+SHARD_BYTES = 1 << 18
+BUCKET_BYTES = 1 << 20
 
 
 def _read_words(raw: np.ndarray) -> np.ndarray:
@@ -75,36 +76,57 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return best[0][first], first, np.append(first[1:], len(at))
 
 
+def first_symbols(text: np.ndarray) -> np.ndarray:
+    """The ``STEP`` symbols from each position on, as one number."""
+    padded = np.concatenate([text, np.zeros(STEP, text.dtype)]).astype(np.int64)
+    key = np.zeros(len(text), np.int64)
+    for k in range(STEP):
+        key = (key << 9) | padded[k:k + len(text)]
+    return key
+
+
+def run_starts(sorted_key: np.ndarray) -> np.ndarray:
+    """For each place in a sorted array, the first place that holds the same key."""
+    new = np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]])[:len(sorted_key)]
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
+def in_company(run: np.ndarray) -> np.ndarray:
+    """Which places of a sorted array share their value with a neighbour."""
+    same = np.concatenate([[False], run[1:] == run[:-1], [False]])
+    return same[1:][:len(run)] | same[:-1][:len(run)]
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The positions of all suffixes in sorted order, by prefix doubling.
 
-    ``text`` holds symbols below 512, 0 for the end of a piece.
+    ``text`` holds symbols below 512, 0 for the end of a piece.  Each round
+    sorts only the suffixes that still tie with another.
     """
-    n, step = len(text), 6
-    padded = np.concatenate([text, np.zeros(step, text.dtype)]).astype(np.int64)
-    key = np.zeros(n, np.int64)
-    for k in range(step):
-        key = (key << 9) | padded[k:k + n]
-    while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        new = np.concatenate([[False], ranked[1:] != ranked[:-1]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if new.sum() == n - 1:
-            return order
-        after = np.zeros(n, np.int64)
-        after[:max(n - step, 0)] = rank[step:] + 1
-        key, step = rank * (n + 1) + after, 2 * step
+    n, step = len(text), STEP
+    order = np.argsort(first_symbols(text))
+    starts = run_starts(first_symbols(text)[order])
+    rank = np.zeros(n + 1, np.int64)                   # an extra one: the end of the text
+    rank[order], rank[n] = starts, -1
+    slots = np.flatnonzero(in_company(starts))
+    while len(slots):
+        tied = order[slots]
+        key = rank[tied] * (n + 1) + rank[np.minimum(tied + step, n)] + 1
+        by = np.argsort(key)
+        tied, starts = tied[by], slots[run_starts(key[by])]
+        order[slots], rank[tied] = tied, starts
+        slots, step = slots[in_company(starts)], 2 * step
+    return order
 
 
 def merged_repeats(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Repeated windows over all shards: their positions in the joined shards, and their classes.
 
-    Windows are of one class if their ``length`` symbols agree; windows that
-    hold the end of a piece, or agree with no other, are left out.
+    Windows are of one class if their ``length`` symbols agree; those that agree
+    with no other are left out.  The last few places of a piece can appear too,
+    in classes of their own.
     """
-    bwt, before, places, start = [], [], [], 0
+    bwt, before, places, keys, start = [], [], [], [], 0
     for text in shards:
         order = suffix_array(text)
         rank = np.empty(len(order), np.int64)
@@ -112,19 +134,23 @@ def merged_repeats(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, n
         bwt.append(np.where(order > 0, text[order - 1], 0).astype(np.uint16))
         before.append(rank[order - 1] + start)
         places.append(order + start)
+        keys.append(first_symbols(text)[order])
         start += len(text)
-    bwt, before, places = map(np.concatenate, (bwt, before, places))
+    bwt, before, places, keys = map(np.concatenate, (bwt, before, places, keys))
     # The interleave after h steps: suffixes in the order of their first h symbols, as places in
-    # the joined transforms.  Preceding each with its transform's symbol gives the next one.
-    merged, run = np.arange(start), np.zeros(start, np.int64)
-    for _ in range(length):
+    # the joined transforms.  The first steps are one merge by the symbols themselves; after that,
+    # preceding each suffix with its transform's symbol gives the next interleave.
+    merged = np.argsort(keys, kind="stable")
+    run = run_starts(keys[merged])
+    shared = in_company(run)
+    merged, run = merged[shared], run[shared]
+    for _ in range(length - STEP):
         symbol = bwt[merged]
         inside = np.flatnonzero(symbol)
         inside = inside[np.argsort(symbol[inside], kind="stable")]
-        symbol, merged, run = symbol[inside], before[merged[inside]], run[inside]
-        new = np.concatenate([[True], (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1])])[:len(run)]
-        run = np.cumsum(new) - 1
-        shared = np.bincount(run)[run] > 1 if len(run) else np.zeros(0, bool)
+        merged = before[merged[inside]]
+        run = run_starts(symbol[inside].astype(np.int64) * start + run[inside])
+        shared = in_company(run)
         merged, run = merged[shared], run[shared]
     return places[merged], run
 
@@ -206,38 +232,47 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         build_bloom(shared.filter(F.col("count") > common), "anchor", n_common))
     buckets = max(1, 2 * n * (length + GRAM) // BUCKET_BYTES)
 
-    def cut_pieces(batches):
+    def cut(name: int, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Where a document's shared pieces start, their buckets and their bytes."""
+        own = raw(text)
+        anchor, first, end = anchors(own, length)
+        keep = seen.value.test(anchor)
+        anchor, first, end = anchor[keep], first[keep], end[keep]
+        bucket, wide = (anchor % np.uint64(buckets)).astype(np.int64), often.value.test(anchor)
+        if wide.any():
+            single = [np.arange(a, b) if w else [a] for a, b, w in zip(first, end, wide)]
+            counts = [len(x) for x in single]
+            wide, bucket, end = (np.repeat(x, counts) for x in (wide, bucket, end))
+            first = np.concatenate(single)
+            end = np.where(wide, first + 1, end)
+        whole = own.tobytes()
+        pieces = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist())]
+        for i in np.flatnonzero(wide).tolist():
+            bucket[i] = zlib.crc32(pieces[i]) % buckets
+        return first, bucket, pieces
+
+    def occurrences(batches):
+        for name, text in ((n, t) for b in batches for n, t in zip(b["doc_id"], b["text"])):
+            first, _, pieces = cut(name, text)
+            if pieces:
+                yield pd.DataFrame({"doc_id": name, "start": first, "piece": pieces})
+
+    def merged_pieces(batches):
         for batch in batches:
-            ids, starts, names, pieces = [], [], [], []
-            for name, t in zip(batch["doc_id"], batch["text"]):
-                own = raw(t)
-                anchor, first, end = anchors(own, length)
-                keep = seen.value.test(anchor)
-                anchor, first, end = anchor[keep], first[keep], end[keep]
-                bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-                wide = often.value.test(anchor)
-                if wide.any():
-                    single = [np.arange(a, b) if w else [a] for a, b, w in zip(first, end, wide)]
-                    counts = [len(s) for s in single]
-                    first, bucket = np.concatenate(single), np.repeat(bucket, counts)
-                    end = np.where(np.repeat(wide, counts), first + 1, np.repeat(end, counts))
-                whole = own.tobytes()
-                cut = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist())]
-                if wide.any():
-                    for i in np.flatnonzero(np.repeat(wide, counts)).tolist():
-                        bucket[i] = zlib.crc32(cut[i]) % buckets
-                pieces += cut
-                ids.append(np.full(len(first), name, np.int64))
-                starts.append(first)
-                names.append(bucket)
-            none = [np.zeros(0, np.int64)]
-            yield pd.DataFrame({"doc_id": np.concatenate(none + ids), "start": np.concatenate(none + starts),
-                                "bucket": np.concatenate(none + names), "piece": pieces})
-
-    pieces = (rows.mapInPandas(cut_pieces, "doc_id long, start long, bucket long, piece binary")
-              .withColumns({"k1": F.xxhash64("piece"), "k2": F.xxhash64("piece", F.lit(1))}))
-    distinct = (pieces.groupBy("bucket", "piece")
-                .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")))
+            found: dict[bytes, list[int]] = {}          # bucket, smallest and largest document
+            for name, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                _, bucket, pieces = cut(name, text)
+                for of, piece in zip(bucket.tolist(), pieces):
+                    known = found.setdefault(piece, [of, name, name])
+                    known[1], known[2] = min(known[1], name), max(known[2], name)
+            rows = np.array(list(found.values()), np.int64).reshape(-1, 3)
+            yield pd.DataFrame({"bucket": rows[:, 0], "piece": list(found), "owner": rows[:, 1],
+                                "last": rows[:, 2]})
+
+    # Dealt by bucket once, pieces are merged there and stay for the search.
+    distinct = (rows.mapInPandas(merged_pieces, "bucket long, piece binary, owner long, last long")
+                .repartition("bucket").groupBy("bucket", "piece")
+                .agg(F.min("owner").alias("owner"), F.max("last").alias("last")))
 
     def find_owners(bucket: pd.DataFrame) -> pd.DataFrame:
         found = first_owners(bucket["piece"].tolist(), bucket["owner"].to_numpy(np.int64), length)
@@ -258,7 +293,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
                                     merge_spans([(x["start"], x["end"]) for x in s]).tolist()])
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    return (pieces.select("doc_id", "start", "k1", "k2").join(owners, ["k1", "k2"])
+    placed = (rows.mapInPandas(occurrences, "doc_id long, start long, piece binary")
+              .select("doc_id", "start", F.xxhash64("piece").alias("k1"),
+                      F.xxhash64("piece", F.lit(1)).alias("k2")))
+    return (placed.join(owners, ["k1", "k2"])
             .filter("owner < doc_id")
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("start"),
