@@ -232,7 +232,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         build_bloom(shared.filter(F.col("count") > common), "anchor", n_common))
     buckets = max(1, 2 * n * (length + GRAM) // BUCKET_BYTES)
 
-    def cut(name: int, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    def cut(text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Where a document's shared pieces start, their buckets and their bytes."""
         own = raw(text)
         anchor, first, end = anchors(own, length)
@@ -252,16 +252,21 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         return first, bucket, pieces
 
     def occurrences(batches):
-        for name, text in ((n, t) for b in batches for n, t in zip(b["doc_id"], b["text"])):
-            first, _, pieces = cut(name, text)
-            if pieces:
-                yield pd.DataFrame({"doc_id": name, "start": first, "piece": pieces})
+        for batch in batches:
+            ids, starts, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for name, text in zip(batch["doc_id"], batch["text"]):
+                first, _, own = cut(text)
+                ids.append(np.full(len(first), name, np.int64))
+                starts.append(first)
+                pieces += own
+            yield pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(starts),
+                                "piece": pieces})
 
     def merged_pieces(batches):
         for batch in batches:
             found: dict[bytes, list[int]] = {}          # bucket, smallest and largest document
             for name, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                _, bucket, pieces = cut(name, text)
+                _, bucket, pieces = cut(text)
                 for of, piece in zip(bucket.tolist(), pieces):
                     known = found.setdefault(piece, [of, name, name])
                     known[1], known[2] = min(known[1], name), max(known[2], name)
