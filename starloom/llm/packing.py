@@ -174,7 +174,7 @@ def pack_best_fit(items: DataFrame, capacity: int, rows_per_task: int = 50_000)
         done.append(swept.filter("offset >= 0"))
         state = swept.filter("offset < 0")
         turn += 1
-    return functools.reduce(DataFrame.union, done, state).select("item", "sequence_id", "offset")
+    return functools.reduce(DataFrame.union, done, state.limit(0)).select("item", "sequence_id", "offset")
 
 
 def pack_sequences(docs: DataFrame, tokenizer: tuple[str, str], capacity: int = 1024, end_id: int = 2,
