@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from starloom import model as M
 
-INT_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, not $: that also matches before a final line feed.
+INT_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def cut_text(c: Column, width: int) -> Column:

@@ -33,6 +33,8 @@ FILES_SCHEMA = T.StructType([
     T.StructField("load_seq", T.IntegerType()),
     T.StructField("batch_received_at", T.TimestampNTZType())])
 
+# Raise this with every change of what makes a line or file valid: saved verdicts then lapse.
+RULES_VERSION = 2
 VERDICT_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType()),
     T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
@@ -217,7 +219,7 @@ class Bronze:
         key = self.store.fingerprint()
         if key is None:
             return [r.asDict() for r in self.compute_file_verdicts().collect()]
-        path = f"{checkpoint_root(self.spark)}/validated-deliveries/{key}"
+        path = f"{checkpoint_root(self.spark)}/validated-deliveries/rules-{RULES_VERSION}/{key}"
         if not _exists(self.spark, f"{path}/_SUCCESS"):
             rows = self.compute_file_verdicts().collect()
             (self.spark.createDataFrame(rows, VERDICT_SCHEMA).coalesce(1)

@@ -77,7 +77,7 @@ class StarHistory:
         latest = (self.versions(table).groupBy(nk)
                   .agg(F.max_by(F.struct(*table.attributes), F.col("accepted_seq")).alias("v"))
                   .select(nk, *[F.col(f"v.{a}").alias(a) for a in table.attributes]))
-        keys = self._keys[table.name].select(nk, table.surrogate_key)
+        keys = self._keys(table).select(nk, table.surrogate_key)
         return latest.join(keys, nk).select(*table.columns)
 
     def _dim_steps(self, table: M.TableSpec) -> DataFrame:
@@ -117,9 +117,14 @@ class StarHistory:
 
     # ------------------------------------------------------------------ sales
     @cached_property
-    def _keys(self) -> dict:
-        """Surrogate keys of each dimension, numbered (and checkpointed) once."""
-        return {t.name: self.dim_keys(t) for t in M.DIMENSIONS}
+    def _numbered(self) -> dict[str, DataFrame]:
+        return {}
+
+    def _keys(self, table: M.TableSpec) -> DataFrame:
+        """Surrogate keys of a dimension, numbered (and checkpointed) at first use."""
+        if table.name not in self._numbered:
+            self._numbered[table.name] = self.dim_keys(table)
+        return self._numbered[table.name]
 
     def _sales_with_lookups(self) -> DataFrame:
         """Staged sales of each accepted batch with every lookup (left joins)."""
@@ -129,17 +134,17 @@ class StarHistory:
                 .select("batch_id", "customer_id", "country_code")
                 .withColumn("_staged", F.lit(True)))
         x = sales.join(cust, ["batch_id", "customer_id"], "left")
-        ck = self._keys["country_dim"].select(
+        ck = self._keys(M.COUNTRY_DIM).select(
             F.col("country_code").alias("_cc"), F.col("first_seq").alias("_c_first"),
             "country_key")
         x = x.join(ck, (F.col("country_code") == F.col("_cc"))
                    & (F.col("_c_first") <= F.col("accepted_seq")), "left")
-        uk = self._keys["customer_dim"].select(
+        uk = self._keys(M.CUSTOMER_DIM).select(
             "customer_id", F.col("first_seq").alias("_u_first"), "customer_key")
         x = x.join(uk, "customer_id", "left").withColumn(
             "customer_key", F.when(F.col("_u_first") <= F.col("accepted_seq"),
                                    F.col("customer_key")))
-        pk = self._keys["product_dim"].select(
+        pk = self._keys(M.PRODUCT_DIM).select(
             "product_id", F.col("first_seq").alias("_p_first"), "product_key")
         x = x.join(pk, "product_id", "left").withColumn(
             "product_key", F.when(F.col("_p_first") <= F.col("accepted_seq"),
@@ -177,13 +182,22 @@ class StarHistory:
                     Window.unboundedPreceding, Window.unboundedFollowing)))
                 .withColumn("is_new", F.col("accepted_seq") == F.col("first_seq")))
 
+    def _latest_sales(self) -> DataFrame:
+        return (self.resolved().groupBy("transaction_id")
+                .agg(F.max_by(F.struct(*self.FACT_VALUES), F.col("accepted_seq")).alias("v"),
+                     F.min("accepted_seq").alias("first_seq")))
+
+    def fact_values(self) -> DataFrame:
+        """The fact without its surrogate key, which takes a sort of the whole fact to number."""
+        types = M.SALES_FACT.types
+        return self._latest_sales().select(
+            F.col("transaction_id").cast(types["transaction_id"]).alias("transaction_id"),
+            *[F.col(f"v.{c}").cast(types[c]).alias(c) for c in self.FACT_VALUES])
+
     def fact(self) -> DataFrame:
         """One row per transaction_id ever resolved: latest values, first key."""
-        r = self.resolved()
-        latest = (r.groupBy("transaction_id")
-                  .agg(F.max_by(F.struct(*self.FACT_VALUES), F.col("accepted_seq")).alias("v"),
-                       F.min("accepted_seq").alias("first_seq")))
-        keyed = assign_surrogate_keys(latest, ["first_seq", "transaction_id"], "sales_trans_key")
+        keyed = assign_surrogate_keys(self._latest_sales(), ["first_seq", "transaction_id"],
+                                      "sales_trans_key")
         cols = [F.col("sales_trans_key"), F.col("transaction_id")] + \
                [F.col(f"v.{c}").alias(c) for c in self.FACT_VALUES]
         out = keyed.select(*cols)

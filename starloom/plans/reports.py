@@ -20,7 +20,7 @@ from starloom.plans.star import history_of
 
 def _star(spark: SparkSession, sf_dir: str):
     h = history_of(spark, sf_dir)
-    return h, h.fact()
+    return h, h.fact_values()
 
 
 def _with_country(h, fact: DataFrame) -> DataFrame:

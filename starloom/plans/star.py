@@ -317,7 +317,7 @@ def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def star_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact rows whose dimension keys have no row in their merged dimension."""
     h = history_of(spark, sf_dir)
-    fact = h.fact()
+    fact = h.fact_values()
     frames = []
     for t in M.DIMENSIONS:
         keys = h.dimension(t).select(F.col(t.surrogate_key).alias("missing_key"))

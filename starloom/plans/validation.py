@@ -216,11 +216,10 @@ def write_quarantine(result: DataFrame, root: str) -> None:
     reason, to the quarantine table; both partitioned by file.
 
     ``result`` carries the typed values and the raw text (``raw_<name>``) of
-    every line.  A file already in a table is not appended to it again, so
-    rerunning a file adds nothing twice; Spark commits a write's partitions
-    together at the end of the job, so a failed write leaves no partial file
-    behind.  The result is persisted while both tables are written, so the
-    lines are judged once.
+    every line.  Lines that a table already holds are not appended to it again.
+    A rerun therefore adds nothing twice, and completes a file that came in
+    several parts or whose write was cut short.  The result is persisted while
+    both tables are written, so the lines are judged once.
     """
     spark = result.sparkSession
     raw = [f"raw_{n}" for n in M.SALES.names]
@@ -229,9 +228,10 @@ def write_quarantine(result: DataFrame, root: str) -> None:
     bad = result.filter(~F.col("valid")).select("file_id", "line_no", "reason", *raw)
     for df, name in ((valid, "landing_sales"), (bad, "quarantine_sales")):
         path = f"{root}/{name}"
-        done = sorted(written_files(spark, path))
-        todo = df.filter(~F.col("file_id").isin(done)) if done else df
-        todo.write.mode("append").partitionBy("file_id").parquet(path)
+        if written_files(spark, path):
+            held = spark.read.parquet(path).select(F.col("file_id").cast("bigint"), "line_no")
+            df = df.join(held, ["file_id", "line_no"], "left_anti")
+        df.write.mode("append").partitionBy("file_id").parquet(path)
     result.unpersist()
 
 

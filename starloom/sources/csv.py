@@ -33,8 +33,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A quoted field, with doubled quotes inside it.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted field, with doubled quotes inside it; possessive, as fields can be very long.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _file_key(spark: SparkSession, path: str) -> str:

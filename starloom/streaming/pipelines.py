@@ -49,6 +49,12 @@ ARRIVAL_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("end_of_input", T.BooleanType())])
 
 
+def has_part_file(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a file that Spark finished writing."""
+    parts = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")
+    return bool(parts.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(parts))
+
+
 class SalesIngestStream:
     """Valid sales lines to landing, the rest to quarantine, as files land."""
 
@@ -65,7 +71,10 @@ class SalesIngestStream:
                    .select("batch_id").distinct().collect()]
         # Only the arriving files' batches: their customer and product files
         # are all the reference data these lines need.
-        store = full.for_batches(batches, replace={"sales_feed": lines})
+        # A large file can land in several parts: judge all of it that is there.
+        landed = (self.spark.read.schema(feed_line_schema(M.SALES)).parquet(self.source_dir)
+                  .filter(F.col("file_id").isin(files)))
+        store = full.for_batches(batches, replace={"sales_feed": landed})
         write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root)
 
     def run(self, files_per_trigger: int = 1):
@@ -117,7 +126,7 @@ class FactMergeStream:
         micro-batch of the revenue stream is exactly one load batch.
         """
         path = f"{self.resolved_dir}/batch-{staging.batch_id:012d}"
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
+        if has_part_file(self.spark, path):      # the one file appears whole or not at all
             return
         resolved = resolve_within_batch(
             staging.sales.select(*SALE_COLUMNS), staging.customer, staging.country,
@@ -128,24 +137,27 @@ class FactMergeStream:
         # Spark's aggregation only judges a row late against the watermark of
         # the batch before, so the rule "dated before the watermark when its
         # batch arrives" is applied here, from the latest date landed so far.
-        mark = self._watermark()
+        latest = resolved.agg(F.max("transaction_date")).first()[0]
+        # Recorded before the batch lands: a stop in between repeats the landing, and the
+        # batch's own date does not count for its own watermark.
+        self._record_latest(staging.batch_id, latest)
+        mark = self._watermark(staging.batch_id)
         if mark is not None:
             daily = daily.filter(F.col("transaction_date") >= F.lit(mark))
         (daily.withColumn("batch_id", F.lit(staging.batch_id).cast("bigint"))
          .withColumn("end_of_input", F.lit(False))
-         .select(*RESOLVED_SCHEMA.fieldNames()).coalesce(1).write.parquet(path))
-        latest = resolved.agg(F.max("transaction_date")).first()[0]
-        self._record_latest(staging.batch_id, latest)
+         .select(*RESOLVED_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path))
 
     @property
     def _latest_path(self) -> str:
         return f"{self.wh.root}/_revenue_latest_dates"
 
-    def _watermark(self):
-        """Latest sale date of all earlier landed batches, minus the delay."""
+    def _watermark(self, batch_id: int):
+        """Latest sale date of all batches landed before ``batch_id``, minus the delay."""
         if not path_exists(self.spark, self._latest_path):
             return None
-        latest = self.spark.read.parquet(self._latest_path).agg(F.max("latest")).first()[0]
+        latest = self.spark.read.parquet(self._latest_path).filter(
+            F.col("batch_id") != batch_id).agg(F.max("latest")).first()[0]
         return None if latest is None else latest - dt.timedelta(days=WATERMARK_DAYS)
 
     def _record_latest(self, batch_id: int, latest) -> None:
