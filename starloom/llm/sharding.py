@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.joins import join_measured
 from starloom.session import scratch_path
 
 
@@ -51,8 +52,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, path: str, seed: int = 0,
     place = F.col("_start") + F.col("_place")
     shard = F.expr(f"(_start + _place) * {shards} div {max(rows, 1)}")
     first = F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
-    (keyed.groupBy("_bucket").applyInArrow(shuffle, schema)
-     .join(starts, F.col("_bucket") == F.col("_b"))
+    # The starts are few, so the texts are shuffled once only.
+    (join_measured(keyed.groupBy("_bucket").applyInArrow(shuffle, schema), starts,
+                   F.col("_bucket") == F.col("_b"), "inner")
      .withColumn("shard", shard).withColumn("slot", place - first)
      .select(*[F.col(f"`{c}`") for c in rest], F.col("shard").cast("int"), "slot")
      .write.partitionBy("shard").parquet(path))
