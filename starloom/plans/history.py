@@ -238,3 +238,27 @@ class StarHistory:
                         F.col("matched").cast("bigint"), F.col("changed").cast("bigint"),
                         F.col("inserted").cast("bigint"),
                         F.col("rows_after").cast("bigint"))
+
+
+class WithdrawnHistory(StarHistory):
+    """The star as if one batch had never been merged, under the keys issued with it.
+
+    ``issued`` is the fact that holds the sales' keys.
+    """
+
+    def __init__(self, merged: StarHistory, batch_id: int, issued: DataFrame):
+        super().__init__(merged.bronze)
+        self.merged, self.batch_id, self.issued = merged, batch_id, issued
+
+    def _limit(self, df: DataFrame) -> DataFrame:
+        return df.filter(F.col("batch_id") != self.batch_id)
+
+    def dim_keys(self, table: M.TableSpec) -> DataFrame:
+        firsts = (self.versions(table).groupBy(table.natural_key)
+                  .agg(F.min("accepted_seq").alias("first_seq")))
+        issued = self.merged._keys(table).select(table.natural_key, table.surrogate_key)
+        return firsts.join(issued, table.natural_key)
+
+    def fact(self) -> DataFrame:
+        keys = self.issued.select("sales_trans_key", "transaction_id")
+        return self.fact_values().join(keys, "transaction_id").select(*M.SALES_FACT.columns)

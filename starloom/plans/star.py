@@ -25,6 +25,7 @@ from starloom.operators.upsert import differs
 from starloom.plans.bronze import _union_all
 from starloom.plans.history import StarHistory
 from starloom.plans.loader import StarLoader, Staging, StepResult, batch_stagings
+from starloom.plans.publishing import publish_star
 from starloom.plans.validation import bronze_of, reload_landing, warehouse_for
 from starloom.tables import SCHEMAS, StopRequested, Warehouse
 
@@ -79,9 +80,10 @@ def run_full_load(spark: SparkSession, sf_dir: str, batch_id: int | None = None,
     return wh
 
 
-def full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sales fact after a full load of the first accepted batch into a fresh star."""
-    return run_full_load(spark, sf_dir).read(M.SALES_FACT.name)
+def full_load(spark: SparkSession, sf_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The sales fact after a full load of one accepted batch (default: the first) into a
+    fresh star."""
+    return run_full_load(spark, sf_dir, batch_id).read(M.SALES_FACT.name)
 
 
 def _load_one_dimension(spark: SparkSession, sf_dir: str, table: M.TableSpec,
@@ -95,19 +97,22 @@ def _load_one_dimension(spark: SparkSession, sf_dir: str, table: M.TableSpec,
     return wh.read(table.name)
 
 
-def load_country_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_country_dim(spark: SparkSession, sf_dir: str, batch_id: int | None = None,
+                     last_key: int = 0) -> DataFrame:
     """Country dimension replaced by one accepted batch, keys after the last issued."""
-    return _load_one_dimension(spark, sf_dir, M.COUNTRY_DIM)
+    return _load_one_dimension(spark, sf_dir, M.COUNTRY_DIM, batch_id, last_key)
 
 
-def load_customer_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_customer_dim(spark: SparkSession, sf_dir: str, batch_id: int | None = None,
+                      last_key: int = 0) -> DataFrame:
     """Customer dimension replaced by one accepted batch, keys after the last issued."""
-    return _load_one_dimension(spark, sf_dir, M.CUSTOMER_DIM)
+    return _load_one_dimension(spark, sf_dir, M.CUSTOMER_DIM, batch_id, last_key)
 
 
-def load_product_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_product_dim(spark: SparkSession, sf_dir: str, batch_id: int | None = None,
+                     last_key: int = 0) -> DataFrame:
     """Product dimension replaced by one accepted batch, keys after the last issued."""
-    return _load_one_dimension(spark, sf_dir, M.PRODUCT_DIM)
+    return _load_one_dimension(spark, sf_dir, M.PRODUCT_DIM, batch_id, last_key)
 
 
 def load_sales_fact(spark: SparkSession, sf_dir: str, batch_id: int | None = None,
@@ -245,8 +250,13 @@ def merge_product_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales fact after merging every accepted batch: re-sent sales update in place."""
-    return history_of(spark, sf_dir).fact()
+    """Sales fact after merging every accepted batch: re-sent sales update in place.
+
+    The star is written all or nothing, and dropped sales are reported per batch.
+    """
+    wh = warehouse_for(spark, "merged-star")
+    publish_star(history_of(spark, sf_dir), wh, M.SALES_FACT.step_merge)
+    return wh.read(M.SALES_FACT.name)
 
 
 def dropped_sales_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -360,14 +370,14 @@ def full_vs_incremental_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     dimensions restricted to that batch's keys; any row is a disagreement."""
     b = bronze_of(spark, sf_dir)
     h = StarHistory(b)
-    acc = [r for r in b.batch_rows if r["accepted"]][-1:]
+    last = batch_stagings(b, accepted_only=True)[-1:]
+    wh = warehouse_for(spark, "full-load-of-last")
     frames = []
     for t in M.DIMENSIONS:
         cols = [t.natural_key, *t.attributes]
-        if acc:
-            a = (h.versions(t).filter(F.col("batch_id") == acc[0]["batch_id"]).select(*cols))
-        else:
-            a = h.versions(t).filter(F.lit(False)).select(*cols)
+        for staging in last:
+            StarLoader(wh).load_dimension(t, staging)
+        a = wh.read(t.name).select(*cols)
         merged = h.dimension(t).select(*cols)
         bside = merged.join(a.select(t.natural_key), t.natural_key, "left_semi")
         A = a.select(*[F.col(c).alias(f"a_{c}") for c in cols])

@@ -93,9 +93,13 @@ def landing_schema(spec: M.FeedSpec) -> T.StructType:
                          for f in spec.fields])
 
 
+ARCHIVE = "sales_archive"          # landed sales of every batch, only ever appended to
 TABLES = {t.name: t for t in (*M.DIMENSIONS, M.SALES_FACT)}
 SCHEMAS = {**{n: _spark_type_schema(t) for n, t in TABLES.items()},
-           **{f"landing_{s.feed}": landing_schema(s) for s in M.FEEDS}}
+           **{f"landing_{s.feed}": landing_schema(s) for s in M.FEEDS},
+           ARCHIVE: T.StructType(
+               [T.StructField("archive_key", T.LongType()), T.StructField("batch_id", T.LongType())] +
+               [T.StructField(f.name, spark_type(f.spark_type)) for f in M.SALES.fields])}
 
 
 class Warehouse:
@@ -161,6 +165,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(r["version_path"])
 
+    def read_appended(self, table: str) -> DataFrame:
+        """The rows of every publish of a table whose publishes add to each other."""
+        paths = [r["version_path"] for r in self.log_rows() if r["table_name"] == table]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
     def count(self, table: str) -> int:
         r = self._latest(table)
         return int(r["rows_after"] or 0) if r else 0
