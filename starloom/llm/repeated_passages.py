@@ -26,6 +26,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ GRAM = 16                       # bytes of an anchor
 STEP = 6                        # symbols that fit one sort key
 SHARD_BYTES = 1 << 18
 BUCKET_BYTES = 1 << 20
+PIECES_AT_ONCE = 100_000        # bounds a task's memory, whatever the batches hold
 
 
 def _read_words(raw: np.ndarray) -> np.ndarray:
@@ -50,8 +52,7 @@ def _read_words(raw: np.ndarray) -> np.ndarray:
 def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a text's windows: hash, first window and end of windows of each run.
 
-    Of equal hashes in a window the first counts.  Texts shorter than a window
-    have none.
+    Texts shorter than a window have none.
     """
     if len(raw) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -61,19 +62,13 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     grams = length - GRAM + 1
-    place = np.arange(len(hashes), dtype=np.uint64)
-    best, span = np.stack([hashes, place]), 1
-
-    def smaller(a, b):
-        return np.where(b[0] < a[0], b, a)
-
+    best, span = hashes, 1
     while 2 * span <= grams:
-        best, span = smaller(best[:, :-span], best[:, span:]), 2 * span
+        best, span = np.minimum(best[:-span], best[span:]), 2 * span
     if span < grams:
-        best = smaller(best[:, :span - grams], best[:, grams - span:])
-    at = best[1]
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return best[0][first], first, np.append(first[1:], len(at))
+        best = np.minimum(best[:span - grams], best[grams - span:])
+    first = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
+    return best[first], first, np.append(first[1:], len(best))
 
 
 def first_symbols(text: np.ndarray) -> np.ndarray:
@@ -216,15 +211,17 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
                               F.col(f"`{text}`").alias("text"))
                   .filter("doc_id is not null and octet_length(text) >= " + str(length)))
     copies = whole_copies(everything).checkpoint()
-    rows = join_measured(everything, copies.select("doc_id"), ["doc_id"], "left_anti")
-    raw = lambda t: np.frombuffer(t.encode("utf-8", "replace"), np.uint8)
+    rows = (join_measured(everything, copies.select("doc_id"), ["doc_id"], "left_anti")
+            .select("doc_id", F.col("text").cast("binary").alias("text")))
+    raw = lambda t: np.frombuffer(t.as_buffer(), np.uint8)
 
     def anchor_hashes(batches):
         for batch in batches:
             own = [np.unique(anchors(raw(t), length)[0]) for t in batch["text"]]
-            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)})
+            yield pa.RecordBatch.from_pydict(
+                {"anchor": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)})
 
-    shared = (rows.select("text").mapInPandas(anchor_hashes, "anchor long")
+    shared = (rows.select("text").mapInArrow(anchor_hashes, "anchor long")
               .groupBy("anchor").count().filter("count > 1").checkpoint())
     n, n_common = shared.agg(F.count(F.lit(1)), F.count_if(F.col("count") > common)).first()
     seen = spark.sparkContext.broadcast(build_bloom(shared, "anchor", n))
@@ -232,9 +229,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         build_bloom(shared.filter(F.col("count") > common), "anchor", n_common))
     buckets = max(1, 2 * n * (length + GRAM) // BUCKET_BYTES)
 
-    def cut(text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    def cut(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Where a document's shared pieces start, their buckets and their bytes."""
-        own = raw(text)
         anchor, first, end = anchors(own, length)
         keep = seen.value.test(anchor)
         anchor, first, end = anchor[keep], first[keep], end[keep]
@@ -251,31 +247,34 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
             bucket[i] = zlib.crc32(pieces[i]) % buckets
         return first, bucket, pieces
 
-    def occurrences(batches):
+    def shared_pieces(batches):
+        """Tables of the documents' shared pieces, each of a bounded number of rows or one document."""
         for batch in batches:
-            ids, starts, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-            for name, text in zip(batch["doc_id"], batch["text"]):
-                first, _, own = cut(text)
-                ids.append(np.full(len(first), name, np.int64))
-                starts.append(first)
-                pieces += own
-            yield pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(starts),
-                                "piece": pieces})
+            found, n_found = [], 0
+            for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                first, bucket, pieces = cut(raw(text))
+                found.append(pa.table({"doc_id": np.full(len(first), name, np.int64), "start": first,
+                                       "bucket": bucket, "piece": pa.array(pieces, pa.binary())}))
+                n_found += len(first)
+                if n_found >= PIECES_AT_ONCE:
+                    yield pa.concat_tables(found).combine_chunks()
+                    found, n_found = [], 0
+            if n_found:
+                yield pa.concat_tables(found).combine_chunks()
+
+    def occurrences(batches):
+        for found in shared_pieces(batches):
+            yield from found.select(["doc_id", "start", "piece"]).to_batches()
 
     def merged_pieces(batches):
-        for batch in batches:
-            found: dict[bytes, list[int]] = {}          # bucket, smallest and largest document
-            for name, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                _, bucket, pieces = cut(text)
-                for of, piece in zip(bucket.tolist(), pieces):
-                    known = found.setdefault(piece, [of, name, name])
-                    known[1], known[2] = min(known[1], name), max(known[2], name)
-            rows = np.array(list(found.values()), np.int64).reshape(-1, 3)
-            yield pd.DataFrame({"bucket": rows[:, 0], "piece": list(found), "owner": rows[:, 1],
-                                "last": rows[:, 2]})
+        for found in shared_pieces(batches):
+            merged = (found.group_by(["bucket", "piece"], use_threads=False)
+                      .aggregate([("doc_id", "min"), ("doc_id", "max")]))
+            yield from (merged.select(["bucket", "piece", "doc_id_min", "doc_id_max"])
+                        .rename_columns(["bucket", "piece", "owner", "last"]).to_batches())
 
     # Dealt by bucket once, pieces are merged there and stay for the search.
-    distinct = (rows.mapInPandas(merged_pieces, "bucket long, piece binary, owner long, last long")
+    distinct = (rows.mapInArrow(merged_pieces, "bucket long, piece binary, owner long, last long")
                 .repartition("bucket").groupBy("bucket", "piece")
                 .agg(F.min("owner").alias("owner"), F.max("last").alias("last")))
 
@@ -298,7 +297,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
                                     merge_spans([(x["start"], x["end"]) for x in s]).tolist()])
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    placed = (rows.mapInPandas(occurrences, "doc_id long, start long, piece binary")
+    placed = (rows.mapInArrow(occurrences, "doc_id long, start long, piece binary")
               .select("doc_id", "start", F.xxhash64("piece").alias("k1"),
                       F.xxhash64("piece", F.lit(1)).alias("k2")))
     return (placed.join(owners, ["k1", "k2"])
