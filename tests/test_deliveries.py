@@ -100,5 +100,5 @@ def test_retention_counts_months_without_sales_and_keeps_all_revenue(spark, stor
     total = star.merge_sales_fact(spark, stores[1]).agg(F.sum("total_amount")).first()[0]
     assert got.agg(F.sum("revenue")).first()[0] == total
     house = {r["month_no"]: (r["customers"], r["active"])
-             for r in got.filter("cohort_month = (select date'2023-12-01')").collect()}
+             for r in got.filter("cohort_month = date'2023-12-01'").collect()}
     assert house == {0: (1, 1), 1: (1, 0), 2: (1, 1), 3: (1, 1)}
