@@ -23,9 +23,10 @@ SALE_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "product_id
 
 
 def join_staged_customer(sales: DataFrame, staged_customers: DataFrame,
-                         on: Sequence[str] = ()) -> DataFrame:
-    """Add the staged customer's country_code; sales with no staged customer drop."""
-    cust = staged_customers.select(*on, "customer_id", "country_code")
+                         on: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Add the staged customer's country_code and ``carry`` columns; sales with no
+    staged customer drop."""
+    cust = staged_customers.select(*on, "customer_id", "country_code", *carry)
     return sales.join(cust, [*on, "customer_id"], "inner")
 
 
@@ -45,13 +46,18 @@ def resolve_sales(sales: DataFrame, staged_customers: DataFrame, country_dim: Da
                   on: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """The eight sale columns, the country_code used and the three keys.
 
+    The staged customers get their country and customer keys first, so the
+    sales take part in two joins only: with those customers and with products.
+
     ``on`` are extra equality columns between sales and staged customers
     (batch_id when several batches resolve at once); ``keep`` are extra sales
     columns carried through.
     """
-    x = join_staged_customer(sales.select(*on, *keep, *SALE_COLUMNS), staged_customers, on)
-    x = lookup_country_key(x, country_dim)
-    x = lookup_surrogate_key(x, customer_dim, "customer_id", "customer_key")
+    customers = lookup_country_key(staged_customers.select(*on, "customer_id", "country_code"),
+                                   country_dim)
+    customers = lookup_surrogate_key(customers, customer_dim, "customer_id", "customer_key")
+    x = join_staged_customer(sales.select(*on, *keep, *SALE_COLUMNS), customers, on,
+                             carry=["country_key", "customer_key"])
     x = lookup_surrogate_key(x, product_dim, "product_id", "product_key")
     return x.select(*on, *keep, *SALE_COLUMNS, "country_code",
                     "country_key", "customer_key", "product_key")

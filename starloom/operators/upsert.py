@@ -1,6 +1,7 @@
 """Type-1 upsert of one staging batch into a keyed table.
 
-Parquet has no MERGE, so the new table is the union of three parts:
+Parquet has no MERGE, so the new table is made of three parts, the first two from
+one join of the target with the staged rows:
 
 * kept:     target rows whose natural key is not staged (never deleted);
 * updated:  target rows whose key is staged, taking every staged attribute
@@ -80,23 +81,22 @@ def upsert(target: DataFrame, staged: DataFrame, table: M.TableSpec,
     nk, sk, attrs = table.natural_key, table.surrogate_key, list(table.attributes)
     target = typed(target, table)
     staged = typed(staged, table, with_key=False)
-    staged_keys = staged.select(nk).filter(F.col(nk).isNotNull()).distinct()
-    target_keys = target.select(nk).filter(F.col(nk).isNotNull()).distinct()
-
-    kept = (target.join(staged_keys, nk, "left_anti")
-            .withColumn("_action", F.lit("kept")))
-    old = target.select(sk, nk, *[F.col(a).alias(f"_old_{a}") for a in attrs])
-    matched = old.join(staged, nk, "inner")
+    incoming = staged.select(nk, F.lit(True).alias("_staged"),
+                             *[F.col(a).alias(f"_new_{a}") for a in attrs])
     any_diff = F.lit(False)
     for a in attrs:
-        any_diff = any_diff | differs(a, f"_old_{a}")
-    updated = (matched.withColumn("_action", F.when(any_diff, F.lit("changed"))
-                                  .otherwise(F.lit("updated")))
-               .select(*table.columns, "_action"))
-    new_rows = staged.join(target_keys, nk, "left_anti")
+        any_diff = any_diff | differs(a, f"_new_{a}")
+    action = (F.when(F.col("_staged").isNull(), F.lit("kept"))
+              .when(any_diff, F.lit("changed")).otherwise(F.lit("updated")))
+    values = [F.when(F.col("_staged"), F.col(f"_new_{a}")).otherwise(F.col(a)).alias(a)
+              for a in attrs]
+    existing = (target.join(incoming, nk, "left")
+                .select(sk, nk, *values, action.alias("_action"))
+                .select(*table.columns, "_action"))
+    new_rows = staged.join(target.select(nk), nk, "left_anti")
     inserted = (assign_surrogate_keys(new_rows, [nk, *attrs], sk, last_key)
                 .select(*table.columns).withColumn("_action", F.lit("inserted")))
-    return kept.select(*table.columns, "_action").unionByName(updated).unionByName(inserted)
+    return existing.unionByName(inserted)
 
 
 @dataclass

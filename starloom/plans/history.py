@@ -40,6 +40,20 @@ def _any_differs(cols: list[str], prefix: str = "_prev_") -> Column:
     return reduce(lambda a, b: a | b, [differs(c, prefix + c) for c in cols])
 
 
+def _merged_once(key: str) -> Column:
+    """True when every batch in ``seqs`` stages the key once, else an error: two new rows
+    break the unique key, and two later ones would update one row twice."""
+    seqs = F.col("seqs")
+    named = F.concat(F.lit(f" ({key}="), F.col(key).cast("string"), F.lit(")"))
+    twice_new = F.raise_error(F.concat(
+        F.lit(f"{M.DUPLICATE_KEY}: duplicate key value violates unique constraint"), named))
+    twice_matched = F.raise_error(F.concat(
+        F.lit(f"{M.MERGE_CARDINALITY}: MERGE command cannot affect row a second time"), named))
+    return (F.when(F.size(F.array_distinct(seqs)) == F.size(seqs), F.lit(True))
+            .when(F.get(seqs, F.lit(0)) == F.get(seqs, F.lit(1)), twice_new)
+            .otherwise(twice_matched))
+
+
 class StarHistory:
     """Dimensions, fact and per-batch merge statistics over accepted batches.
 
@@ -72,10 +86,15 @@ class StarHistory:
                                      table.surrogate_key)
 
     def dimension(self, table: M.TableSpec) -> DataFrame:
-        """The merged dimension: latest staged values, key from the first insert."""
+        """The merged dimension: latest staged values, key from the first insert.
+
+        Fails as the merges would when one batch stages a key twice.
+        """
         nk = table.natural_key
         latest = (self.versions(table).groupBy(nk)
-                  .agg(F.max_by(F.struct(*table.attributes), F.col("accepted_seq")).alias("v"))
+                  .agg(F.max_by(F.struct(*table.attributes), F.col("accepted_seq")).alias("v"),
+                       F.sort_array(F.collect_list("accepted_seq")).alias("seqs"))
+                  .filter(_merged_once(nk))
                   .select(nk, *[F.col(f"v.{a}").alias(a) for a in table.attributes]))
         keys = self._keys(table).select(nk, table.surrogate_key)
         return latest.join(keys, nk).select(*table.columns)
@@ -127,32 +146,34 @@ class StarHistory:
         return self._numbered[table.name]
 
     def _sales_with_lookups(self) -> DataFrame:
-        """Staged sales of each accepted batch with every lookup (left joins)."""
+        """Staged sales of each accepted batch with every lookup (left joins).
+
+        The staged customers get their keys before they meet the sales.  A staged
+        customer always has a key, first issued with this batch or an earlier one.
+        """
         sales = self._limit(self.bronze.staged(M.SALES)).select(
             "batch_id", "accepted_seq", *SALE_COLUMNS)
-        cust = (self._limit(self.bronze.staged(M.CUSTOMER))
-                .select("batch_id", "customer_id", "country_code")
-                .withColumn("_staged", F.lit(True)))
-        x = sales.join(cust, ["batch_id", "customer_id"], "left")
-        ck = self._keys(M.COUNTRY_DIM).select(
+        countries = self._keys(M.COUNTRY_DIM).select(
             F.col("country_code").alias("_cc"), F.col("first_seq").alias("_c_first"),
             "country_key")
-        x = x.join(ck, (F.col("country_code") == F.col("_cc"))
-                   & (F.col("_c_first") <= F.col("accepted_seq")), "left")
-        uk = self._keys(M.CUSTOMER_DIM).select(
-            "customer_id", F.col("first_seq").alias("_u_first"), "customer_key")
-        x = x.join(uk, "customer_id", "left").withColumn(
-            "customer_key", F.when(F.col("_u_first") <= F.col("accepted_seq"),
-                                   F.col("customer_key")))
+        cust = (self._limit(self.bronze.staged(M.CUSTOMER))
+                .select("batch_id", F.col("accepted_seq").alias("_seq"), "customer_id",
+                        "country_code")
+                .join(countries, (F.col("country_code") == F.col("_cc"))
+                      & (F.col("_c_first") <= F.col("_seq")), "left")
+                .join(self._keys(M.CUSTOMER_DIM).select("customer_id", "customer_key"),
+                      "customer_id")
+                .select("batch_id", "customer_id", "country_code", "country_key",
+                        "customer_key"))
+        x = sales.join(cust, ["batch_id", "customer_id"], "left")
         pk = self._keys(M.PRODUCT_DIM).select(
             "product_id", F.col("first_seq").alias("_p_first"), "product_key")
         x = x.join(pk, "product_id", "left").withColumn(
             "product_key", F.when(F.col("_p_first") <= F.col("accepted_seq"),
                                   F.col("product_key")))
-        reason = (F.when(F.col("_staged").isNull(), F.lit("customer_not_staged"))
+        reason = (F.when(F.col("customer_key").isNull(), F.lit("customer_not_staged"))
                   .when(F.col("country_code").isNull(), F.lit("country_null"))
                   .when(F.col("country_key").isNull(), F.lit("country_unknown"))
-                  .when(F.col("customer_key").isNull(), F.lit("customer_unknown"))
                   .when(F.col("product_key").isNull(), F.lit("product_unknown")))
         return x.withColumn("reason", reason)
 

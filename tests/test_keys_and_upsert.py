@@ -92,3 +92,21 @@ def test_dense_rank_within_matches_window_dense_rank(spark):
     want = sorted((r["id"], r["rank"]) for r in
                   df.withColumn("rank", F.dense_rank().over(w)).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("seqs, code", [((1, 1), "23505"), ((1, 2, 2), "21000")])
+def test_merged_history_refuses_a_key_staged_twice_in_one_batch(spark, seqs, code):
+    from starloom.plans.history import StarHistory
+
+    class Staged:
+        """Stands in for the landing tables with made-up country lines."""
+
+        def staged(self, feed):
+            return spark.createDataFrame(
+                [(s, s, "AA", f"name {i}", None) for i, s in enumerate(seqs)] +
+                [(1, 1, "BB", "B", None), (2, 2, "BB", "B2", None)],
+                "batch_id bigint, accepted_seq int, country_code string, "
+                "country_name string, region string")
+
+    with pytest.raises(Exception, match=code):
+        StarHistory(Staged()).dimension(M.COUNTRY_DIM).collect()

@@ -51,3 +51,27 @@ def test_null_check_reads_only_required_columns(spark, root):
 def test_top_k_limits_each_group_before_the_shuffle(spark, root):
     plan = _plan(reports.top_products_by_revenue(spark, root))
     assert "WindowGroupLimit" in plan
+
+
+def _joins_above(plan: str, leaf: str) -> int:
+    """Joins on the way from the plan's root to the first line that holds ``leaf``."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if leaf in line)
+    joins, depth = 0, len(lines[at])
+    for line in reversed(lines[:at + 1]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            joins += line.lstrip(" :+-").startswith("Join ")
+    return joins
+
+
+def test_sales_take_part_in_two_joins(spark):
+    from starloom.operators.lookup import SALE_COLUMNS, resolve_sales
+    sales, customers, country, customer, product = [
+        spark.createDataFrame([], ", ".join(f"{c} string" for c in cols)) for cols in (
+            SALE_COLUMNS, ["customer_id", "country_code"], ["country_code", "country_key"],
+            ["customer_id", "customer_key"], ["product_id", "product_key"])]
+    x = resolve_sales(sales, customers, country, customer, product)
+    plan = x._jdf.queryExecution().analyzed().toString()
+    assert _joins_above(plan, "LogicalRDD [transaction_id") == 2
