@@ -1,7 +1,8 @@
 """Learned checks on sales: unusual sales and missing payment modes.
 
 Both models are built from Spark aggregations, so training is a few shuffles
-with map-side combining and scoring is joins against per-key statistics:
+with map-side combining and scoring is joins against per-key statistics.  Those
+are written first: such a join can be split at a hot customer or product.
 
 * anomaly scores compare each fact sale with robust per-product statistics
   (median and median absolute deviation of unit price and quantity) and
@@ -16,12 +17,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import model as M
+from starloom.session import written
 from starloom.plans.star import history_of
 from starloom.plans.validation import bronze_of
 
@@ -29,13 +30,14 @@ MAD_SCALE = 1.4826      # makes the MAD of normal data estimate its standard dev
 ANOMALY_THRESHOLD = 3.5
 
 
-def _robust(df: DataFrame, key: str, value, name: str) -> DataFrame:
-    """Per-key median and MAD of ``value`` (approximate, rank error 1/10000)."""
-    med = df.groupBy(key).agg(F.percentile_approx(value, 0.5, 10000).alias(f"{name}_med"))
-    dev = (df.join(med, key)
-           .groupBy(key).agg(F.percentile_approx(F.abs(value - F.col(f"{name}_med")), 0.5, 10000)
-                             .alias(f"{name}_mad")))
-    return med.join(dev, key)
+def _robust(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Per-key median and MAD of each value (approximate, rank error 1/10000)."""
+    med = written(df.groupBy(key).agg(*[F.percentile_approx(v, 0.5, 10000).alias(f"{name}_med")
+                                        for name, v in values.items()]), "medians")
+    dev = (df.join(med, key).groupBy(key)
+           .agg(*[F.percentile_approx(F.abs(v - F.col(f"{name}_med")), 0.5, 10000)
+                  .alias(f"{name}_mad") for name, v in values.items()]))
+    return written(med.join(dev, key), "spreads")
 
 
 def _z(value, med: str, mad: str, floor):
@@ -50,9 +52,8 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     x = fact.select("sales_trans_key", "transaction_id", "customer_id", "product_id",
                     "quantity", "unit_price", "total_amount",
                     price.alias("_price"), qty.alias("_qty"), log_amount.alias("_lamt"))
-    by_product = _robust(x, "product_id", F.col("_price"), "price").join(
-        _robust(x, "product_id", F.col("_qty"), "qty"), "product_id")
-    by_customer = _robust(x, "customer_id", F.col("_lamt"), "amt")
+    by_product = _robust(x, "product_id", {"price": F.col("_price"), "qty": F.col("_qty")})
+    by_customer = _robust(x, "customer_id", {"amt": F.col("_lamt")})
     s = x.join(by_product, "product_id").join(by_customer, "customer_id")
     price_z = _z(F.col("_price"), "price_med", "price_mad", F.abs(F.col("price_med")) * 0.01 + 0.01)
     qty_z = _z(F.col("_qty"), "qty_med", "qty_mad", F.lit(1.0))
@@ -74,6 +75,8 @@ def sales_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- payment mode
 FEATURES = ("customer_id", "product_id", "amount_bucket", "weekday", "month")
+# Features with few values whatever the data: NUMERIC(10,2) has 27 powers of two.
+SMALL_FEATURES = ("amount_bucket", "weekday", "month")
 # m-estimate weight: each feature value's evidence is shrunk toward how often
 # the value occurs overall, as if seen this many extra times.
 M_ESTIMATE = 20.0
@@ -94,67 +97,79 @@ def payment_features(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class PaymentModel:
-    labels: list            # canonical modes seen in training (a small list)
-    priors: DataFrame       # label, n
-    counts: DataFrame       # feature, value, counts (map label -> n)
-    vocab: dict             # feature -> number of distinct values
+    priors: dict[str, int]  # canonical mode -> training lines (a small list)
+    counts: DataFrame       # feature, value, counts (map mode -> n), total
 
-
-def _long(df: DataFrame, id_cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
-                      for f in FEATURES])
-    return df.select(*id_cols, F.explode(pairs).alias("p")).select(*id_cols, "p.feature",
-                                                                   "p.value")
+    @property
+    def labels(self) -> list[str]:
+        return sorted(self.priors)
 
 
 def fit_payment_model(train: DataFrame) -> PaymentModel:
     """Counts of each feature value per payment mode, and the mode priors."""
     train = train.filter(F.col("label").isNotNull())
-    priors = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    labels = sorted(r["label"] for r in priors.select("label").collect())
-    long = _long(train, ["label"])
-    counts = (long.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    priors = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
+                      for f in FEATURES])
+    counts = (train.select("label", F.explode(pairs).alias("p"))
+              .groupBy("p.feature", "p.value", "label").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("feature", "value")
               .agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts"),
                    F.sum("n").alias("total")))
-    vocab = {r["feature"]: r["v"] for r in
-             long.groupBy("feature").agg(F.countDistinct("value").alias("v")).collect()}
-    return PaymentModel(labels, priors, counts, vocab)
+    return PaymentModel(priors, written(counts, "mode-counts"))
 
 
-def predict_payment_mode(model: PaymentModel, rows: DataFrame, id_cols: list[str],
+def _with_evidence(model: PaymentModel, rows: DataFrame) -> DataFrame:
+    """Add each feature value's counts.  The few values of small features are broadcast."""
+    for f in FEATURES:
+        found = (model.counts.filter((F.col("feature") == f) & F.col("value").isNotNull())
+                 .select(F.col("value").alias(f), F.col("counts").alias(f"_counts_{f}"),
+                         F.col("total").alias(f"_total_{f}")))
+        rows = rows.join(F.broadcast(found) if f in SMALL_FEATURES else found, f, "left")
+    return rows
+
+
+def _mode_scores(model: PaymentModel, m: float | None) -> Column:
+    """Log posterior of each mode, up to a constant, in the order of ``model.labels``.
+
+    P(value | mode) is an m-estimate; a value never seen in training carries no
+    evidence and adds nothing for any mode.
+    """
+    lines = sum(model.priors.values())
+    scores = []
+    for label in model.labels:
+        n = model.priors[label]
+        score = F.lit(math.log(n / lines))
+        for f in FEATURES if m is not None else ():
+            seen = F.coalesce(F.col(f"_counts_{f}")[label], F.lit(0))
+            term = F.log((seen + F.lit(m) * F.col(f"_total_{f}") / F.lit(lines)) / F.lit(n + m))
+            score = score + F.coalesce(term, F.lit(0.0))
+        scores.append(score)
+    return F.array(*scores)
+
+
+def _best_mode(model: PaymentModel, scores: Column) -> Column:
+    """The mode with the highest score, the first by name among equals."""
+    place = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.element_at(F.array(*[F.lit(label) for label in model.labels]), place)
+
+
+def predict_payment_mode(model: PaymentModel, rows: DataFrame, columns: list[str],
                          m: float | None = M_ESTIMATE) -> DataFrame:
-    """Most probable payment mode and its posterior probability for each row.
+    """``columns`` of each row with its most probable payment mode and that mode's
+    posterior probability.
 
     ``m`` is the m-estimate weight; None ignores the features and predicts
     from the mode priors alone.
     """
     if not model.labels:
-        return rows.select(*id_cols, F.lit(None).cast("string").alias("predicted_mode"),
+        return rows.select(*columns, F.lit(None).cast("string").alias("predicted_mode"),
                            F.lit(None).cast("double").alias("confidence"))
-    prior_rows = {r["label"]: r["n"] for r in model.priors.collect()}
-    total = sum(prior_rows.values())
-    long = _long(rows, id_cols).join(model.counts, ["feature", "value"], "left")
-    # log P(value | mode) by m-estimate; a value never seen in training carries
-    # no evidence and adds nothing for any mode.
-    per_label = []
-    for i, lab in enumerate(model.labels):
-        n = prior_rows[lab]
-        if m is None:
-            per_label.append(F.sum(F.lit(0.0)).alias(f"_s{i}"))
-            continue
-        term = F.log((F.coalesce(F.col("counts")[lab], F.lit(0))
-                      + F.lit(m) * F.col("total") / F.lit(total))
-                     / F.lit(n + m))
-        per_label.append(F.sum(F.when(F.col("total").isNotNull(), term).otherwise(F.lit(0.0)))
-                         .alias(f"_s{i}"))
-    sums = long.groupBy(*id_cols).agg(*per_label)
-    scores = [F.col(f"_s{i}") + F.lit(math.log(prior_rows[lab] / total))
-              for i, lab in enumerate(model.labels)]
-    best = F.greatest(*scores)
-    denom = reduce(lambda a, b: a + b, [F.exp(s - best) for s in scores])
-    pick = F.coalesce(*[F.when(s == best, F.lit(lab)) for s, lab in zip(scores, model.labels)])
-    return sums.select(*id_cols, pick.alias("predicted_mode"), (1 / denom).alias("confidence"))
+    scored = _with_evidence(model, rows).select(*columns, _mode_scores(model, m).alias("_scores"))
+    scores = F.col("_scores")
+    odds = F.aggregate(scores, F.lit(0.0), lambda t, s: t + F.exp(s - F.array_max(scores)))
+    return scored.select(*columns, _best_mode(model, scores).alias("predicted_mode"),
+                         (1 / odds).alias("confidence"))
 
 
 def delivered_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,12 +190,13 @@ def _holdout(lines: DataFrame, share: int, salt: str = "holdout"):
     return known.filter(bucket != 0), known.filter(bucket == 0)
 
 
-def _accuracy(model: PaymentModel, test: DataFrame, m) -> float:
-    ids = ["file_id", "line_no"]
-    pred = predict_payment_mode(model, test, ids, m).join(test.select(*ids, "label"), ids)
-    row = pred.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum((F.col("predicted_mode") == F.col("label")).cast("int")).alias("ok")).first()
-    return (row["ok"] or 0) / row["n"] if row["n"] else 0.0
+def _accuracies(model: PaymentModel, test: DataFrame, weights) -> list[float]:
+    """Share of the test lines that each weight predicts right, from one pass."""
+    scored = _with_evidence(model, test).select(
+        "label", *[_mode_scores(model, m).alias(f"_scores{i}") for i, m in enumerate(weights)])
+    right = [F.avg((_best_mode(model, F.col(f"_scores{i}")) == F.col("label")).cast("int"))
+             for i in range(len(weights))]
+    return [share or 0.0 for share in scored.agg(*right).first()]
 
 
 def choose_weight(lines: DataFrame, share: int = 5):
@@ -193,7 +209,7 @@ def choose_weight(lines: DataFrame, share: int = 5):
     model = fit_payment_model(train)
     if not model.labels:
         return None
-    scores = {m: _accuracy(model, test, m) for m in CANDIDATE_WEIGHTS}
+    scores = dict(zip(CANDIDATE_WEIGHTS, _accuracies(model, test, CANDIDATE_WEIGHTS)))
     return max(CANDIDATE_WEIGHTS, key=lambda m: (scores[m], m is None))
 
 
@@ -207,10 +223,9 @@ def payment_mode_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     weight = choose_weight(lines)
     model = fit_payment_model(lines)
     targets = lines.filter(F.col("payment_mode").isNull())
-    ids = ["file_id", "line_no"]
-    pred = predict_payment_mode(model, targets, ids, weight)
-    return (targets.select(*ids, "transaction_id", "customer_id", "product_id", "total_amount")
-            .join(pred, ids))
+    return predict_payment_mode(model, targets, ["file_id", "line_no", "transaction_id",
+                                                 "customer_id", "product_id", "total_amount"],
+                                weight)
 
 
 def evaluate_payment_model(lines: DataFrame, holdout_share: int = 5) -> dict:
@@ -225,8 +240,8 @@ def evaluate_payment_model(lines: DataFrame, holdout_share: int = 5) -> dict:
     weight = choose_weight(train)
     model = fit_payment_model(train)
     n = test.count()
-    top = model.priors.orderBy(F.col("n").desc()).first()
-    base = test.filter(F.col("label") == (top["label"] if top else None)).count()
+    top = max(model.priors, key=model.priors.get, default=None)
+    base = test.filter(F.col("label") == F.lit(top)).count()
     return {"n": n, "weight": weight,
-            "accuracy": _accuracy(model, test, weight) if n else None,
+            "accuracy": _accuracies(model, test, [weight])[0] if n and top else None,
             "baseline": base / n if n else None}

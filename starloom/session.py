@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment of the loader should run with.  Adaptive execution
 # re-plans joins from runtime sizes (broadcasting only sides measured below the
@@ -62,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, read from a table written to the shared checkpoint folder.
+
+    Adaptive execution splits a join at a hot key only if no aggregation on
+    that key feeds the join directly; reading its result from a table avoids that.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
