@@ -8,9 +8,10 @@ show there, both of its look and of its words, measures its importance; pages
 lose their unimportant branches.
 
 Some branches tell their purpose by their name, whatever they hold: menus,
-footers, adverts, forms, comments and the like are never content, and where a
-page marks its article, the article is.  Names settle what they can, and the
-tree decides the rest.
+footers, adverts, forms, comments and the like are never content.  The tree
+decides the rest, on every page.  Where a page marks its article, that only
+raises the importance of what is in it: a story may stand beside a marked
+teaser, and a notice inside the marked part.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ NEVER_CONTENT = set("aside audio button canvas datalist dialog footer form head
                     "nav noframes noscript object script select style svg template textarea title "
                     "video".split())
 CONTENT = {"article", "main"}
+#: How much more important a style is inside these.
+CONTENT_WEIGHT = 2.0
 #: Words in a class, id or role that name a branch without content.
 NOISE_WORDS = set("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
                   "comment comments consent cookie cookies disclaimer disqus footer masthead menu modal "
@@ -124,16 +128,21 @@ def style_key(styles: tuple[str, ...]) -> int:
     return int(np.array(xxhash.xxh64_intdigest("/".join(styles)), np.uint64).view(np.int64))
 
 
-def page_styles(html: str | None) -> list[tuple[int, int, int]]:
-    """What a page adds to its site's tree: for each style its key, look and words, as hashes."""
+def page_styles(html: str | None) -> list[tuple[int, bool, int, int]]:
+    """What a page adds to its site's tree: for each style its key, whether an article or main
+    element holds it, and its look and words as hashes."""
     looks: dict[tuple[str, ...], list[str]] = {}
     words: dict[tuple[str, ...], list[str]] = {}
     for styles, noise, _, text in page_blocks(html):
-        for depth in range(1, len(styles) + 1) if not noise else ():
+        if noise:
+            continue
+        text = xxhash.xxh64_hexdigest(text)
+        for depth in range(1, len(styles) + 1):
             at = styles[:depth]
             looks.setdefault(at, []).append(styles[depth] if depth < len(styles) else "#text")
             words.setdefault(at, []).append(text)
-    return [(style_key(at), style_key(tuple(looks[at])), style_key(tuple(words[at]))) for at in looks]
+    return [(style_key(at), any(style.split(".", 1)[0] in CONTENT for style in at),
+             style_key(tuple(looks[at])), style_key(tuple(words[at]))) for at in looks]
 
 
 def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
@@ -141,39 +150,46 @@ def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
 
     The importance of a style seen on m pages is the entropy of its looks or of
     its words over these pages, whichever is larger, divided by log m: 0 if all
-    are alike, 1 if no two are.  A style seen once has importance 1.  Equal
-    values are counted before anything is gathered for a host, so a host with a
-    third of all pages is no burden to one task.
+    are alike, 1 if no two are.  A style seen once has importance 1.  Inside an
+    article or main element it counts ``CONTENT_WEIGHT`` times.  Equal values are
+    counted before anything is gathered for a host, so a host with a third of all
+    pages is no burden to one task.
     """
-    @F.pandas_udf("array<struct<style long, look long, words long>>")
-    def styles(html: pd.Series) -> pd.Series:
-        return html.map(lambda x: [dict(zip(("style", "look", "words"), s)) for s in page_styles(x)])
-
-    seen = pages.select("host", F.explode(styles("html")).alias("s")).select("host", "s.*")
-    counts = seen.groupBy("host", "style", "look", "words").agg(F.count(F.lit(1)).alias("n"))
-
-    def entropy(of: str) -> DataFrame:
-        n = F.col("n")
-        return (counts.groupBy("host", "style", of).agg(F.sum("n").alias("n"))
-                .groupBy("host", "style").agg(F.sum("n").alias("m"), F.sum(n * F.log(n)).alias("s"))
-                .filter("m > 1")
-                .select("host", "style", (1 - F.col("s") / (F.col("m") * F.log("m"))).alias(f"by_{of}")))
-
-    return (entropy("look").join(entropy("words"), ["host", "style"])
-            .filter(F.greatest("by_look", "by_words") < least)
+    def styles(batches):
+        for batch in batches:
+            found = [(host, *style) for host, html in zip(*(c.to_pylist() for c in batch.columns))
+                     for style in page_styles(html)]
+            columns = list(zip(*found)) or [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)],
+                                             schema=schema)
+
+    schema = pa.schema([("host", pa.string()), ("style", pa.int64()), ("marked", pa.bool_()),
+                        ("look", pa.int64()), ("words", pa.int64())])
+    seen = pages.select("host", "html").mapInArrow(
+        styles, "host string, style long, marked boolean, look long, words long")
+    style, n = ["host", "style", "marked"], F.col("n")
+    counts = seen.groupBy(*style, "look", "words").agg(F.count(F.lit(1)).alias("n"))
+    # Looks and words are measured in one pass, told apart by ``of``.
+    values = F.explode(F.array(F.struct(F.lit(0).alias("of"), F.col("look").alias("value")),
+                               F.struct(F.lit(1).alias("of"), F.col("words").alias("value"))))
+    entropy = 1 - F.col("s") / (F.col("m") * F.log("m"))
+    return (counts.select(*style, "n", values.alias("v")).groupBy(*style, "v.of", "v.value")
+            .agg(F.sum("n").alias("n"))
+            .groupBy(*style, "of").agg(F.sum("n").alias("m"), F.sum(n * F.log(n)).alias("s"))
+            .filter("m > 1")
+            .groupBy(*style).agg(F.max(entropy).alias("importance"))
+            .filter(F.col("importance") * F.when(F.col("marked"), CONTENT_WEIGHT).otherwise(1.0) < least)
             .groupBy("host").agg(F.collect_set("style").alias("styles")))
 
 
 def main_text(html: str | None, dropped: set[int]) -> str:
-    """The page's article, or without one all blocks but named noise and ``dropped`` styles.
+    """All blocks of the page but named noise and ``dropped`` styles.
 
     If that leaves nothing, all blocks but the named noise.
     """
     blocks = [b for b in page_blocks(html) if not b[1]]
-    chosen = [b for b in blocks if b[2]]
-    if not chosen and dropped:
-        chosen = [b for b in blocks if not any(style_key(b[0][:d]) in dropped
-                                               for d in range(1, len(b[0]) + 1))]
+    chosen = [b for b in blocks if not dropped or not any(style_key(b[0][:d]) in dropped
+                                                          for d in range(1, len(b[0]) + 1))]
     return "\n".join(text for *_, text in chosen or blocks)
 
 

@@ -58,6 +58,20 @@ def test_article_without_page_furniture(spark):
     assert text["http://b.org/3"] == "Story 3\nMore 3"
 
 
+def texts_of(spark, rows) -> dict:
+    pages = spark.createDataFrame(rows, "url string, html string")
+    return {r.url: r.text for r in extract_main_text(pages).collect()}
+
+
+def test_site_tree_decides_on_pages_with_a_marked_article(spark):
+    beside = "<body><div class=x><p>Story {0} of this page<p>More {0}</div><article>Teaser {0}</article>"
+    inside = "<body><main><div class=x>Same notice</div><div class=y><p>Story {0}<p>More {0}</div></main>"
+    got = texts_of(spark, [(f"http://{host}.org/{i}", page.format(i)) for i in range(5)
+                           for host, page in (("a", beside), ("b", inside))])
+    assert got["http://a.org/3"] == "Story 3 of this page\nMore 3\nTeaser 3"
+    assert got["http://b.org/3"] == "Story 3\nMore 3"
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     seeds = rng.normal(size=(30, 8))
