@@ -7,10 +7,11 @@ style (the path of tags and classes from the root) the entropy of what pages
 show there, both of its look and of its words, measures its importance; pages
 lose their unimportant branches.
 
-Some branches tell their purpose by their name, whatever they hold: menus,
-footers, adverts, forms, comments and the like are never content.  The tree
-decides the rest, on every page.  Where a page marks its article, that only
-raises the importance of what is in it: a story may stand beside a marked
+Names are evidence beside the tree.  A small branch named as an advert, a form,
+comments and the like is left out, though its words may differ on every page.
+But a wrapper can have such a name too, so a branch that holds most of the page,
+or a marked article, is left to the tree.  Where a page marks its article, that
+only raises the importance of what is in it: a story may stand beside a marked
 teaser, and a notice inside the marked part.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,46 +35,72 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements within a line of text; all others start a new block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr".split())
-NEVER_CONTENT = set("aside audio button canvas datalist dialog footer form head iframe input map menu "
-                    "nav noframes noscript object script select style svg template textarea title "
-                    "video".split())
+#: Elements whose text is not part of the page's own, or labels a control.
+NEVER_CONTENT = set("audio button canvas datalist head iframe input map noframes noscript object script "
+                    "select style svg template textarea title video".split())
+#: Elements that HTML defines as standing beside the content.
+BESIDE = set("aside dialog footer menu nav".split())
 CONTENT = {"article", "main"}
 #: How much more important a style is inside these.
 CONTENT_WEIGHT = 2.0
-#: Words in a class, id or role that name a branch without content.
+#: Tags, and words in a class, id or role, that suggest a branch without content.
 NOISE_WORDS = set("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-                  "comment comments consent cookie cookies disclaimer disqus footer masthead menu modal "
-                  "nav navbar navigation newsletter notice pagination pager popup promo promoted "
-                  "promotion recommended related replies respond share sharing sidebar skip social "
-                  "sponsor sponsored subscribe toolbar widget".split())
+                  "comment comments consent cookie cookies disclaimer disqus footer form masthead menu "
+                  "modal nav navbar navigation newsletter notice pagination pager popup promo "
+                  "promoted promotion recommended related replies respond share sharing sidebar skip "
+                  "social sponsor sponsored subscribe toolbar widget".split())
+#: Beside a marked article, a branch with a name of noise is large from so many characters on.
+LARGE = 200
 #: A start tag ends an open element of these kinds, up to the element that holds them.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
         "option": ({"option"}, {"select"})}
 
 
+class _Named:
+    """A branch whose name suggests that it has no content."""
+
+    def __init__(self, beside: bool):
+        self.beside = beside
+        self.holds_content = False
+        self.size = 0
+
+
+class _Open(NamedTuple):
+    tag: str
+    style: str
+    hidden: bool
+    marked: bool                        # in an article or main element
+    named: tuple[_Named, ...]           # the branches with a name of noise that hold it
+
+
+class Block(NamedTuple):
+    styles: tuple[str, ...]             # of the elements that hold it, from the root
+    noise: bool                         # by the names of these
+    text: str
+
+
 class _Page(HTMLParser):
-    """Blocks of text with the styles above them: ``blocks`` holds (styles, noise, text)."""
+    """Collects the blocks of text, each with the innermost element that holds it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []    # tag, style, noise, in an article
-        self.blocks: list[tuple[tuple[str, ...], bool, bool, str]] = []
+        self.open: list[_Open] = []
+        self.blocks: list[tuple[tuple[str, ...], _Open, str]] = []
         self.words: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
-        if text:
-            styles = tuple(style for tag, style, _, _ in self.open if tag not in INLINE)
-            top = self.open[-1] if self.open else ("", "", False, False)
-            self.blocks.append((styles, top[2], top[3], text))
+        top = self.open[-1] if self.open else _Open("", "", False, False, ())
+        if text and not top.hidden:
+            self.blocks.append((tuple(x.style for x in self.open if x.tag not in INLINE), top, text))
 
     def close_to(self, kinds: set[str], within: set[str]) -> None:
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in within:
+            if self.open[k].tag in within:
                 return
-            if self.open[k][0] in kinds:
+            if self.open[k].tag in kinds:
                 del self.open[k:]
                 return
 
@@ -88,16 +116,20 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        noise = article = False
-        if self.open:
-            noise, article = self.open[-1][2:]
+        _, _, hidden, marked, named = self.open[-1] if self.open else _Open("", "", False, False, ())
         # "has-sidebar" names what an element holds, not what it is.
         names = re.sub(r"\b(has|no|with|without)-\w+", "", re.sub(r"([a-z])([A-Z])", r"\1 \2", names))
-        named = {tag, *re.split(r"[^a-z]+", names.lower())}
-        noise = noise or tag in NEVER_CONTENT or ("header" in named and not article) or (
-            bool(named & NOISE_WORDS) and tag not in ("html", "body"))
+        words = {tag, *re.split(r"[^a-z]+", names.lower())}
+        # An article in another one, or beside the content, is a comment or a teaser.
+        if tag == "main" or tag == "article" and not any(x.tag == "article" or x.tag in BESIDE
+                                                         for x in self.open):
+            for branch in named:
+                branch.holds_content = True
+        elif tag not in ("html", "body") and (tag in BESIDE or words & NOISE_WORDS
+                                              or "header" in words and not marked):
+            named = (*named, _Named(tag in BESIDE))
         style = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
-        self.open.append((tag, style, noise, article or tag in CONTENT))
+        self.open.append(_Open(tag, style, hidden or tag in NEVER_CONTENT, marked or tag in CONTENT, named))
 
     def handle_endtag(self, tag):
         if tag in VOID:
@@ -105,23 +137,42 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.end_block()
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 return
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
     def handle_data(self, data):
         self.words.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], bool, bool, str]]:
-    """The text blocks of a page in order: (styles above it, named noise, in an article, text)."""
+def page_blocks(html: str | None) -> list[Block]:
+    """The text blocks of a page in order, without menus, footers and the like that mark no article.
+
+    A branch with a name of noise is none if it holds a marked article, or over
+    half of the text that is not beside the content.  If the page marks an
+    article elsewhere, the branch also needs ``LARGE`` characters for that.
+    """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    return page.blocks
+    total, least = 0, 0
+    is_beside = lambda top: any(branch.beside and not branch.holds_content for branch in top.named)
+    for _, top, text in page.blocks:
+        if not is_beside(top):
+            total += len(text)
+            least = LARGE if top.marked else least
+        for branch in top.named:
+            branch.size += len(text)
+
+    def is_noise(branch: _Named) -> bool:
+        return not branch.holds_content and (branch.beside or branch.size < least
+                                             or 2 * branch.size <= total)
+
+    return [Block(styles, any(map(is_noise, top.named)), text) for styles, top, text in page.blocks
+            if top.marked or not is_beside(top)]
 
 
 def style_key(styles: tuple[str, ...]) -> int:
@@ -133,7 +184,7 @@ def page_styles(html: str | None) -> list[tuple[int, bool, int, int]]:
     element holds it, and its look and words as hashes."""
     looks: dict[tuple[str, ...], list[str]] = {}
     words: dict[tuple[str, ...], list[str]] = {}
-    for styles, noise, _, text in page_blocks(html):
+    for styles, noise, text in page_blocks(html):
         if noise:
             continue
         text = xxhash.xxh64_hexdigest(text)
@@ -183,14 +234,16 @@ def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
 
 
 def main_text(html: str | None, dropped: set[int]) -> str:
-    """All blocks of the page but named noise and ``dropped`` styles.
+    """All blocks of the page but those that names or ``dropped`` styles rule out.
 
-    If that leaves nothing, all blocks but the named noise.
+    If that leaves nothing, the names alone decide, and if they leave nothing
+    either, the page keeps all its blocks.
     """
-    blocks = [b for b in page_blocks(html) if not b[1]]
-    chosen = [b for b in blocks if not dropped or not any(style_key(b[0][:d]) in dropped
-                                                          for d in range(1, len(b[0]) + 1))]
-    return "\n".join(text for *_, text in chosen or blocks)
+    blocks = page_blocks(html)
+    named_well = [b for b in blocks if not b.noise]
+    chosen = [b for b in named_well if not dropped or not any(style_key(b.styles[:d]) in dropped
+                                                              for d in range(1, len(b.styles) + 1))]
+    return "\n".join(b.text for b in chosen or named_well or blocks)
 
 
 def extract_main_text(pages: DataFrame, least: float = 0.2, url: str = "url",

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.bloom import build_bloom
-from starloom.llm.html_extraction import extract_main_text
+from starloom.llm.html_extraction import extract_main_text, main_text
 from starloom.llm.near_vectors import near_vector_groups
 from starloom.llm.packing import pack_best_fit, pack_sequences
 from starloom.llm.url_filters import SITE_RULES, filter_urls
@@ -72,6 +72,23 @@ def test_site_tree_decides_on_pages_with_a_marked_article(spark):
     assert got["http://b.org/3"] == "Story 3\nMore 3"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<form><div class=menu>Home</div><div><p>A story<p>of a page in a form</div></form>",
+     "A story\nof a page in a form"),
+    ("<div class='page sidebar-left'><p>A story</div><div class=date>May</div>", "A story\nMay"),
+    ("<article class='post category-cookies'><p>A story</article>", "A story"),
+    ("<div class=widget><h1>Title</h1><article>Text</article></div><p>" + "long " * 99,
+     "Title\nText\n" + "long " * 98 + "long"),
+    ("<article>Teaser</article><form><p>" + "story " * 99 + "</form>", "Teaser\n" + "story " * 98 + "story"),
+    ("<article>Brief</article><div class=ad>An advert with more words</div>", "Brief"),
+    ("<article>Post<div class=comments><article>reader</article></div></article>", "Post"),
+    ("<form>One</form><form>Two</form>", "One\nTwo"),
+    ("<nav>Home</nav><footer>Imprint</footer>", ""),
+])
+def test_names_never_remove_what_holds_the_content(page, text):
+    assert main_text(page, set()) == text
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     seeds = rng.normal(size=(30, 8))
