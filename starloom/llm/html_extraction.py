@@ -5,7 +5,8 @@ host, style by style, shows which branches repeat: a menu or notice has the
 same look and the same words on page after page, an article has not.  For each
 style (the path of tags and classes from the root) the entropy of what pages
 show there, both of its look and of its words, measures its importance; pages
-lose their unimportant branches.
+lose their unimportant branches.  A story under several addresses repeats too, so
+its copies count as one page.
 
 Names are evidence beside the tree.  A small branch named as an advert, a form,
 comments and the like is left out, though its words may differ on every page.
@@ -43,6 +44,10 @@ BESIDE = set("aside dialog footer menu nav".split())
 CONTENT = {"article", "main"}
 #: How much more important a style is inside these.
 CONTENT_WEIGHT = 2.0
+#: A style must show on so many different pages before it can be unimportant.
+LEAST_PAGES = 3
+#: Blocks below this length may differ between copies of a page: dates, authors, counters.
+SHORT = 60
 #: Tags, and words in a class, id or role, that suggest a branch without content.
 NOISE_WORDS = set("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
                   "comment comments consent cookie cookies disclaimer disqus footer form masthead menu "
@@ -179,21 +184,32 @@ def style_key(styles: tuple[str, ...]) -> int:
     return int(np.array(xxhash.xxh64_intdigest("/".join(styles)), np.uint64).view(np.int64))
 
 
-def page_styles(html: str | None) -> list[tuple[int, bool, int, int]]:
+def telling_texts(texts: list[str]) -> list[str]:
+    """The blocks by which a page is known: copies of it agree in these.
+
+    Blocks that are short, also beside the longest one, are left out, unless
+    they make up over a third of the page.
+    """
+    short = min(SHORT, max(map(len, texts), default=0) / 2)
+    long = [t for t in texts if len(t) >= short]
+    return long if 3 * sum(map(len, long)) >= 2 * sum(map(len, texts)) else texts
+
+
+def page_styles(html: str | None) -> list[tuple[int, bool, int, int, int]]:
     """What a page adds to its site's tree: for each style its key, whether an article or main
-    element holds it, and its look and words as hashes."""
+    element holds it, its look and words as hashes, and the hash by which the page is known."""
     looks: dict[tuple[str, ...], list[str]] = {}
     words: dict[tuple[str, ...], list[str]] = {}
-    for styles, noise, text in page_blocks(html):
-        if noise:
-            continue
+    blocks = [b for b in page_blocks(html) if not b.noise]
+    page = style_key(tuple(telling_texts([b.text for b in blocks])))
+    for styles, _, text in blocks:
         text = xxhash.xxh64_hexdigest(text)
         for depth in range(1, len(styles) + 1):
             at = styles[:depth]
             looks.setdefault(at, []).append(styles[depth] if depth < len(styles) else "#text")
             words.setdefault(at, []).append(text)
     return [(style_key(at), any(style.split(".", 1)[0] in CONTENT for style in at),
-             style_key(tuple(looks[at])), style_key(tuple(words[at]))) for at in looks]
+             style_key(tuple(looks[at])), style_key(tuple(words[at])), page) for at in looks]
 
 
 def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
@@ -201,10 +217,11 @@ def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
 
     The importance of a style seen on m pages is the entropy of its looks or of
     its words over these pages, whichever is larger, divided by log m: 0 if all
-    are alike, 1 if no two are.  A style seen once has importance 1.  Inside an
-    article or main element it counts ``CONTENT_WEIGHT`` times.  Equal values are
-    counted before anything is gathered for a host, so a host with a third of all
-    pages is no burden to one task.
+    are alike, 1 if no two are.  Copies of a page that show the same there count
+    once, and a style on fewer than ``LEAST_PAGES`` pages is never unimportant.
+    Inside an article or main element, importance counts ``CONTENT_WEIGHT`` times.
+    Equal values are counted before anything is gathered for a host, so a host
+    with a third of all pages is no burden to one task.
     """
     def styles(batches):
         for batch in batches:
@@ -215,19 +232,18 @@ def unimportant_styles(pages: DataFrame, least: float) -> DataFrame:
                                              schema=schema)
 
     schema = pa.schema([("host", pa.string()), ("style", pa.int64()), ("marked", pa.bool_()),
-                        ("look", pa.int64()), ("words", pa.int64())])
+                        ("look", pa.int64()), ("words", pa.int64()), ("page", pa.int64())])
     seen = pages.select("host", "html").mapInArrow(
-        styles, "host string, style long, marked boolean, look long, words long")
+        styles, "host string, style long, marked boolean, look long, words long, page long")
     style, n = ["host", "style", "marked"], F.col("n")
-    counts = seen.groupBy(*style, "look", "words").agg(F.count(F.lit(1)).alias("n"))
     # Looks and words are measured in one pass, told apart by ``of``.
     values = F.explode(F.array(F.struct(F.lit(0).alias("of"), F.col("look").alias("value")),
                                F.struct(F.lit(1).alias("of"), F.col("words").alias("value"))))
     entropy = 1 - F.col("s") / (F.col("m") * F.log("m"))
-    return (counts.select(*style, "n", values.alias("v")).groupBy(*style, "v.of", "v.value")
-            .agg(F.sum("n").alias("n"))
+    return (seen.distinct().select(*style, values.alias("v")).groupBy(*style, "v.of", "v.value")
+            .agg(F.count(F.lit(1)).alias("n"))
             .groupBy(*style, "of").agg(F.sum("n").alias("m"), F.sum(n * F.log(n)).alias("s"))
-            .filter("m > 1")
+            .filter(F.col("m") >= LEAST_PAGES)
             .groupBy(*style).agg(F.max(entropy).alias("importance"))
             .filter(F.col("importance") * F.when(F.col("marked"), CONTENT_WEIGHT).otherwise(1.0) < least)
             .groupBy("host").agg(F.collect_set("style").alias("styles")))

@@ -72,6 +72,20 @@ def test_site_tree_decides_on_pages_with_a_marked_article(spark):
     assert got["http://b.org/3"] == "Story 3\nMore 3"
 
 
+def test_copies_of_a_story_do_not_make_it_a_notice(spark):
+    page = "<body><div class=date>May {}</div><div class=story><h1>Bridge</h1><p>{}</div><div class=x>{}</div>"
+    story = "The council of the town {} wants to build a new bridge over the river."
+    notice = "This site is run by volunteers."
+    rows = [(f"http://{host}.org/{i}", page.format(i, story.format(max(i - same, 0)), ""))
+            for host, n, same in (("two", 2, 2), ("ten", 10, 10), ("most", 200, 180)) for i in range(n)]
+    rows += [(f"http://notice.org/{i}", page.format(i, story.format(i), notice)) for i in range(5)]
+    got = texts_of(spark, rows)
+    for host, i, town in (("two", 1, 0), ("ten", 7, 0), ("most", 3, 0), ("most", 190, 10)):
+        assert story.format(town) in got[f"http://{host}.org/{i}"].split("\n")
+    assert "Bridge" in got["http://ten.org/7"]
+    assert notice not in got["http://notice.org/4"] and story.format(4) in got["http://notice.org/4"]
+
+
 @pytest.mark.parametrize("page, text", [
     ("<form><div class=menu>Home</div><div><p>A story<p>of a page in a form</div></form>",
      "A story\nof a page in a form"),
