@@ -27,6 +27,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ STEP = 6                        # symbols that fit one sort key
 SHARD_BYTES = 1 << 18
 BUCKET_BYTES = 1 << 20
 PIECES_AT_ONCE = 100_000        # bounds a task's memory, whatever the batches hold
+COMMON = 15_000                 # different pieces of one anchor that fill a bucket
 
 
 def _read_words(raw: np.ndarray) -> np.ndarray:
@@ -193,17 +195,67 @@ def whole_copies(rows: DataFrame) -> DataFrame:
     return hashed.join(first, key).filter("doc_id > first").select("doc_id", "n_bytes").distinct()
 
 
+def _raw(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(text.as_buffer(), np.uint8)
+
+
+def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
+    """(anchor, count, pieces): anchors in several texts, in how many, and with how many pieces in all."""
+    def anchor_hashes(batches):
+        for batch in batches:
+            own = [np.unique(anchors(_raw(t), length)[0], return_counts=True) for t in batch["text"]]
+            yield pa.RecordBatch.from_pydict(
+                {"anchor": np.concatenate([np.zeros(0, np.uint64), *(a for a, _ in own)]).view(np.int64),
+                 "pieces": np.concatenate([np.zeros(0, np.int64), *(n for _, n in own)])})
+
+    return (rows.select("text").mapInArrow(anchor_hashes, "anchor long, pieces long")
+            .groupBy("anchor").agg(F.count(F.lit(1)).alias("count"), F.sum("pieces").alias("pieces"))
+            .filter("count > 1"))
+
+
+def common_anchors(rows: DataFrame, shared: DataFrame, length: int, common: int) -> DataFrame:
+    """(anchor, windows): the ``shared`` anchors with over ``common`` different pieces.
+
+    ``windows`` counts the windows of these pieces.  Texts are read again only
+    if an anchor has that many pieces, alike or not.
+    """
+    often = shared.filter(F.col("pieces") > common).select("anchor")
+    n = often.count()
+    if not n:
+        return often.withColumn("windows", F.lit(0).cast("long"))
+    seen = rows.sparkSession.sparkContext.broadcast(build_bloom(often, "anchor", n))
+
+    def pieces(batches):
+        for batch in batches:
+            for text in batch["text"]:
+                own = _raw(text)
+                anchor, first, end = anchors(own, length)
+                keep = seen.value.test(anchor)
+                if keep.any():
+                    anchor, first, end, whole = anchor[keep], first[keep], end[keep], own.tobytes()
+                    keys = [xxhash.xxh64_intdigest(whole[a:b])
+                            for a, b in zip(first.tolist(), (end + length - 1).tolist())]
+                    yield pa.RecordBatch.from_pydict(
+                        {"anchor": anchor.view(np.int64), "piece": np.array(keys, np.uint64).view(np.int64),
+                         "windows": end - first})
+
+    return (rows.select("text").mapInArrow(pieces, "anchor long, piece long, windows long").distinct()
+            .groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("windows").alias("windows"))
+            .filter(F.col("n") > common).select("anchor", "windows"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
-                   common: int = 100_000) -> DataFrame:
+                   common: int = COMMON) -> DataFrame:
     """(doc_id, spans): the byte ranges of each document that repeat an earlier one.
 
     ``spans`` lists (start, end) of the UTF-8 bytes, disjoint and in order.
     Documents without repeats, null ids and null texts have no row.  Rows of
     one id never remove each other's bytes.
 
-    An anchor in over ``common`` documents may have too many different pieces
-    for one bucket.  Its pieces are single windows, which are equal as a whole
-    or not at all, and may therefore go to any bucket.
+    An anchor with over ``common`` different pieces has too many for one bucket,
+    be they from many documents or from a few with many links.  Its pieces are
+    single windows, which are equal as a whole or not at all, and may therefore
+    go to any bucket.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -213,21 +265,14 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     copies = whole_copies(everything).checkpoint()
     rows = (join_measured(everything, copies.select("doc_id"), ["doc_id"], "left_anti")
             .select("doc_id", F.col("text").cast("binary").alias("text")))
-    raw = lambda t: np.frombuffer(t.as_buffer(), np.uint8)
-
-    def anchor_hashes(batches):
-        for batch in batches:
-            own = [np.unique(anchors(raw(t), length)[0]) for t in batch["text"]]
-            yield pa.RecordBatch.from_pydict(
-                {"anchor": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)})
 
-    shared = (rows.select("text").mapInArrow(anchor_hashes, "anchor long")
-              .groupBy("anchor").count().filter("count > 1").checkpoint())
-    n, n_common = shared.agg(F.count(F.lit(1)), F.count_if(F.col("count") > common)).first()
+    shared = shared_anchors(rows, length).checkpoint()
+    wide_anchors = common_anchors(rows, shared, length, common).checkpoint()
+    n = shared.count()
+    n_common, n_windows = wide_anchors.agg(F.count(F.lit(1)), F.coalesce(F.sum("windows"), F.lit(0))).first()
     seen = spark.sparkContext.broadcast(build_bloom(shared, "anchor", n))
-    often = spark.sparkContext.broadcast(
-        build_bloom(shared.filter(F.col("count") > common), "anchor", n_common))
-    buckets = max(1, 2 * n * (length + GRAM) // BUCKET_BYTES)
+    often = spark.sparkContext.broadcast(build_bloom(wide_anchors, "anchor", n_common))
+    buckets = max(1, (2 * n * (length + GRAM) + n_windows * length) // BUCKET_BYTES)
 
     def cut(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Where a document's shared pieces start, their buckets and their bytes."""
@@ -252,7 +297,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         for batch in batches:
             found, n_found = [], 0
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                first, bucket, pieces = cut(raw(text))
+                first, bucket, pieces = cut(_raw(text))
                 found.append(pa.table({"doc_id": np.full(len(first), name, np.int64), "start": first,
                                        "bucket": bucket, "piece": pa.array(pieces, pa.binary())}))
                 n_found += len(first)

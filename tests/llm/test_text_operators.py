@@ -13,7 +13,8 @@ from starloom.llm.doc_stats import document_stats
 from starloom.llm.mixing import cyclic_weights, mix_sources, word_count
 from starloom.llm.quality_classifier import learn_quality, quality_score
 from starloom.llm.quality_rules import judge, learn_rules
-from starloom.llm.repeated_passages import cut_spans, repeated_spans, with_spans
+from starloom.llm.repeated_passages import (common_anchors, cut_spans, repeated_spans, shared_anchors,
+                                             with_spans)
 from starloom.llm.sharding import shuffle_into_shards
 from starloom.llm.simhash import near_links, simhash_groups
 
@@ -90,6 +91,21 @@ def test_passages_match_brute_force(docs, nothing):
     assert repeated_spans(nothing).count() == 0
 
 
+def test_common_anchors_have_many_different_pieces(spark):
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    line = word(200)
+    # Made-up links: a few documents, but many different pieces that share an anchor.
+    links = [" ".join(f"https://en.wikipedia.org/wiki/{word(40)}" for _ in range(100)) for _ in range(10)]
+    found = {}
+    for name, texts in (("links", links), ("line", [line] * 400)):
+        rows = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+        shared = shared_anchors(rows, 50).checkpoint()
+        assert shared.filter("pieces > 50").count()
+        found[name] = common_anchors(rows, shared, 50, 50).count()
+    assert found["links"] and not found["line"]
+
+
 def test_shards_are_a_permutation_in_equal_parts(docs, nothing, tmp_root):
     got = shuffle_into_shards(docs, 4, f"{tmp_root}/a", seed=1, bucket_bytes=5_000).collect()
     assert sorted((r.doc_id, r.text) for r in got) == sorted((i, t) for i, t, *_ in corpus())
