@@ -187,12 +187,13 @@ def merge_spans(spans) -> np.ndarray:
 
 
 def whole_copies(rows: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes) of the documents whose whole text a smaller id has too."""
-    hashed = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+    """(doc_id, text_key, n_bytes) of the documents whose whole text a smaller id has too."""
+    hashed = rows.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"),
                          F.xxhash64("text").alias("k1"), F.xxhash64("text", F.lit(1)).alias("k2"))
     key = ["k1", "k2", "n_bytes"]
     first = hashed.groupBy(key).agg(F.min("doc_id").alias("first"))
-    return hashed.join(first, key).filter("doc_id > first").select("doc_id", "n_bytes").distinct()
+    return (hashed.join(first, key).filter("doc_id > first")
+            .select("doc_id", "text_key", "n_bytes").distinct())
 
 
 def _raw(text: pa.Scalar) -> np.ndarray:
@@ -246,11 +247,12 @@ def common_anchors(rows: DataFrame, shared: DataFrame, length: int, common: int)
 
 def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
                    common: int = COMMON) -> DataFrame:
-    """(doc_id, spans): the byte ranges of each document that repeat an earlier one.
+    """(doc_id, text_key, spans): the byte ranges of each document that repeat an earlier one.
 
     ``spans`` lists (start, end) of the UTF-8 bytes, disjoint and in order.
     Documents without repeats, null ids and null texts have no row.  Rows of
-    one id never remove each other's bytes.
+    one id never remove each other's bytes; ``text_key``, a hash of the text, tells
+    them apart.
 
     An anchor with over ``common`` different pieces has too many for one bucket,
     be they from many documents or from a few with many links.  Its pieces are
@@ -260,11 +262,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     spark = docs.sparkSession
     checkpoint_root(spark)
     everything = (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
+                              F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
                               F.col(f"`{text}`").alias("text"))
                   .filter("doc_id is not null and octet_length(text) >= " + str(length)))
     copies = whole_copies(everything).checkpoint()
-    rows = (join_measured(everything, copies.select("doc_id"), ["doc_id"], "left_anti")
-            .select("doc_id", F.col("text").cast("binary").alias("text")))
+    rows = (join_measured(everything, copies.select("doc_id", "text_key"),
+                          ["doc_id", "text_key"], "left_anti")
+            .select("doc_id", "text_key", F.col("text").cast("binary").alias("text")))
 
     shared = shared_anchors(rows, length).checkpoint()
     wide_anchors = common_anchors(rows, shared, length, common).checkpoint()
@@ -296,10 +300,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
         """Tables of the documents' shared pieces, each of a bounded number of rows or one document."""
         for batch in batches:
             found, n_found = [], 0
-            for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for name, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(),
+                                       batch["text"]):
                 first, bucket, pieces = cut(_raw(text))
-                found.append(pa.table({"doc_id": np.full(len(first), name, np.int64), "start": first,
-                                       "bucket": bucket, "piece": pa.array(pieces, pa.binary())}))
+                found.append(pa.table({"doc_id": np.full(len(first), name, np.int64),
+                                       "text_key": np.full(len(first), key, np.int64),
+                                       "start": first, "bucket": bucket,
+                                       "piece": pa.array(pieces, pa.binary())}))
                 n_found += len(first)
                 if n_found >= PIECES_AT_ONCE:
                     yield pa.concat_tables(found).combine_chunks()
@@ -309,7 +316,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
 
     def occurrences(batches):
         for found in shared_pieces(batches):
-            yield from found.select(["doc_id", "start", "piece"]).to_batches()
+            yield from found.select(["doc_id", "text_key", "start", "piece"]).to_batches()
 
     def merged_pieces(batches):
         for found in shared_pieces(batches):
@@ -342,16 +349,16 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
                                     merge_spans([(x["start"], x["end"]) for x in s]).tolist()])
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    placed = (rows.mapInArrow(occurrences, "doc_id long, start long, piece binary")
-              .select("doc_id", "start", F.xxhash64("piece").alias("k1"),
+    placed = (rows.mapInArrow(occurrences, "doc_id long, text_key long, start long, piece binary")
+              .select("doc_id", "text_key", "start", F.xxhash64("piece").alias("k1"),
                       F.xxhash64("piece", F.lit(1)).alias("k2")))
     return (placed.join(owners, ["k1", "k2"])
             .filter("owner < doc_id")
-            .groupBy("doc_id")
+            .groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("start"),
                                          (F.col("start") + F.col("high")).alias("end"))).alias("spans"))
-            .select("doc_id", merged("spans").alias("spans"))
-            .union(copies.select("doc_id", whole)))
+            .select("doc_id", "text_key", merged("spans").alias("spans"))
+            .union(copies.select("doc_id", "text_key", whole)))
 
 
 def cut_spans(content: bytes, spans) -> bytes:
@@ -363,11 +370,11 @@ def cut_spans(content: bytes, spans) -> bytes:
     return b"".join([*kept, content[at:]])
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def with_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the ``spans`` of each, null for documents without any."""
-    spans = spans.select(F.col("doc_id").alias("_of"), "spans")
-    return join_measured(docs, spans, F.col(f"`{doc_id}`") == F.col("_of"),
-                         values=F.size("spans") + 1).drop("_of")
+    spans = spans.select(F.col("doc_id").alias("_of"), F.col("text_key").alias("_text_key"), "spans")
+    same = (F.col(f"`{doc_id}`") == F.col("_of")) & (F.xxhash64(F.col(f"`{text}`")) == F.col("_text_key"))
+    return join_measured(docs, spans, same, values=F.size("spans") + 1).drop("_of", "_text_key")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str, length: int = 50) -> DataFrame:

@@ -91,6 +91,16 @@ def test_passages_match_brute_force(docs, nothing):
     assert repeated_spans(nothing).count() == 0
 
 
+def test_rows_of_one_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(6)
+    one, two, new = (" ".join(str(rng.randrange(10 ** 9)) for _ in range(n)) for n in (20, 30, 40))
+    docs = spark.createDataFrame([(1, one), (2, two), (3, one), (3, two), (3, new), (3, new + two)],
+                                 "doc_id long, text string")
+    rows = with_spans(docs, repeated_spans(docs)).collect()
+    kept = sorted((r.doc_id, cut_spans(r.text.encode(), r.spans).decode()) for r in rows)
+    assert kept == sorted([(1, one), (2, two), (3, ""), (3, ""), (3, new), (3, new)])
+
+
 def test_common_anchors_have_many_different_pieces(spark):
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
