@@ -8,10 +8,11 @@ show there, both of its look and of its words, measures its importance; pages
 lose their unimportant branches.  A story under several addresses repeats too, so
 its copies count as one page.
 
-Names are evidence beside the tree.  A small branch named as an advert, a form,
-comments and the like is left out, though its words may differ on every page.
-But a wrapper can have such a name too, so a branch that holds most of the page,
-or a marked article, is left to the tree.  Where a page marks its article, that
+Names are evidence beside the tree.  Branches named as comments, adverts or notices
+are left out, however long, unless nothing else on the page can be its article.  So
+are small branches named as forms, sidebars and the like.  But a wrapper can have
+such a name too, so one that holds most of the page, or a marked article, is left to
+the tree.  Where a page marks its article, that
 only raises the importance of what is in it: a story may stand beside a marked
 teaser, and a notice inside the marked part.
 """
@@ -49,11 +50,13 @@ LEAST_PAGES = 3
 #: Blocks below this length may differ between copies of a page: dates, authors, counters.
 SHORT = 60
 #: Tags, and words in a class, id or role, that suggest a branch without content.
-NOISE_WORDS = set("ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-                  "comment comments consent cookie cookies disclaimer disqus footer form masthead menu "
-                  "modal nav navbar navigation newsletter notice pagination pager popup promo "
-                  "promoted promotion recommended related replies respond share sharing sidebar skip "
-                  "social sponsor sponsored subscribe toolbar widget".split())
+NOISE_WORDS = set("banner breadcrumb breadcrumbs footer form masthead menu modal nav navbar navigation "
+                  "newsletter pagination pager popup recommended related share sharing sidebar skip "
+                  "social subscribe toolbar widget".split())
+#: Words that name what a branch says, not where it stands: comments, adverts and notices.
+ASIDE_WORDS = set("ad ads advert advertisement advertising adverts alert comment comments consent cookie "
+                  "cookies disclaimer disqus notice promo promoted promotion replies respond sponsor "
+                  "sponsored".split())
 #: Beside a marked article, a branch with a name of noise is large from so many characters on.
 LARGE = 200
 #: A start tag ends an open element of these kinds, up to the element that holds them.
@@ -65,8 +68,9 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 class _Named:
     """A branch whose name suggests that it has no content."""
 
-    def __init__(self, beside: bool):
+    def __init__(self, beside: bool, named_aside: bool):
         self.beside = beside
+        self.named_aside = named_aside
         self.holds_content = False
         self.size = 0
 
@@ -93,6 +97,7 @@ class _Page(HTMLParser):
         self.open: list[_Open] = []
         self.blocks: list[tuple[tuple[str, ...], _Open, str]] = []
         self.words: list[str] = []
+        self.article_seen = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -125,14 +130,16 @@ class _Page(HTMLParser):
         # "has-sidebar" names what an element holds, not what it is.
         names = re.sub(r"\b(has|no|with|without)-\w+", "", re.sub(r"([a-z])([A-Z])", r"\1 \2", names))
         words = {tag, *re.split(r"[^a-z]+", names.lower())}
-        # An article in another one, or beside the content, is a comment or a teaser.
+        # An article in another one, or beside the content, is a comment or a teaser; and so may be
+        # those after the first.
         if tag == "main" or tag == "article" and not any(x.tag == "article" or x.tag in BESIDE
                                                          for x in self.open):
             for branch in named:
-                branch.holds_content = True
-        elif tag not in ("html", "body") and (tag in BESIDE or words & NOISE_WORDS
+                branch.holds_content |= tag == "main" or not self.article_seen
+            self.article_seen = True
+        elif tag not in ("html", "body") and (tag in BESIDE or words & (NOISE_WORDS | ASIDE_WORDS)
                                               or "header" in words and not marked):
-            named = (*named, _Named(tag in BESIDE))
+            named = (*named, _Named(tag in BESIDE, bool(words & ASIDE_WORDS)))
         style = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
         self.open.append(_Open(tag, style, hidden or tag in NEVER_CONTENT, marked or tag in CONTENT, named))
 
@@ -158,6 +165,8 @@ def page_blocks(html: str | None) -> list[Block]:
     A branch with a name of noise is none if it holds a marked article, or over
     half of the text that is not beside the content.  If the page marks an
     article elsewhere, the branch also needs ``LARGE`` characters for that.
+    Comments, adverts and notices need more than size: nothing outside such
+    branches may be marked as an article or be as long as a sentence.
     """
     page = _Page()
     page.feed(html or "")
@@ -171,10 +180,12 @@ def page_blocks(html: str | None) -> list[Block]:
             least = LARGE if top.marked else least
         for branch in top.named:
             branch.size += len(text)
+    has_article = any((top.marked or len(text) >= SHORT) and all(branch.holds_content for branch in top.named)
+                      for _, top, text in page.blocks)
 
     def is_noise(branch: _Named) -> bool:
-        return not branch.holds_content and (branch.beside or branch.size < least
-                                             or 2 * branch.size <= total)
+        return not branch.holds_content and (branch.beside or branch.named_aside and has_article
+                                             or branch.size < least or 2 * branch.size <= total)
 
     return [Block(styles, any(map(is_noise, top.named)), text) for styles, top, text in page.blocks
             if top.marked or not is_beside(top)]

@@ -40,19 +40,19 @@ def load_tokenizer(folder: str, name: str) -> Callable[[str], list[int]]:
 
     The vocabulary lies there twice, as ``.tiktoken`` ranks for the faster
     library and as ``.json`` for the other, which alone can split texts with
-    thousands of white space characters in a row.  Special tokens' names in a
-    text are ordinary text.
+    thousands of white space characters in a row.  Where a text holds the name of
+    a special token, it becomes that token.
     """
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
     other = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    other.encode_special_tokens = True
+    special = {t.content: i for i, t in other.get_added_tokens_decoder().items() if t.special}
+    fast = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
 
     def encode(text: str) -> list[int]:
         if LONG_SPACE.search(text):
             return other.encode(text, add_special_tokens=False).ids
-        return fast.encode_ordinary(text)
+        return fast.encode(text, allowed_special="all")
 
     return encode
 

@@ -96,6 +96,12 @@ def test_copies_of_a_story_do_not_make_it_a_notice(spark):
     ("<article>Teaser</article><form><p>" + "story " * 99 + "</form>", "Teaser\n" + "story " * 98 + "story"),
     ("<article>Brief</article><div class=ad>An advert with more words</div>", "Brief"),
     ("<article>Post<div class=comments><article>reader</article></div></article>", "Post"),
+    # Made-up comments and notices that are longer than the article.
+    ("<article>Post<div class=comments><p>" + "I disagree. " * 99 + "</div></article>", "Post"),
+    ("<article>Post</article><div class=comments><p>" + "I disagree. " * 99 + "</div>", "Post"),
+    ("<article>Post</article><div id=comments><article>" + "I disagree. " * 99 + "</article></div>", "Post"),
+    ("<div class='cookie-notice'>" + "We use cookies. " * 99 + "</div><p>" + "Rain fell. " * 9, ("Rain fell. " * 9).strip()),
+    ("<div class='press-notice'><p>The mill closes in May</div><div class=date>May</div>", "The mill closes in May\nMay"),
     ("<form>One</form><form>Two</form>", "One\nTwo"),
     ("<nav>Home</nav><footer>Imprint</footer>", ""),
 ])
@@ -138,7 +144,6 @@ def test_packing_is_gapless_and_round_trips(spark):
     docs = spark.createDataFrame([(i // 2, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, item int")
     got = pack_sequences(docs, (folder, "byte_bpe_50k"), capacity=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = []
     for i, t in enumerate(texts):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
