@@ -18,6 +18,7 @@ in it at a multiple of that period are passed over.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 from itertools import count
 
@@ -159,26 +160,29 @@ def periodic_runs(words: np.ndarray, longest: int | None = None) -> np.ndarray:
     return runs
 
 
-def runs_of_texts(texts: list[list[bytes]]) -> list[np.ndarray]:
+def runs_of_texts(texts: Iterable[list[bytes]]) -> list[np.ndarray]:
     """The runs of each text, given as its words.
 
-    Texts are searched together, as many as fit a fixed number of words.  Between
-    them stands a word of its own, so no run crosses.
+    Texts are searched together, as many as fit a fixed number of words, and only
+    these are held.  Between them stands a word of its own, so no run crosses.
     """
-    found = [np.zeros((0, 3), np.int64)] * len(texts)
-    # Texts of like lengths share their scales.
-    order = sorted((i for i, t in enumerate(texts) if len(t) >= SHORTEST), key=lambda i: len(texts[i]))
-    while order:
-        number, numbers, starts, size = {}, [], [], 0
-        while order and (not starts or size + len(texts[order[-1]]) < AT_ONCE):
-            own = [*texts[order[-1]], len(starts)]
-            starts.append((size, order.pop()))
-            numbers.append(np.fromiter(map(number.setdefault, own, count(size)), np.int64, len(own)))
-            size += len(own)
-        runs = periodic_runs(np.concatenate(numbers), max(len(texts[i]) for _, i in starts))
-        cuts = np.searchsorted(runs[:, 0], [start for start, _ in starts[1:]])
-        for (start, i), own in zip(starts, np.split(runs, cuts)):
-            found[i] = own - [start, 0, 0]
+    found, starts, numbers, number, size = [], [], [], {}, 0
+
+    def search():
+        runs = periodic_runs(np.concatenate(numbers), max(map(len, numbers)))
+        cuts = np.searchsorted(runs[:, 0], starts[1:])
+        found.extend(own - [start, 0, 0] for start, own in zip(starts, np.split(runs, cuts)))
+
+    for own in texts:
+        if starts and size + len(own) >= AT_ONCE:
+            search()
+            starts, numbers, number, size = [], [], {}, 0
+        own = [*own, len(starts)]
+        numbers.append(np.fromiter(map(number.setdefault, own, count(size)), np.int64, len(own)))
+        starts.append(size)
+        size += len(own)
+    if starts:
+        search()
     return found
 
 
@@ -187,37 +191,31 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def runs_column(text: str | Column) -> Column:
-    """The periodic runs of a text as an array of (start, length, period), in words from 0.
-
-    The array is in order of start, then period, and empty for texts without
-    runs, null texts included.
-    """
-    @F.pandas_udf(RUNS)
-    def runs(texts: pd.Series) -> pd.Series:
-        found = runs_of_texts([split_words(t) for t in texts])
-        return pd.Series([[{"start": s, "length": n, "period": p} for s, n, p in own.tolist()] for own in found],
-                         dtype=object)
-
-    return runs(text)
-
-
-def without_repeats(words: list[bytes], runs) -> list[bytes]:
+def without_repeats(words: list[bytes], runs: np.ndarray) -> list[bytes]:
     """The words that are not repeats: those in no run, or only in the first period of one."""
     keep = np.ones(len(words), bool)
-    for run in runs:
-        keep[run["start"] + run["period"]:run["start"] + run["length"]] = False
+    for start, length, period in runs.tolist():
+        keep[start + period:start + length] = False
     return [w for w, k in zip(words, keep) if k]
 
 
-def collapsed_text(text: str | Column, runs: Column) -> Column:
-    """The text with every run cut down to its first period, and its words joined by one space."""
-    @F.pandas_udf("string")
-    def collapse(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([b" ".join(without_repeats(split_words(t), r)).decode() for t, r in zip(texts, found)],
-                         dtype=object)
+def find_runs(text: str | Column) -> Column:
+    """The periodic runs of a text, and the text with every run cut down to its first period.
+
+    A struct of ``runs``, an array of (start, length, period) in words from 0 and in
+    order of start, then period; and ``collapsed``, the words left, joined by one
+    space.  Both are empty for null texts.
+    """
+    @F.pandas_udf(f"runs {RUNS}, collapsed string")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        runs = runs_of_texts(split_words(t) for t in texts)
+        return pd.DataFrame({
+            "runs": pd.Series([[{"start": s, "length": n, "period": p} for s, n, p in own.tolist()] for own in runs],
+                              dtype=object),
+            "collapsed": pd.Series([b" ".join(without_repeats(split_words(t), own)).decode()
+                                    for t, own in zip(texts, runs)], dtype=object)})
 
-    return collapse(text, runs)
+    return found(text)
 
 
 def summarise_runs(docs: DataFrame) -> DataFrame:
@@ -225,9 +223,9 @@ def summarise_runs(docs: DataFrame) -> DataFrame:
 
     ``exponent_milli`` is how often the period fits into the run, in thousandths.
     """
-    found = runs_column("text")
-    rows = docs.select("doc_id", found.alias("runs"), F.sha2(collapsed_text("text", found).cast("binary"), 256)
-                       .alias("collapsed_sha256"))
+    rows = (docs.select("doc_id", find_runs("text").alias("found"))
+            .select("doc_id", "found.runs", F.sha2(F.col("found.collapsed").cast("binary"), 256)
+                    .alias("collapsed_sha256")))
     # Exponents are compared as exact fractions, without dividing.
     ahead = lambda a, b: ((a["length"] * b["period"] > b["length"] * a["period"])
                           | ((a["length"] * b["period"] == b["length"] * a["period"])

@@ -12,8 +12,7 @@ import pytest
 from starloom.llm.conversation_repair import conversation_edits, summarise_repairs
 from starloom.llm.line_dedup import drop_lines_of_documents, drop_shared_lines
 from starloom.llm.perfect_hash import PerfectHash
-from starloom.llm.periodic_runs import (collapsed_text, inverse, runs_column, runs_of_texts, summarise_runs,
-                                        transform)
+from starloom.llm.periodic_runs import find_runs, inverse, runs_of_texts, summarise_runs, transform
 
 DOCS = "doc_id long, text string, runs string, n_lines string, row string"
 
@@ -74,8 +73,8 @@ def test_run_summaries(spark):
                               sha("".join(f"{s},{n},{p}\n" for s, n, p in runs)),
                               sha(" ".join(w for k, w in enumerate(words) if k not in gone)))
     assert summarise_runs(docs.limit(0)).count() == 0
-    left = docs.filter("doc_id = 63").select(collapsed_text("text", runs_column("text"))).first()[0]
-    assert left == "x y end"
+    left = docs.filter("doc_id = 63").select(find_runs("text").alias("found")).first().found
+    assert left == ([(0, 12, 2)], "x y end")
 
 
 def test_perfect_hash_numbers_every_key_once():
