@@ -25,6 +25,10 @@ class BloomFilter:
     def __contains__(self, key: int) -> bool:
         return bool(self.test(np.array([key], np.uint64))[0])
 
+    def false_rate(self) -> float:
+        """The share of keys not in the filter that pass all the same."""
+        return float((np.bitwise_count(self.words).mean(0) / 64).prod())
+
     def test(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in the filter; always true for those that are."""
         block, bits = _place(keys, len(self.words))

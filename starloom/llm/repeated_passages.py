@@ -31,15 +31,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.bloom import build_bloom
+from starloom.llm.bloom import BloomFilter, build_bloom
 from starloom.llm.joins import join_measured
 from starloom.session import checkpoint_root
 
 GRAM = 16                       # bytes of an anchor
 STEP = 6                        # symbols that fit one sort key
 SHARD_BYTES = 1 << 18
-BUCKET_BYTES = 1 << 20
-PIECES_AT_ONCE = 100_000        # bounds a task's memory, whatever the batches hold
+BUCKET_BYTES = 1 << 19          # a search takes up to 90 times as much memory
+PIECES_AT_ONCE = 30_000         # bounds a task's memory, whatever the batches hold
 COMMON = 15_000                 # different pieces of one anchor that fill a bucket
 
 
@@ -124,34 +124,42 @@ def merged_repeats(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, n
     in classes of their own.
     """
     bwt, before, places, keys, start = [], [], [], [], 0
+    small = np.int32 if sum(map(len, shards)) < 1 << 31 else np.int64
     for text in shards:
         order = suffix_array(text)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), small)
+        rank[order] = np.arange(len(order), dtype=small)
         bwt.append(np.where(order > 0, text[order - 1], 0).astype(np.uint16))
-        before.append(rank[order - 1] + start)
-        places.append(order + start)
+        before.append(rank[order - 1] + small(start))
+        places.append((order + start).astype(small))
         keys.append(first_symbols(text)[order])
         start += len(text)
     bwt, before, places, keys = map(np.concatenate, (bwt, before, places, keys))
     # The interleave after h steps: suffixes in the order of their first h symbols, as places in
     # the joined transforms.  The first steps are one merge by the symbols themselves; after that,
     # preceding each suffix with its transform's symbol gives the next interleave.
-    merged = np.argsort(keys, kind="stable")
-    run = run_starts(keys[merged])
-    shared = in_company(run)
-    merged, run = merged[shared], run[shared]
+    merged = np.argsort(keys, kind="stable").astype(small)
+    keys = keys[merged]
+    merged, run = _shared(merged, keys[1:] != keys[:-1])
+    del keys
     for _ in range(length - STEP):
         symbol = bwt[merged]
-        inside = np.flatnonzero(symbol)
-        inside = inside[np.argsort(symbol[inside], kind="stable")]
-        merged = before[merged[inside]]
-        run = run_starts(symbol[inside].astype(np.int64) * start + run[inside])
-        shared = in_company(run)
-        merged, run = merged[shared], run[shared]
+        inside = np.argsort(symbol, kind="stable")[len(symbol) - np.count_nonzero(symbol):]
+        symbol, run = symbol[inside], run[inside]
+        merged, run = _shared(before[merged[inside]], (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1]))
     return places[merged], run
 
 
+def _shared(merged: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that agree with a neighbour, and the number of each one's run.
+
+    ``differs`` tells whether each suffix but the first differs from the one before.
+    """
+    new = np.concatenate([[True], differs, [True]])
+    shared = ~(new[:-1] & new[1:])[:len(merged)]
+    return merged[shared], np.cumsum(new[:-1][:len(merged)][shared], dtype=merged.dtype)
+
+
 def first_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> pd.DataFrame:
     """The smallest owner of every window of every piece, as runs (piece, low, high, owner)."""
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
@@ -191,8 +199,9 @@ def whole_copies(rows: DataFrame) -> DataFrame:
     hashed = rows.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"),
                          F.xxhash64("text").alias("k1"), F.xxhash64("text", F.lit(1)).alias("k2"))
     key = ["k1", "k2", "n_bytes"]
-    first = hashed.groupBy(key).agg(F.min("doc_id").alias("first"))
-    return (hashed.join(first, key).filter("doc_id > first")
+    first = (hashed.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .filter("last > first").drop("last"))
+    return (join_measured(hashed, first, key, "inner").filter("doc_id > first")
             .select("doc_id", "text_key", "n_bytes").distinct())
 
 
@@ -214,6 +223,21 @@ def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
             .filter("count > 1"))
 
 
+def count_buckets(rows: DataFrame, shared: DataFrame, seen: BloomFilter, length: int, n_windows: int) -> int:
+    """How many buckets hold the pieces that pass the filter ``seen``, were they all different.
+
+    ``n_windows`` are pieces of a single window.  Anchors that pass by mistake
+    count too: a filter at its largest size lets ever more of them through.
+    """
+    longest = 2 * length - GRAM
+    n_pieces = shared.agg(F.coalesce(F.sum("pieces"), F.lit(0))).first()[0]
+    mistaken = seen.false_rate()
+    if mistaken > 0.001:
+        # A text has about two anchors for every window's worth of anchor places.
+        n_pieces += mistaken * 2 / (length - GRAM + 2) * rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    return int(max(1, (n_pieces * longest + n_windows * length) // BUCKET_BYTES))
+
+
 def common_anchors(rows: DataFrame, shared: DataFrame, length: int, common: int) -> DataFrame:
     """(anchor, windows): the ``shared`` anchors with over ``common`` different pieces.
 
@@ -272,11 +296,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
 
     shared = shared_anchors(rows, length).checkpoint()
     wide_anchors = common_anchors(rows, shared, length, common).checkpoint()
-    n = shared.count()
     n_common, n_windows = wide_anchors.agg(F.count(F.lit(1)), F.coalesce(F.sum("windows"), F.lit(0))).first()
-    seen = spark.sparkContext.broadcast(build_bloom(shared, "anchor", n))
+    seen = build_bloom(shared, "anchor", shared.count())
+    buckets = count_buckets(rows, shared, seen, length, n_windows)
+    seen = spark.sparkContext.broadcast(seen)
     often = spark.sparkContext.broadcast(build_bloom(wide_anchors, "anchor", n_common))
-    buckets = max(1, (2 * n * (length + GRAM) + n_windows * length) // BUCKET_BYTES)
 
     def cut(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Where a document's shared pieces start, their buckets and their bytes."""

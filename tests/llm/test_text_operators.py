@@ -8,13 +8,14 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from starloom.llm.bloom import build_bloom
 from starloom.llm.boosted_trees import fit_trees
 from starloom.llm.doc_stats import document_stats
 from starloom.llm.mixing import cyclic_weights, mix_sources, word_count
 from starloom.llm.quality_classifier import learn_quality, quality_score
 from starloom.llm.quality_rules import judge, learn_rules
-from starloom.llm.repeated_passages import (common_anchors, cut_spans, repeated_spans, shared_anchors,
-                                             with_spans)
+from starloom.llm.repeated_passages import (BUCKET_BYTES, anchors, common_anchors, count_buckets, cut_spans,
+                                             repeated_spans, shared_anchors, with_spans)
 from starloom.llm.sharding import shuffle_into_shards
 from starloom.llm.simhash import near_links, simhash_groups
 
@@ -116,6 +117,28 @@ def test_common_anchors_have_many_different_pieces(spark):
     assert found["links"] and not found["line"]
 
 
+def test_near_copies_get_buckets_for_all_their_pieces(spark):
+    rng = random.Random(7)
+    words = [f"w{rng.randrange(10 ** 6)}" for _ in range(400)]
+    texts = []
+    for i in range(1500):                   # near copies: each has some words of its own
+        own = list(words)
+        for _ in range(30):
+            own[rng.randrange(len(own))] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(own).encode())
+    rows = spark.createDataFrame([(t,) for t in texts], "text binary")
+    shared = shared_anchors(rows, 50).checkpoint()
+    known = {r.anchor for r in shared.collect()}
+    pieces = set()
+    for t in texts:
+        anchor, first, end = anchors(np.frombuffer(t, np.uint8), 50)
+        pieces |= {t[a:b + 49] for h, a, b in zip(anchor.view(np.int64).tolist(), first, end) if h in known}
+    seen = build_bloom(shared, "anchor", len(known))
+    size = sum(map(len, pieces))
+    assert size > 3 * BUCKET_BYTES
+    assert count_buckets(rows, shared, seen, 50, 0) >= size // BUCKET_BYTES
+
+
 def test_shards_are_a_permutation_in_equal_parts(docs, nothing, tmp_root):
     got = shuffle_into_shards(docs, 4, f"{tmp_root}/a", seed=1, bucket_bytes=5_000).collect()
     assert sorted((r.doc_id, r.text) for r in got) == sorted((i, t) for i, t, *_ in corpus())
