@@ -60,7 +60,7 @@ def test_a_long_text_of_one_word_is_one_run():
 
 
 def test_run_summaries(spark):
-    texts = [b" ".join(t).decode() for t in repetitive_texts(60)] + [None, "", " \t", "x y " * 6 + "end"]
+    texts = [b" ".join(t).decode() for t in repetitive_texts(60)] + [None, "", " \t", "x\u00a0y " * 6 + "end"]
     docs = spark.createDataFrame([(i, t, "clash", None, None) for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: r for r in summarise_runs(docs).collect()}
     for i, text in enumerate(texts):
@@ -74,7 +74,7 @@ def test_run_summaries(spark):
                               sha(" ".join(w for k, w in enumerate(words) if k not in gone)))
     assert summarise_runs(docs.limit(0)).count() == 0
     left = docs.filter("doc_id = 63").select(find_runs("text").alias("found")).first().found
-    assert left == ([(0, 12, 2)], "x y end")
+    assert left == ([(0, 6, 1)], "x\u00a0y end")
 
 
 def test_perfect_hash_numbers_every_key_once():
