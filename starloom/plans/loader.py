@@ -23,7 +23,7 @@ from starloom import model as M
 from starloom.operators.checks import find_repeated_keys
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.lookup import resolve_sales
-from starloom.operators.upsert import LoadError, MergeStats, check_merge, typed, upsert
+from starloom.operators.upsert import LoadError, check_merge, typed, upsert
 from starloom.plans.bronze import LINE_CODES
 from starloom.tables import Publish, StopRequested, Warehouse
 
@@ -179,16 +179,12 @@ class StarLoader:
         last = self.wh.last_key(table.name) if last_key is None else last_key
         keyed = assign_surrogate_keys(rows, [table.natural_key, *table.attributes],
                                       table.surrogate_key, last)
-        keyed = keyed.select(*table.columns).persist(StorageLevel.MEMORY_AND_DISK)
-        n = keyed.count()
-        changes = [Publish(table.name, keyed, last + n, {"inserted": n, "rows_after": n})]
+        changes = [Publish(table.name, keyed.select(*table.columns), last)]
         if fact_rows:
             changes.append(Publish(M.SALES_FACT.name, None,
                                    self.wh.last_key(M.SALES_FACT.name), {"rows_after": 0}))
-        self.wh.publish(changes, staging.batch_id, step or table.step_full, self.run_id)
-        keyed.unpersist()
-        return StepResult(staging.batch_id, step or table.step_full, table.name, "ok",
-                          stats={"inserted": n, "rows_after": n})
+        stats = self.wh.publish(changes, staging.batch_id, step or table.step_full, self.run_id)
+        return StepResult(staging.batch_id, step or table.step_full, table.name, "ok", stats=stats[0])
 
     def _resolve(self, staging: Staging) -> DataFrame:
         sales = staging.sales.select(*M.SALES.names)
@@ -205,28 +201,21 @@ class StarLoader:
         last = self.wh.last_key(fact.name) if last_key is None else last_key
         keyed = assign_surrogate_keys(resolved, [fact.natural_key, *fact.attributes],
                                       fact.surrogate_key, last)
-        keyed = keyed.select(*fact.columns).persist(StorageLevel.MEMORY_AND_DISK)
-        n = keyed.count()
-        dropped = staging.sales.count() - n
-        stats = {"inserted": n, "rows_after": n, "dropped": dropped}
-        self.wh.publish([Publish(fact.name, keyed, last + n, stats)],
-                        staging.batch_id, step or fact.step_full, self.run_id)
-        keyed.unpersist()
-        log.info("fact load of batch %s: %d sales loaded, %d dropped", staging.batch_id, n,
-                 dropped)
+        [stats] = self.wh.publish(
+            [Publish(fact.name, keyed.select(*fact.columns), last, {"staged": staging.sales.count()})],
+            staging.batch_id, step or fact.step_full, self.run_id)
+        log.info("fact load of batch %s: %d sales loaded, %d dropped", staging.batch_id,
+                 stats["inserted"], stats["dropped"])
         return StepResult(staging.batch_id, step or fact.step_full, fact.name, "ok", stats=stats)
 
     # ---------------------------------------------------------------- merges
     def _publish_merge(self, table: M.TableSpec, target: DataFrame, staged: DataFrame,
-                       staging: Staging, step: str, extra: dict | None = None) -> StepResult:
+                       staging: Staging, step: str, extra: dict | None = None,
+                       ranges: list[int] | None = None) -> StepResult:
         last = self.wh.last_key(table.name)
-        merged = upsert(target, staged, table, last).persist(StorageLevel.MEMORY_AND_DISK)
-        st = MergeStats.from_actions(merged)
-        stats = {"kept": st.kept, "matched": st.matched, "changed": st.changed,
-                 "inserted": st.inserted, "rows_after": st.rows_after, **(extra or {})}
-        self.wh.publish([Publish(table.name, merged.drop("_action"), last + st.inserted, stats)],
-                        staging.batch_id, step, self.run_id)
-        merged.unpersist()
+        [stats] = self.wh.publish(
+            [Publish(table.name, upsert(target, staged, table, last), last, extra or {}, ranges)],
+            staging.batch_id, step, self.run_id)
         return StepResult(staging.batch_id, step, table.name, "ok", stats=stats)
 
     def merge_dimension(self, table: M.TableSpec, staging: Staging,
@@ -241,17 +230,19 @@ class StarLoader:
         return self._publish_merge(table, target, staged, staging, step or table.step_merge)
 
     def merge_fact(self, staging: Staging, step: str | None = None) -> StepResult:
-        """Upsert the batch's resolved sales into the fact on transaction_id."""
+        """Upsert the batch's resolved sales into the fact on transaction_id.
+
+        Only the ranges of transaction ids that the batch touches are read and written.
+        """
         fact = M.SALES_FACT
         self._check_lines(staging, staging.sales, M.SALES.feed)
         resolved = typed(self._resolve(staging), fact, with_key=False)
         resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
-        target = self.wh.read(fact.name)
+        ranges = self.wh.touched_ranges(fact.name, resolved)
+        target = self.wh.read(fact.name, ranges)
         check_merge(target, resolved, fact, unique_new_keys=False)
-        n_resolved = resolved.count()
-        dropped = staging.sales.count() - n_resolved
         out = self._publish_merge(fact, target, resolved, staging, step or fact.step_merge,
-                                  {"dropped": dropped})
+                                  {"staged": staging.sales.count()}, ranges)
         resolved.unpersist()
         return out
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import functions as F
-
 from starloom import model as M
 from starloom.plans.history import StarHistory
 from starloom.tables import Publish, Warehouse
@@ -25,9 +23,6 @@ def publish_star(history: StarHistory, wh: Warehouse, step: str, batch_id: int |
     changes = []
     for table, rows in [*((t, history.dimension(t)) for t in M.DIMENSIONS),
                         (M.SALES_FACT, history.fact())]:
-        n, last = rows.agg(F.count(F.lit(1)), F.max(table.surrogate_key)).first()
-        stats = {"rows_after": n}
-        if table is M.SALES_FACT:
-            stats["dropped"] = sum(dropped.values())
-        changes.append(Publish(table.name, rows, max(last or 0, wh.last_key(table.name)), stats))
+        stats = {"dropped": sum(dropped.values())} if table is M.SALES_FACT else {}
+        changes.append(Publish(table.name, rows, wh.last_key(table.name), stats))
     wh.publish(changes, batch_id, step)

@@ -13,6 +13,14 @@ Each row records the last surrogate key issued for the table and the load
 batch and step that produced it, which is what a restarted run needs to skip
 finished steps and to keep keys from being reused.
 
+The fact is stored in ranges of its transaction ids, each in a folder of its own.
+A merge writes only the ranges that its batch touches; the publish log tells where
+each range lies now.  A range holds a fixed number of ids, so its size does not
+grow with the table.
+
+Row counts and the last key issued are observed while a table is written, so no
+table is read again, or computed twice, to be counted.
+
 The error log is an append-only table with one row per failed step.
 """
 
@@ -22,7 +30,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +52,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows_after", T.LongType()),
     T.StructField("dropped", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    # Tables in ranges: the ranges written and their folders, and the bits of an id within a range.
+    T.StructField("whole", T.BooleanType()),
+    T.StructField("range_bits", T.IntegerType()),
+    T.StructField("ranges", T.ArrayType(T.StructType([
+        T.StructField("id_range", T.LongType()), T.StructField("path", T.StringType())]))),
 ])
 
 ERROR_SCHEMA = T.StructType([
@@ -63,12 +76,18 @@ class StopRequested(Exception):
 
 @dataclass
 class Publish:
-    """One table change inside a publish."""
+    """One table change inside a publish.
+
+    ``df`` may have a column ``_action`` (see ``operators.upsert``) that tells what a
+    merge did with each row.  With ``ranges``, it holds these ranges' rows alone, and
+    the others stay as they are.  ``last_key`` is the last key issued so far.
+    """
 
     table: str
     df: DataFrame | None          # None: the table becomes empty
     last_key: int
     stats: dict = field(default_factory=dict)
+    ranges: list[int] | None = None
 
 
 def spark_type(name: str) -> T.DataType:
@@ -95,6 +114,8 @@ def landing_schema(spec: M.FeedSpec) -> T.StructType:
 
 ARCHIVE = "sales_archive"          # landed sales of every batch, only ever appended to
 TABLES = {t.name: t for t in (*M.DIMENSIONS, M.SALES_FACT)}
+RANGED = {M.SALES_FACT.name: M.SALES_FACT.natural_key}      # tables in ranges, and the id they go by
+ACTIONS = ("kept", "updated", "changed", "inserted")
 SCHEMAS = {**{n: _spark_type_schema(t) for n, t in TABLES.items()},
            **{f"landing_{s.feed}": landing_schema(s) for s in M.FEEDS},
            ARCHIVE: T.StructType(
@@ -106,13 +127,16 @@ class Warehouse:
     """Versioned star tables, their publish log and the error log under ``root``.
 
     ``fault`` is called with a label before each write; raising from it stops
-    the run there (used to prove that restarts are safe).
+    the run there (used to prove that restarts are safe).  A range of a table
+    that is stored in ranges holds ``2 ** range_bits`` ids.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fault=None):
+    def __init__(self, spark: SparkSession, root: str, fault=None, range_bits: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fault = fault
+        self.range_bits = range_bits
+        self._made: set[str] = set()        # version folders that this object wrote
         self._log_rows: list | None = None
         self._n_errors: int | None = None
 
@@ -157,13 +181,53 @@ class Warehouse:
                 and r["run_id"] == run_id]
 
     # ---------------------------------------------------------------- tables
-    def read(self, table: str) -> DataFrame:
-        """The published rows of a table (empty before the first publish)."""
-        r = self._latest(table)
-        schema = SCHEMAS[table]
-        if r is None or r["version_path"] is None:
+    def read(self, table: str, ranges: list[int] | None = None) -> DataFrame:
+        """The published rows of a table (empty before the first publish), or of some of its ranges."""
+        r, schema = self._latest(table), SCHEMAS[table]
+        if table in RANGED:
+            paths = [p for k, p in self.range_folders(table).items() if ranges is None or k in ranges]
+        else:
+            paths = [r["version_path"]] if r and r["version_path"] else []
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(r["version_path"])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def range_folders(self, table: str, upto: int | None = None) -> dict[int, str]:
+        """Where each range of a table lies, now or right after publish ``upto``."""
+        folders: dict[int, str] = {}
+        for r in self.log_rows():
+            if r["table_name"] == table and (upto is None or r["publish_seq"] <= upto):
+                if self._undivided(r):
+                    folders = {0: r["version_path"]}
+                    continue
+                if r["whole"]:
+                    folders = {}
+                folders.update({x["id_range"]: x["path"] for x in r["ranges"] or []})
+        return folders
+
+    @staticmethod
+    def _undivided(r: dict | None) -> bool:
+        """Whether a publish wrote its table in one piece, as was done before there were ranges."""
+        return r is not None and r["range_bits"] is None and r["version_path"] is not None
+
+    def _bits(self, table: str) -> int:
+        """The bits of an id within a range: those that the table began with."""
+        latest = self._latest(table)
+        return latest["range_bits"] if latest and latest["range_bits"] is not None else self.range_bits
+
+    def range_column(self, table: str) -> Column:
+        """The range that a row belongs to; rows without an id are in range 0."""
+        return F.shiftright(F.coalesce(F.col(RANGED[table]).cast("long"), F.lit(0)), self._bits(table))
+
+    def touched_ranges(self, table: str, rows: DataFrame) -> list[int] | None:
+        """The ranges that ``rows`` belong to: 4096 at most for 32-bit ids and the default bits.
+
+        None, for all, if the table is not stored in ranges yet.
+        """
+        if self._undivided(self._latest(table)):
+            return None
+        found = rows.select(self.range_column(table).alias("r")).distinct().collect()
+        return sorted(r["r"] for r in found)
 
     def read_appended(self, table: str) -> DataFrame:
         """The rows of every publish of a table whose publishes add to each other."""
@@ -180,29 +244,82 @@ class Warehouse:
         if self.fault is not None:
             self.fault(label)
 
+    def _write(self, ch: Publish, path: str) -> dict:
+        """Write one change; return what was seen on the way: rows, the last key, and actions."""
+        columns = SCHEMAS[ch.table].fieldNames()
+        rows = ch.df
+        if ch.table in RANGED:
+            # Each range's rows in few files, and large ranges in several tasks.
+            rows = rows.withColumn("id_range", self.range_column(ch.table)).hint("rebalance", "id_range")
+        key = TABLES[ch.table].surrogate_key if ch.table in TABLES else None
+        actions = ACTIONS if "_action" in rows.columns else ()
+        seen = Observation()
+        # Observed in the writing stage, where each task counts once, however often it is tried.
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"),
+                            F.max(key if key else F.lit(0)).cast("long").alias("last"),
+                            *(F.count_if(F.col("_action") == a).alias(a) for a in actions))
+        self._made.add(path)
+        if ch.table in RANGED:
+            rows.select(*columns, "id_range").write.partitionBy("id_range").parquet(path)
+        else:
+            rows.select(*columns).write.parquet(path)
+        return seen.get
+
+    def _stats(self, ch: Publish, seen: dict) -> dict:
+        """The statistics to log; ``staged`` rows that the table did not take are dropped ones."""
+        stats = dict(ch.stats)
+        if "inserted" in seen:
+            matched, before = seen["updated"] + seen["changed"], self.count(ch.table)
+            stats = {"kept": before - matched, "matched": matched, "changed": seen["changed"],
+                     "inserted": seen["inserted"], "rows_after": before + seen["inserted"], **stats}
+            taken = matched + seen["inserted"]
+        else:
+            stats = {"inserted": seen["rows"], "rows_after": seen["rows"], **stats}
+            taken = seen["rows"]
+        if "staged" in stats:
+            stats["dropped"] = stats.pop("staged") - taken
+        return stats
+
+    def _written_ranges(self, path: str) -> dict[int, str]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        names = [x.getPath().getName() for x in
+                 folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)]
+        return {int(n.split("=")[1]): f"{path}/{n}" for n in names if n.startswith("id_range=")}
+
     def publish(self, changes: list[Publish], batch_id=None, step: str | None = None,
-                run_id: str | None = None) -> None:
-        """Write each changed table to a new folder, then log them in one append."""
-        rows = []
+                run_id: str | None = None) -> list[dict]:
+        """Write each changed table to a new folder, then log them in one append.
+
+        Returns each change's statistics.
+        """
+        rows, all_stats = [], []
         seq0 = len(self.log_rows())
         now = dt.datetime.now()
         for i, ch in enumerate(changes):
-            path = None
+            path, ranges, stats, last = None, None, dict(ch.stats), int(ch.last_key)
+            ranged = ch.table in RANGED
             if ch.df is not None:
                 path = f"{self.root}/tables/{ch.table}/v{seq0 + i:06d}-{uuid.uuid4().hex[:8]}"
                 self._check_fault(f"write:{ch.table}")
-                ch.df.select(*SCHEMAS[ch.table].fieldNames()).write.parquet(path)
-            st = ch.stats
-            rows.append((seq0 + i, ch.table, path, int(ch.last_key),
+                seen = self._write(ch, path)
+                last, stats = max(last, seen["last"] or 0), self._stats(ch, seen)
+                if ranged:
+                    ranges = sorted(self._written_ranges(path).items())
+            bits = self._bits(ch.table) if ranged else None
+            all_stats.append(stats)
+            rows.append((seq0 + i, ch.table, path, last,
                          None if batch_id is None else int(batch_id), step, run_id,
-                         st.get("kept"), st.get("matched"), st.get("changed"),
-                         st.get("inserted"), int(st.get("rows_after", 0)),
-                         st.get("dropped"), now))
+                         stats.get("kept"), stats.get("matched"), stats.get("changed"),
+                         stats.get("inserted"), int(stats.get("rows_after", 0)),
+                         stats.get("dropped"), now, ch.ranges is None, bits, ranges))
         self._check_fault(f"publish:{step}")
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
+        log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+        log.write.mode("append").parquet(self.log_path)
         # One writer per warehouse: the rows just appended are the log's new tail.
-        self._log_rows = self.log_rows() + [dict(zip(LOG_SCHEMA.fieldNames(), r)) for r in rows]
+        self._log_rows = self.log_rows() + [
+            dict(zip(LOG_SCHEMA.fieldNames(), r)) | {"ranges": [{"id_range": k, "path": p} for k, p in r[-1] or []]}
+            for r in rows]
+        return all_stats
 
     def append_rows(self, table: str, rows: DataFrame, batch_id=None,
                     step: str | None = None) -> int:
@@ -220,11 +337,57 @@ class Warehouse:
         last = self.last_key(table)
         keyed = assign_surrogate_keys(filled, [spec.natural_key, *spec.attributes],
                                       spec.surrogate_key, last).select(*spec.columns)
-        n = keyed.count()
-        self.publish([Publish(table, self.read(table).unionByName(keyed), last + n,
-                              {"inserted": n, "rows_after": self.count(table) + n})],
-                     batch_id, step or f"append_{table}")
-        return n
+        ranges = self.touched_ranges(table, keyed) if table in RANGED else None
+        both = (self.read(table, ranges).withColumn("_action", F.lit("kept"))
+                .unionByName(keyed.withColumn("_action", F.lit("inserted"))))
+        return self.publish([Publish(table, both, last, ranges=ranges)], batch_id,
+                            step or f"append_{table}")[0]["inserted"]
+
+    # ------------------------------------------------------------ old versions
+    def versions(self, table: str) -> list[dict]:
+        """The publishes of a table, the first one first."""
+        return [r for r in self.log_rows() if r["table_name"] == table]
+
+    def read_version(self, table: str, publish_seq: int) -> DataFrame:
+        """The rows of a table right after one of its publishes."""
+        if table in RANGED:
+            paths = list(self.range_folders(table, publish_seq).values())
+        else:
+            paths = [r["version_path"] for r in self.versions(table)
+                     if r["publish_seq"] == publish_seq and r["version_path"]]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+    def remove_old_versions(self, keep: int = 2) -> list[str]:
+        """Free what the latest ``keep`` versions of each star table do not need.
+
+        Kept versions share ranges with older ones, so a range's folder goes only
+        when no kept version reads it.  Folders of stopped writes are in no version
+        and go too.  Landing tables, the archive and the logs stay.  Only folders
+        that this object wrote are removed; those of earlier runs are left to the
+        warehouse's owner.  Returns the folders removed.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        needed = set()
+        for table in TABLES:
+            for r in self.versions(table)[-keep:]:
+                needed |= (set(self.range_folders(table, r["publish_seq"]).values())
+                           if table in RANGED else {r["version_path"]})
+        removed = []
+        for path in sorted(self._made):
+            if path[len(f"{self.root}/tables/"):].split("/")[0] not in TABLES:
+                continue
+            ranges = list(self._written_ranges(path).values()) if self._exists(path) else []
+            gone = [path] if not needed & {path, *ranges} else [p for p in ranges if p not in needed]
+            for one in gone:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(one)
+                if folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True):
+                    removed.append(one)
+            if path in gone:
+                self._made.discard(path)
+        return removed
 
     # ------------------------------------------------------------- error log
     @property
