@@ -1,41 +1,22 @@
-"""Reading delivered CSV files into stored feed lines.
+"""Reading delivered CSV files from their folders into stored feed lines.
 
-A delivered file is comma-separated text with a header line.  Its fields bind
-by position to the feed's declared columns, whatever the header says; every
-field is read as text (conversion happens later, in ``functions.conform``):
-an unquoted empty field is null, a quoted empty field is '', a doubled quote
-inside quotes is one quote, and spaces are kept.  Each line keeps its line
-number (the header is line 1) and the number of fields found on it, so a
-short or long line is visible downstream.  Blank lines are skipped.
+Its fields bind by position to the feed's declared columns, whatever the header says;
+every field is read as text (conversion happens later, in ``functions.conform``): an
+unquoted empty field is null, a quoted empty field is '', and spaces are kept.
 
-The files are read with Spark's text source, split across tasks like any
-large file.  Line numbers come from each file block's row count: the blocks of
-a file are counted, and each block's offset (a running total over the file's
-blocks, one small row per block) is added to a row's position in its block.
-A quoted field holding a line break is not supported (the text source splits
-lines before quotes are seen).
+Spark's text source splits a large file into blocks for many tasks, and
+``sources.delivered`` puts the lines of all blocks together into records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from starloom import model as M
+from starloom.sources.delivered import feed_lines, join_lines
 from starloom.sources.feeds import FeedStore, feed_line_schema
 
-CSV_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"',
-    # NUL never appears in text, so only an unquoted empty field reads as null.
-    "nullValue": "\u0000",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
-# A quoted field, with doubled quotes inside it; possessive, as fields can be very long.
-QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-
 
 def _file_key(spark: SparkSession, path: str) -> str:
     """Host and decoded path of a file, as compared with Spark's file metadata."""
@@ -58,27 +39,14 @@ def read_delivered_csv(spark: SparkSession, files: list[tuple[int, str]],
     """
     ids = spark.createDataFrame([(fid, _file_key(spark, p)) for fid, p in files],
                                 "file_id bigint, path string")
-    text = (spark.read.text([p for _, p in files])
-            .select("value",
-                    _metadata_key(F.col("_metadata.file_path")).alias("path"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("_mid")))
-    first = text.groupBy("path", "block").agg(F.min("_mid").alias("_first"),
-                                               F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = first.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = (text.join(offsets, ["path", "block"])
-                .withColumn("line_no", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
-                            .cast("int")))
-    lines = numbered.filter((F.col("line_no") > 1) & (F.col("value") != ""))
-    schema = ", ".join(f"{n} string" for n in spec.names)
-    parsed = F.from_csv(F.col("value"), schema, CSV_OPTIONS)
-    n_fields = F.size(F.split(F.regexp_replace("value", QUOTED_FIELD, "q"), ",", -1))
-    return (lines.join(F.broadcast(ids), "path")
-            .select("file_id", "line_no", parsed.alias("r"), n_fields.cast("int").alias("n_fields"))
-            .select("file_id", "line_no", *[F.col(f"r.{n}").alias(n) for n in spec.names],
-                    "n_fields"))
+    # A carriage return may stand in a quoted field, so only line feeds end a line here.
+    lines = (spark.read.option("lineSep", "\n").text([p for _, p in files])
+             .select(F.col("value").alias("line"), _metadata_key(F.col("_metadata.file_path")).alias("path"),
+                     F.col("_metadata.file_size").alias("size"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"))
+             .join(F.broadcast(ids), "path").withColumn("feed", F.lit(spec.feed)))
+    return feed_lines(join_lines(lines), spec)
 
 
 def csv_feed_store(spark: SparkSession, root: str, feed_files: DataFrame,

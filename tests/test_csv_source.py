@@ -1,9 +1,11 @@
 """Delivered CSV files read back into stored lines, exactly."""
 
 import os
+import random
 
 from starloom import model as M
 from starloom.sources.csv import read_delivered_csv
+from starloom.sources.delivered import feed_lines, split_records
 
 
 def _write(path, text):
@@ -48,6 +50,30 @@ def test_line_numbers_hold_across_file_blocks(spark, tmp_root):
     assert got == sorted((fid, i + 2, str(i)) for fid in (1, 2) for i in range(3000))
 
 
+def test_one_file_is_split_by_many_tasks_like_its_whole_text(spark, tmp_root):
+    # Made-up records: quoted line breaks of both kinds at many places, so that some lie on a block's edge.
+    rng = random.Random(2)
+    names = ["plain", '"two\nlines"', '"a ""b""\r\n,c"', '""', "", '"\n\n"', '"' + "long\n" * 40 + '"']
+    records = [f"C{i:09d},{rng.choice(names)},AA,{rng.choice(names)}" for i in range(1500)]
+    texts = {1: "\n\nid,name\r\n" + "\r\n".join(records) + "\r\n", 2: "id\n" + "\n\n".join(records[:700]),
+             3: "id\n" + records[0] + '\n1,"never closed\nx,y\n\nz', 4: "\n\r\n", 5: "id\na,b\r", 6: ""}
+    paths = []
+    for fid, text in texts.items():
+        paths.append((fid, os.path.join(tmp_root, f"customer_{fid}.csv")))
+        _write(paths[-1][1], text)
+    raw = spark.createDataFrame([(fid, "customer", t) for fid, t in texts.items()], "file_id long, feed string, content string")
+    want = sorted(map(repr, feed_lines(split_records(raw, 10 ** 9), M.CUSTOMER).collect()))
+    assert len(want) == 1500 + 700 + 2 + 1
+    assert sorted(map(repr, feed_lines(split_records(raw, 7), M.CUSTOMER).collect())) == want
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(paths[0][1]).rdd.getNumPartitions() > 10
+        assert sorted(map(repr, read_delivered_csv(spark, paths, M.CUSTOMER).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_validation_from_csv_files_matches_stored_lines(spark, tmp_root):
     import csv
     from starloom.plans.bronze import Bronze

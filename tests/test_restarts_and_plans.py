@@ -9,7 +9,7 @@ from starloom import model as M
 from starloom.functions.conform import conform_field
 from starloom.operators.components import connected_components, link_components
 from starloom.plans import history, reports, star, validation
-from starloom.sources.csv import QUOTED_FIELD
+from starloom.sources.delivered import QUOTED_FIELD
 from starloom.sources.feeds import FeedStore
 from starloom.streaming.pipelines import SalesIngestStream
 from tests.feedgen import three_batches, write_store
