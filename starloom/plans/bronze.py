@@ -13,6 +13,7 @@ number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from starloom import model as M
 from starloom.functions.conform import conform_lines, cut_text, key_text
 from starloom.operators.checks import find_nulls, find_orphans, find_repeated_keys
-from starloom.session import checkpoint_root
+from starloom.plans.verdicts import judge_files
 from starloom.sources.feeds import FeedStore
 
 
@@ -33,8 +34,6 @@ FILES_SCHEMA = T.StructType([
     T.StructField("load_seq", T.IntegerType()),
     T.StructField("batch_received_at", T.TimestampNTZType())])
 
-# Raise this with every change of what makes a line or file valid: saved verdicts then lapse.
-RULES_VERSION = 2
 VERDICT_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("batch_id", T.LongType()),
     T.StructField("feed", T.StringType()), T.StructField("file_name", T.StringType()),
@@ -53,11 +52,6 @@ LINE_CODES = [M.BAD_FIELD_COUNT, M.TOO_LONG, M.OUT_OF_RANGE, M.BAD_TEXT, M.BAD_D
               M.BAD_DATE_VALUE, M.NOT_NULL]
 
 
-def _exists(spark, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -68,6 +62,7 @@ class Bronze:
     def __init__(self, store: FeedStore):
         self.store = store
         self.spark = store.spark
+        self._verdicts: dict[str, list[dict]] = {}      # of the feeds judged so far
 
     # ----------------------------------------------------------- file metadata
     @cached_property
@@ -206,72 +201,70 @@ class Bronze:
         return self.conformed(spec).select("file_id", F.col(spec.key).cast("string").alias("_key"),
                                            enc.alias("_enc"))
 
-    @cached_property
-    def verdict_rows(self) -> list[dict]:
-        """``file_verdicts`` as driver-side rows (one per delivered file).
+    def verdicts_of(self, specs: Sequence[M.FeedSpec]) -> list[dict]:
+        """One row per delivered file of these feeds: batch, feed, stored lines and its error code.
 
-        Delivered files do not change, so their verdicts are kept as a small
-        table in the shared checkpoint folder under a fingerprint of the
-        stored tables; later jobs over the same deliveries read it instead of
-        validating again.  Any change to the stored tables changes the
-        fingerprint.
+        Only their own files are judged, and those that sales refer to.  A delivered
+        file does not change, so its verdict is kept in the shared checkpoint folder
+        (``plans.verdicts``) and used again for as long as its lines stay as they are.
         """
-        key = self.store.fingerprint()
-        if key is None:
-            return [r.asDict() for r in self.compute_file_verdicts().collect()]
-        path = f"{checkpoint_root(self.spark)}/validated-deliveries/rules-{RULES_VERSION}/{key}"
-        if not _exists(self.spark, f"{path}/_SUCCESS"):
-            rows = self.compute_file_verdicts().collect()
-            (self.spark.createDataFrame(rows, VERDICT_SCHEMA).coalesce(1)
-             .write.mode("ignore").parquet(path))
-            return [r.asDict() for r in rows]
-        return [r.asDict() for r in
-                self.spark.read.schema(VERDICT_SCHEMA).parquet(path).orderBy("file_id").collect()]
+        missing = [s for s in specs if s.feed not in self._verdicts]
+        if missing:
+            found = judge_files(self, missing)
+            for spec in missing:
+                self._verdicts[spec.feed] = [
+                    {**{c: r[c] for c in ("file_id", "batch_id", "feed", "file_name", "received_at",
+                                          "load_seq", "batch_received_at")},
+                     "n_lines": found[r["file_id"]][0], "error_code": found[r["file_id"]][1],
+                     "passed": found[r["file_id"]][1] is None}
+                    for r in self.file_rows if r["feed"] == spec.feed]
+        return [r for s in specs for r in self._verdicts[s.feed]]
+
+    @cached_property
+    def verdict_rows(self) -> list[dict]:
+        """The verdicts of all delivered files, by file_id."""
+        return sorted(self.verdicts_of(M.FEEDS), key=lambda r: r["file_id"])
 
     @cached_property
     def file_verdicts(self) -> DataFrame:
-        """One row per delivered file: batch, feed, stored lines and its error code.
+        """``verdict_rows`` as a small local relation, so that plans can join it.
 
         error_code is the code of the failing line with the smallest line_no,
         else 23505 for a repeated key, else 23503 for an orphan; null when the
         file passes.  A delivered file with no stored lines passes.
-
-        The verdicts are file metadata (one row per delivered file), so they
-        are computed once and kept as a small local relation: every later plan
-        that stages accepted lines then filters the line scans by file_id
-        instead of re-running the validation.
         """
         return self.spark.createDataFrame([tuple(r.values()) for r in self.verdict_rows],
                                           VERDICT_SCHEMA)
 
-    def compute_file_verdicts(self) -> DataFrame:
-        """The distributed validation behind ``file_verdicts``.
+    def compute_file_verdicts(self, specs: Sequence[M.FeedSpec] = M.FEEDS) -> DataFrame:
+        """(file_id, n_lines, error_code) for each delivered file of these feeds, by one validation.
 
-        The four feeds are brought to one shape and checked together: one
+        The feeds are brought to one shape and checked together: one
         aggregation per (file, key) for repeated keys and the first failing
-        line, one per file for the totals, and one anti join of distinct
+        line, one per file for the totals, and for sales one anti join of distinct
         (file, id) references for orphans.
         """
         codes = F.array(*[F.lit(c) for c in LINE_CODES])
-        facts = _union_all([self._line_facts(s) for s in M.FEEDS])
+        facts = _union_all([self._line_facts(s) for s in specs])
         per_key = facts.groupBy("file_id", "_key").agg(F.count(F.lit(1)).alias("_n"),
                                                        F.min("_enc").alias("_enc"))
         per_file = per_key.groupBy("file_id").agg(
             F.sum("_n").alias("n_lines"), F.min("_enc").alias("_first_err"),
             F.max(F.col("_key").isNotNull() & (F.col("_n") >= 2)).alias("has_repeat"))
-        orphans = (self._reference_probe()
-                   .join(self._parent_refs(), ["batch_id", "column_name", "id"], "left_anti")
-                   .select("file_id").distinct().withColumn("has_orphan", F.lit(True)))
-        v = self.files.join(per_file, "file_id", "left").join(orphans, "file_id", "left")
+        files = self.files.filter(F.col("feed").isin([s.feed for s in specs])).select("file_id")
+        v = files.join(per_file, "file_id", "left")
+        orphan = F.lit(None).cast("string")
+        if M.SALES in specs:
+            orphans = (self._reference_probe()
+                       .join(self._parent_refs(), ["batch_id", "column_name", "id"], "left_anti")
+                       .select("file_id").distinct().withColumn("has_orphan", F.lit(True)))
+            v = v.join(orphans, "file_id", "left")
+            orphan = F.when(F.col("has_orphan"), F.lit(M.ORPHAN))
         line_error = F.when(F.col("_first_err").isNotNull(),
                             F.element_at(codes, (F.col("_first_err") % 8 + 1).cast("int")))
-        code = F.coalesce(line_error,
-                          F.when(F.col("has_repeat"), F.lit(M.DUPLICATE_KEY)),
-                          F.when(F.col("has_orphan"), F.lit(M.ORPHAN)))
-        return v.select("file_id", "batch_id", "feed", "file_name", "received_at",
-                        "load_seq", "batch_received_at",
-                        F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-                        code.alias("error_code"), code.isNull().alias("passed"))
+        code = F.coalesce(line_error, F.when(F.col("has_repeat"), F.lit(M.DUPLICATE_KEY)), orphan)
+        return v.select("file_id", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                        code.alias("error_code"))
 
     @cached_property
     def batch_rows(self) -> list[dict]:
@@ -342,9 +335,10 @@ class Bronze:
 
     def passed_files(self, spec: M.FeedSpec) -> DataFrame:
         """Typed rows of every file that passes on its own (accepted or not)."""
-        ok = self.file_verdicts.filter(F.col("passed") & (F.col("feed") == spec.feed))
+        ok = self.spark.createDataFrame([(r["file_id"],) for r in self.verdicts_of([spec]) if r["passed"]],
+                                        "file_id bigint")
         return (self.conformed(spec).drop("n_fields", "error_code", "error_column")
-                .join(ok.select("file_id"), "file_id"))
+                .join(ok, "file_id"))
 
     # ------------------------------------------------------------- quarantine
     def quarantine_sales(self, keep_raw: bool = False) -> DataFrame:

@@ -116,7 +116,7 @@ def data_quality_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- ingest
 def _rejection_entries(b: Bronze, spec: M.FeedSpec, procedure: str) -> list:
     """(procedure, code, message) for every rejected file of a feed (file metadata)."""
-    rows = sorted((r for r in b.verdict_rows if r["feed"] == spec.feed and not r["passed"]),
+    rows = sorted((r for r in b.verdicts_of([spec]) if not r["passed"]),
                   key=lambda r: (r["load_seq"], r["file_id"]))
     return [(procedure, r["error_code"], f"file {r['file_name']} (file_id {r['file_id']}) "
                                          f"rejected with {r['error_code']}") for r in rows]

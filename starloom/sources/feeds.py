@@ -8,7 +8,6 @@ its fields, bound by position, with ``file_id``, ``line_no`` and ``n_fields``.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -85,22 +84,14 @@ class FeedStore:
         overrides.update(replace or {})
         return FeedStore(self.spark, self.root, overrides=overrides)
 
-    def fingerprint(self) -> str | None:
-        """A digest of the stored tables' locations, sizes and modification times.
-
-        None when a table is replaced by a frame (a stream's micro-batch), whose
-        content has no stable identity.
-        """
-        if self.overrides:
-            return None
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        parts = []
-        for name in ["feed_files", *[s.table for s in M.FEEDS]]:
-            p = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
-            fs = p.getFileSystem(conf)
-            status = fs.getFileStatus(p)
-            summary = fs.getContentSummary(p)
-            parts.append(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|"
-                         f"{summary.getFileCount()}|{status.getModificationTime()}")
-        return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+    def parts(self, spec: M.FeedSpec) -> dict[str, str]:
+        """The files that a stored table consists of: each one's path, and path, size and time as text."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{spec.table}.parquet")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+        found = {}
+        while files.hasNext():
+            f = files.next()
+            path = f.getPath().toString()
+            if not f.getPath().getName().startswith(("_", ".")):
+                found[path] = f"{path}|{f.getLen()}|{f.getModificationTime()}"
+        return found
