@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import zlib
@@ -20,9 +21,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from starloom.session import checkpoint_root
@@ -45,13 +48,15 @@ def load_tokenizer(folder: str, name: str) -> Callable[[str], list[int]]:
     """
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    other = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-    special = {t.content: i for i, t in other.get_added_tokens_decoder().items() if t.special}
+    path = os.path.join(folder, f"{name}.json")
+    with open(path, encoding="utf-8") as file:
+        special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"] if t["special"]}
+    other = functools.cache(lambda: Tokenizer.from_file(path))      # few texts need it
     fast = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=merges, special_tokens=special)
 
     def encode(text: str) -> list[int]:
         if LONG_SPACE.search(text):
-            return other.encode(text, add_special_tokens=False).ids
+            return other().encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all")
 
     return encode
@@ -68,17 +73,22 @@ def token_pieces(docs: DataFrame, tokenizer: tuple[str, str], capacity: int = 10
     def cut(batches):
         for batch in batches:
             encode, rows = load_tokenizer(*tokenizer), []
-            for name, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(content or ""), end_id], "<u4")
+            # One text at a time, as a batch can hold many long ones.
+            for name, content in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = np.array([*encode(content.as_py() or ""), end_id], "<u4")
                 bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(name, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
+                                                 schema=schema)
 
     of = F.col(f"`{doc_id}`")
-    kind = docs.select(of).schema[0].dataType.simpleString()
+    kind = docs.select(of).schema[0].dataType
+    schema = pa.schema([("doc_id", to_arrow_type(kind)), ("piece", pa.int32()), ("start", pa.int64()),
+                        ("length", pa.int64()), ("ids_crc32", pa.int64())])
     return (docs.select(of.alias("doc_id"), F.col(f"`{text}`").alias("text"))
-            .mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"))
+            .mapInArrow(cut, f"doc_id {kind.simpleString()}, piece int, start long, length long, ids_crc32 long"))
 
 
 def sweep(items: np.ndarray, sizes: np.ndarray, gaps: np.ndarray, spaces: np.ndarray,

@@ -39,6 +39,7 @@ GRAM = 16                       # bytes of an anchor
 STEP = 6                        # symbols that fit one sort key
 SHARD_BYTES = 1 << 18
 BUCKET_BYTES = 1 << 19          # a search takes up to 90 times as much memory
+TEXTS_AT_ONCE = 500
 PIECES_AT_ONCE = 30_000         # bounds a task's memory, whatever the batches hold
 COMMON = 15_000                 # different pieces of one anchor that fill a bucket
 
@@ -212,7 +213,7 @@ def _raw(text: pa.Scalar) -> np.ndarray:
 def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
     """(anchor, count, pieces): anchors in several texts, in how many, and with how many pieces in all."""
     def anchor_hashes(batches):
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             own = [np.unique(anchors(_raw(t), length)[0], return_counts=True) for t in batch["text"]]
             yield pa.RecordBatch.from_pydict(
                 {"anchor": np.concatenate([np.zeros(0, np.uint64), *(a for a, _ in own)]).view(np.int64),
