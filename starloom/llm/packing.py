@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from starloom.llm.joins import use_small_batches
 from starloom.session import checkpoint_root
 
 #: How the vocabulary's texts are split before merging bytes.
@@ -194,6 +195,7 @@ def pack_sequences(docs: DataFrame, tokenizer: tuple[str, str], capacity: int =
     Rows that share an id are packed as documents of their own.
     """
     checkpoint_root(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     pieces = (token_pieces(docs, tokenizer, capacity, end_id, doc_id, text)
               .withColumn("item", F.monotonically_increasing_id()).checkpoint())
     full = F.col("length") == capacity

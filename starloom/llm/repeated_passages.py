@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bloom import BloomFilter, build_bloom
-from starloom.llm.joins import join_measured
+from starloom.llm.joins import join_measured, use_small_batches
 from starloom.session import checkpoint_root
 
 GRAM = 16                       # bytes of an anchor
@@ -286,6 +286,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    use_small_batches(spark)
     everything = (docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
                               F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
                               F.col(f"`{text}`").alias("text"))

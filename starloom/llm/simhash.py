@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.llm.blocks import compare_near_blocks, sorted_blocks
 from starloom.llm.disjoint_sets import DisjointSets
 from starloom.operators.components import link_components
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, written
 
 TILE = 256
 
@@ -119,7 +119,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id: s
     named = (distinct.join(groups.toDF("print", "root"), "print", "left")
              .withColumn("root", F.coalesce("root", "print")))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.join(smallest, "root").select("print", "component_id"), "print")
+    named = written(named.join(smallest, "root").select("print", "component_id"), "print-groups")
+    return (prints.join(named, "print")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bloom import build_bloom
+from starloom.session import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,9 +41,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     """
     spark = pages.sparkSession
     rules = (rules.filter(F.col("host").isNotNull() & F.col("path").isNotNull())
-             .groupBy(F.concat("host", "path").alias("rule"), F.length("path").alias("at"))
+             .groupBy(F.concat("host", "path").alias("rule"), F.length("path").alias("at"),
+                      F.size(F.split("host", "[.]")).alias("labels"))
              .agg(F.min("verdict").alias("rule_verdict")))
-    n, lengths = rules.agg(F.count(F.lit(1)), F.collect_set("at")).first()
+    n, lengths, most_labels = rules.agg(F.count(F.lit(1)), F.collect_set("at"),
+                                        F.coalesce(F.max("labels"), F.lit(0))).first()
     hashed = rules.select(F.xxhash64("rule").alias("key"))
     bloom = spark.sparkContext.broadcast(build_bloom(hashed, "key", n))
     lengths = sorted(lengths, reverse=True)
@@ -52,7 +55,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
         keys, ends = [], []
         for host, path in zip(hosts, paths):
             labels = host.split(".")
-            keys += [".".join(labels[i:]) + path[:k] for i in range(len(labels))
+            # No rule has more labels than the longest.
+            keys += [".".join(labels[i:]) + path[:k] for i in range(max(0, len(labels) - most_labels), len(labels))
                      for k in lengths if k <= len(path)]
             ends.append(len(keys))
         # Spark's xxhash64 is XXH64 of the UTF-8 bytes with seed 42.
@@ -70,7 +74,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
                .groupBy("host", "path")
                .agg(F.max_by(F.struct("rule", "rule_verdict"),
                              F.struct(F.length("rule"), "rule")).alias("best")))
-    return (judged.join(decided, ["host", "path"], "left")
+    return (judged.join(written(decided, "url-verdicts"), ["host", "path"], "left")
             .select("page.*", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")))
 

@@ -186,6 +186,10 @@ def test_positive_unlabelled_model_separates_held_out_rows(spark, docs, nothing)
     model = learn_quality(train.drop("quality"), train.select("doc_id", "quality"))
     right = test.filter((quality_score(model, "text") >= 0.3) == (F.col("quality") == 1)).count()
     assert right >= 0.98 * test.count()
+    # Without any bad example, good and bad documents are still told apart.
+    only_good = learn_quality(train.drop("quality"), train.filter("quality = 1").select("doc_id", "quality"))
+    right = test.filter((quality_score(only_good, "text") >= 0.3) == (F.col("quality") == 1)).count()
+    assert right >= 0.9 * test.count()
     scores = [r[0] for r in docs.select(quality_score(model, "text")).collect()]
     assert all(0 <= s <= 1 for s in scores)
     empty = learn_quality(nothing, rows.limit(0))
