@@ -6,8 +6,9 @@ node next to it, first for its larger neighbours, then for its smaller ones
 MapReduce and Beyond", 2014).  Components keep together, paths shrink, and once
 nothing changes every node hangs on its component's smallest node.  There are
 never more links than at the start, and only minima are computed for a node, so
-a node with a third of all links stays cheap.  Each step is checkpointed to the
-shared folder; a lost executor repeats one step at most.
+a node with a third of all links stays cheap; they are written, so that Spark
+splits the join at such a node.  Each step is checkpointed to the shared folder;
+a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, written
 
 
 def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -33,10 +34,10 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     seen = None
     while True:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m"))
+        smallest = written(both.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m")), "smallest")
         large = (both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), "m")
                  .union(edges.filter("u = v")).toDF("u", "v").distinct())
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = written(large.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         edges = (large.join(smallest, "u")
                  .select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m")))
                          .alias("e")).select("e.*").toDF("u", "v")
@@ -48,7 +49,6 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         seen = now
 
 
-
 def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """(node, component) for nodes linked through shared keys; component is the smallest node.
 
@@ -58,5 +58,5 @@ def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """
     known = (edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
              .filter(F.col("n").isNotNull() & F.col("k").isNotNull()))
-    first = known.groupBy("k").agg(F.min("n").alias("first"))
+    first = written(known.groupBy("k").agg(F.min("n").alias("first")), "first-nodes")
     return link_components(known.join(first, "k"), "n", "first").toDF(node, "component")
