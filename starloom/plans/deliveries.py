@@ -15,7 +15,7 @@ from starloom.plans.history import StarHistory, WithdrawnHistory
 from starloom.plans.publishing import publish_star
 from starloom.plans.validation import reload_landing, warehouse_for
 from starloom.sources.delivered import DeliveredFiles
-from starloom.tables import ARCHIVE, Publish
+from starloom.tables import ARCHIVE, BatchVersion
 
 
 def load_star_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,12 +46,13 @@ def archive_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse_for(spark, "sales-archive")
     keyed = assign_surrogate_keys(b.staged(M.SALES), ["accepted_seq", "transaction_id"], "archive_key")
     sizes = {r["batch_id"]: r["count"] for r in keyed.groupBy("batch_id").count().collect()}
-    last = 0
+    versions, last = [], 0
     for batch in (r["batch_id"] for r in b.batch_rows if r["accepted"]):
         n = sizes.get(batch, 0)
         last += n
-        wh.publish([Publish(ARCHIVE, keyed.filter(F.col("batch_id") == batch), last,
-                            {"inserted": n, "rows_after": last})], batch, "append_sales")
+        versions.append(BatchVersion(ARCHIVE, batch, "append_sales", n, last, last))
+    if versions:
+        wh.publish_batches({ARCHIVE: keyed}, versions)
     return wh.read_appended(ARCHIVE)
 
 

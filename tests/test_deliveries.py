@@ -1,6 +1,7 @@
 """Whole CSV files into records, the star and back; every file here is made up for the tests."""
 
 import csv
+import glob
 import io
 import os
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import deliveries, star, valid_lines
 from starloom.sources.delivered import split_records
+from starloom.tables import ARCHIVE, SCHEMAS, BatchVersion, Warehouse
 from tests.feedgen import FEED_KEYS, three_batches, write_store
 
 RAW = ("file_id bigint, batch_id bigint, feed string, file_name string, received_at timestamp_ntz, "
@@ -79,6 +81,19 @@ def test_archive_keeps_every_landed_sale_in_load_order(spark, stores):
     assert sorted(got) == [(i, *s) for i, s in enumerate(sent, start=1)]
 
 
+def test_many_batches_are_appended_at_once(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    sales = spark.range(1, 61).selectExpr("id as archive_key", "id % 30 as batch_id", "cast(id as int) as transaction_id")
+    rows = sales.selectExpr("*", *[f"cast(null as {t.dataType.simpleString()}) as {t.name}"
+                                   for t in SCHEMAS[ARCHIVE] if t.name not in sales.columns])
+    wh.publish_batches({ARCHIVE: rows}, [BatchVersion(ARCHIVE, b, "append_sales", 2, 2 * b + 2) for b in range(31)])
+    assert len(glob.glob(f"{wh.log_path}/part-*")) == 1
+    assert rows_of(wh.read_appended(ARCHIVE), "archive_key", "batch_id") == rows_of(rows, "archive_key", "batch_id")
+    last = wh.versions(ARCHIVE)[-2:]
+    assert wh.read_version(ARCHIVE, last[0]["publish_seq"]).count() == 2
+    assert wh.read(ARCHIVE).count() == 0            # a batch without rows has a version too
+
+
 def test_bad_lines_are_named_and_do_not_keep_out_their_batch(spark, tmp_path):
     b = three_batches()[:1]
     b[0]["sales"] += [("102", "2024-01-06", "C000000001", "P000000002", "1", "1", "1", None),
