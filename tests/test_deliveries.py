@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import deliveries, star, valid_lines
+from starloom.plans import deliveries, star, valid_lines, validation
 from starloom.sources.delivered import split_records
 from starloom.tables import ARCHIVE, SCHEMAS, BatchVersion, Warehouse
 from tests.feedgen import FEED_KEYS, three_batches, write_store
@@ -94,6 +94,17 @@ def test_many_batches_are_appended_at_once(spark, tmp_root):
     assert wh.read(ARCHIVE).count() == 0            # a batch without rows has a version too
 
 
+def test_landing_tables_are_replaced_by_all_batches_in_one_append(spark, stores, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    validation.reload_landing(validation.bronze_of(spark, stores[1]), wh)
+    assert len(glob.glob(f"{wh.log_path}/part-*")) == 1
+    batches = three_batches()
+    assert [(r["batch_id"], r["step"]) for r in wh.log_rows()] == [
+        (b["batch_id"], f"reload_{spec.feed}") for b in batches for spec in FEED_KEYS.values()]
+    assert rows_of(wh.read("landing_sales_transactions"), "transaction_id") == sorted(
+        ((int(s[0]),) for s in batches[-1]["sales"]), key=repr)
+
+
 def test_bad_lines_are_named_and_do_not_keep_out_their_batch(spark, tmp_path):
     b = three_batches()[:1]
     b[0]["sales"] += [("102", "2024-01-06", "C000000001", "P000000002", "1", "1", "1", None),
