@@ -75,10 +75,14 @@ class SalesIngestStream:
         landed = (self.spark.read.schema(feed_line_schema(M.SALES)).parquet(self.source_dir)
                   .filter(F.col("file_id").isin(files)))
         store = full.for_batches(batches, replace={"sales_feed": landed})
-        write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root)
+        write_quarantine(Bronze(store).quarantine_sales(keep_raw=True), self.out_root, files)
 
-    def run(self, files_per_trigger: int = 1):
-        """Process every file landed so far, then stop (restartable)."""
+    def run(self, files_per_trigger: int = 1000):
+        """Process every file landed so far, then stop (restartable).
+
+        A large delivery lands in many parts, and each micro-batch judges all parts
+        of its deliveries, so few micro-batches with many parts read them once.
+        """
         stream = (self.spark.readStream.schema(feed_line_schema(M.SALES))
                   .option("maxFilesPerTrigger", files_per_trigger)
                   .parquet(self.source_dir))

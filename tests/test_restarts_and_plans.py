@@ -58,6 +58,14 @@ def test_a_sales_file_may_land_in_parts(spark, store, tmp_root):
     assert rows(stream.result()) == rows(validation.quarantine_ingest_sales(spark, store))
 
 
+def test_parts_that_landed_together_are_judged_once(spark, store, tmp_root):
+    lines = FeedStore(spark, store).lines(M.SALES)
+    lines.repartition(6).write.parquet(f"{tmp_root}/landed/part-0")
+    stream = SalesIngestStream(spark, store, f"{tmp_root}/landed/part-*", f"{tmp_root}/out")
+    assert stream.run().lastProgress["batchId"] == 0
+    assert stream.result().count() == lines.select("file_id", "line_no").distinct().count()
+
+
 def test_quarantine_completes_a_partial_write(spark, store, tmp_root):
     judged = validation.bronze_of(spark, store).quarantine_sales(keep_raw=True)
     validation.write_quarantine(judged.filter("line_no % 2 = 0"), tmp_root)
