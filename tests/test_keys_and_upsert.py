@@ -1,4 +1,6 @@
 import pytest
+from pyspark.sql import functions as F
+
 from starloom import model as M
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.upsert import LoadError, MergeStats, check_merge, upsert
@@ -110,3 +112,9 @@ def test_merged_history_refuses_a_key_staged_twice_in_one_batch(spark, seqs, cod
 
     with pytest.raises(Exception, match=code):
         StarHistory(Staged()).dimension(M.COUNTRY_DIM).collect()
+
+
+def test_merge_check_reads_the_target_only_for_repeated_keys(spark):
+    unread = spark.range(1).select(F.raise_error(F.lit("the target was read")).cast("string").alias("country_code"))
+    staged = spark.createDataFrame([("AA",), ("BB",), (None,), (None,)], "country_code string")
+    check_merge(unread, staged, M.COUNTRY_DIM, unique_new_keys=True)
