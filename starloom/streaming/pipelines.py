@@ -180,7 +180,12 @@ class FactMergeStream:
         row = [(None, dt.date(9999, 12, 31), 0, None, None, True)]
         self.spark.createDataFrame(row, RESOLVED_SCHEMA).coalesce(1).write.parquet(path)
 
-    def run(self, batches_per_trigger: int = 1):
+    def run(self, batches_per_trigger: int = 1000):
+        """Merge every batch that has arrived so far, then stop (restartable).
+
+        The batches of a micro-batch are judged together, then merged one after the
+        other in load order, so how many it takes does not change the star.
+        """
         stream = (self.spark.readStream.schema(ARRIVAL_SCHEMA)
                   .option("maxFilesPerTrigger", batches_per_trigger)
                   .parquet(self.source_dir))
