@@ -7,6 +7,7 @@ import pytest
 from starloom import model as M
 from starloom.plans.bronze import Bronze
 from starloom.plans.loader import StarLoader, batch_stagings
+from starloom.plans.star import run_logged
 from starloom.sources.feeds import FeedStore
 from starloom.tables import Warehouse
 from tests.feedgen import ts, write_store
@@ -90,6 +91,31 @@ def test_full_logged_run(spark, bronze):
     assert keys == [3, 4]          # batch 3 reloaded the dimension after keys 1 and 2
 
 
+def test_full_loads_together_equal_those_step_by_step(spark, bronze):
+    def star(wh, results):
+        logged = [{k: r[k] for k in ("table_name", "last_key", "batch_id", "step", "inserted", "rows_after", "dropped")}
+                  for r in wh.log_rows()]
+        tables = [sorted(map(tuple, wh.read_version(r["table_name"], r["publish_seq"]).collect()))
+                  for r in wh.log_rows()]
+        errors = [tuple(r)[:4] for r in wh.error_log().orderBy("log_id").collect()]
+        steps = [(r.batch_id, r.step, r.status, r.error_code, r.stats["rows_after"]) for r in results]
+        return steps, errors, logged, tables
+
+    one = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    stepwise = StarLoader(one).run(batch_stagings(bronze, accepted_only=False), "full", logged=True)
+    wh, together = run_logged(spark, bronze.store.root, "full")
+    assert star(wh, together) == star(one, stepwise)
+    assert len({r["published_at"] for r in wh.log_rows()}) == 1        # all batches in one append
+
+
+def test_staging_many_batches_builds_one_plan_for_each_feed(bronze, monkeypatch):
+    built, conformed = [], Bronze.conformed
+    bronze.verdict_rows
+    monkeypatch.setattr(Bronze, "conformed", lambda self, spec: built.append(spec.feed) or conformed(self, spec))
+    assert len(batch_stagings(bronze, accepted_only=False)) == 3
+    assert sorted(built) == sorted(s.feed for s in M.FEEDS)
+
+
 def test_long_messages_are_cut(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
     wh.log_error("PKG.step", "XX000", "x" * 5000)
