@@ -17,6 +17,7 @@ def publish_star(history: StarHistory, wh: Warehouse, step: str, batch_id: int |
     The last key issued of a table never falls, so a key is not issued again even
     after its row is gone.
     """
+    history.write_lookups()
     dropped = {r["batch_id"]: r["count"] for r in history.dropped().groupBy("batch_id").count().collect()}
     for batch, n in sorted(dropped.items()):
         log.warning("%s: %d sales of batch %s dropped", step, n, batch)
