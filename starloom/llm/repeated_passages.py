@@ -13,7 +13,7 @@ always meet:
   are merged before they are shuffled to their anchor's bucket.
 * In a bucket, pieces are split into shards, each with a suffix array and its
   Burrows-Wheeler transform.  The transforms are merged by refining their
-  interleave one character at a time (Holt and McMillan, "Merging of
+  interleave a character or two at a time (Holt and McMillan, "Merging of
   multi-string BWTs with applications", 2014).  After ``length`` steps the runs
   that still agree are the repeated windows.  Suffixes that agree with no other
   drop out on the way, and none is sorted twice.
@@ -138,19 +138,37 @@ def merged_repeats(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, n
     bwt, before, places, keys = map(np.concatenate, (bwt, before, places, keys))
     # The interleave after h steps: suffixes in the order of their first h symbols, as places in
     # the joined transforms.  The first steps are one merge by the symbols themselves; after that,
-    # preceding each suffix with its transform's symbol gives the next interleave.
+    # preceding each suffix with its transform's symbols gives the next interleave.
     merged = np.argsort(keys, kind="stable").astype(small)
     keys = keys[merged]
     merged, run = _shared(merged, keys[1:] != keys[:-1])
     del keys
-    for _ in range(length - STEP):
-        symbol = bwt[merged]
+    for symbols, back in transform_steps(bwt, before, length - STEP):
+        symbol = symbols[merged]
         inside = np.argsort(symbol, kind="stable")[len(symbol) - np.count_nonzero(symbol):]
         symbol, run = symbol[inside], run[inside]
-        merged, run = _shared(before[merged[inside]], (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1]))
+        merged, run = _shared(back[merged[inside]], (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1]))
     return places[merged], run
 
 
+def transform_steps(bwt: np.ndarray, before: np.ndarray, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The steps that precede suffixes with ``length`` symbols: the symbols, and where they lead.
+
+    Two symbols at a time, as one number, if few enough are in use for 16 bits.
+    The number is 0 where a piece ends.
+    """
+    used = np.flatnonzero(np.bincount(bwt, minlength=1))
+    used = used[used > 0]
+    if length < 2 or len(used) > 254:
+        return [(bwt, before)] * length
+    code = np.zeros(512, np.uint16)
+    code[used] = np.arange(1, len(used) + 1)
+    one = code[bwt]
+    first = one[before]
+    two = np.where((first > 0) & (one > 0), first * np.uint16(len(used) + 1) + one, np.uint16(0))
+    return [(two, before[before])] * (length // 2) + [(bwt, before)] * (length % 2)
+
+
 def _shared(merged: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that agree with a neighbour, and the number of each one's run.
 
