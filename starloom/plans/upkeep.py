@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom import model as M
 from starloom.plans.bronze import Bronze, _union_all
-from starloom.plans.loader import Staging, StarLoader
+from starloom.plans.history import StarHistory
+from starloom.plans.joint_merges import merge_together
+from starloom.plans.loader import Staging
 from starloom.plans.valid_lines import ValidLines
 from starloom.plans.validation import warehouse_for
 from starloom.sources.feeds import FeedStore
@@ -37,6 +39,6 @@ def remove_old_versions(spark: SparkSession, sf_dir: str, keep: int = 2) -> Data
     """Merge the valid lines of every batch, one after the other, and free the storage that
     only older versions than the latest ``keep`` of each table use."""
     wh = warehouse_for(spark, "old-versions")
-    StarLoader(wh).run(stage_batches(ValidLines(FeedStore(spark, sf_dir))), "merge")
+    merge_together(StarHistory(ValidLines(FeedStore(spark, sf_dir))), wh)
     wh.remove_old_versions(keep)
     return kept_versions(wh, keep)
