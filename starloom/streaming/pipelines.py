@@ -7,8 +7,8 @@
   appended again, and the stream's checkpoint records the files each
   micro-batch took, so a restart neither loses nor repeats a line.
 * ``FactMergeStream``: batch arrival notices stream in, in load order; each
-  accepted batch is merged into the star by the step loader, which skips any
-  (batch, step) already in the warehouse's publish log.  A batch is merged at
+  accepted batch is merged into the star: the first ones together, later ones by the step
+  loader, which skips any (batch, step) already in the warehouse's publish log.  A batch is merged at
   most once however often the stream stops and restarts.
 * ``DailyRevenueStream``: the merge stream also lands each accepted batch's
   resolved sales (per country and day, without those dated before the
@@ -28,13 +28,17 @@ from pyspark.sql import types as T
 from starloom import model as M
 from starloom.operators.lookup import SALE_COLUMNS, resolve_within_batch
 from starloom.plans.bronze import Bronze
-from starloom.plans.loader import StarLoader, batch_stagings
+from starloom.plans.joint_merges import merge_batches
 from starloom.plans.validation import path_exists, read_quarantine, write_quarantine
+from starloom.session import written
 from starloom.sources.feeds import FeedStore, feed_line_schema
 from starloom.tables import Warehouse
 
 
 WATERMARK_DAYS = 30
+# The revenue stream's state is one row per country and open day, however many sales there
+# are, and every micro-batch saves each partition of it.
+STATE_PARTITIONS = 4
 
 # Per load batch: resolved sales per country and day.
 RESOLVED_SCHEMA = T.StructType([
@@ -113,56 +117,62 @@ class FactMergeStream:
                             .select("batch_id").collect()})
         # Validate only the arriving batches: acceptance is decided per batch.
         b = Bronze(FeedStore(self.spark, self.store_root).for_batches(batch_ids))
-        loader = StarLoader(self.wh)
-        for staging in batch_stagings(b, accepted_only=True):     # in load order
-            loader.run([staging], "merge")
-            if self.resolved_dir:
-                self._land_resolved(staging)
+        merge_batches(b, self.wh)
+        if self.resolved_dir:
+            self._land_resolved(b)
         if self.resolved_dir and arrivals.filter("end_of_input").limit(1).count():
             self._land_end_of_input(epoch_id)
 
-    def _land_resolved(self, staging) -> None:
-        """Land the batch's sales, resolved within the batch, for the revenue stream.
+    def _land_resolved(self, bronze: Bronze) -> None:
+        """Land each accepted batch's sales, resolved within the batch, for the revenue stream.
 
         The watermark drops a sale by its date, so sales of one country and day
-        are dropped or kept together: the batch lands pre-aggregated per
-        (country, day), a few thousand rows at most, as one file, so that one
-        micro-batch of the revenue stream is exactly one load batch.
+        are dropped or kept together: the batches are aggregated together per
+        (country, day), a few thousand rows for each, and each lands as one file, so
+        that one micro-batch of the revenue stream is exactly one load batch.
         """
-        path = f"{self.resolved_dir}/batch-{staging.batch_id:012d}"
-        if has_part_file(self.spark, path):      # the one file appears whole or not at all
+        paths = {r["batch_id"]: f"{self.resolved_dir}/batch-{r['batch_id']:012d}"
+                 for r in bronze.batch_rows if r["accepted"]}
+        # The one file of a batch appears whole or not at all.
+        paths = {b: path for b, path in paths.items() if not has_part_file(self.spark, path)}
+        if not paths:
             return
-        resolved = resolve_within_batch(
-            staging.sales.select(*SALE_COLUMNS), staging.customer, staging.country,
-            staging.product)
-        daily = (resolved.groupBy("country_code", "transaction_date")
-                 .agg(F.count(F.lit(1)).alias("n_sales"),
-                      F.sum("total_amount").cast("decimal(22,2)").alias("revenue")))
+        sales, customers, countries, products = (
+            bronze.staged(s).filter(F.col("batch_id").isin(list(paths)))
+            for s in (M.SALES, M.CUSTOMER, M.COUNTRY, M.PRODUCT))
+        resolved = resolve_within_batch(sales.select("batch_id", *SALE_COLUMNS), customers, countries, products,
+                                        on=["batch_id"])
+        daily = written(resolved.groupBy("batch_id", "country_code", "transaction_date")
+                        .agg(F.count(F.lit(1)).alias("n_sales"),
+                             F.sum("total_amount").cast("decimal(22,2)").alias("revenue")), "daily-revenue")
         # Spark's aggregation only judges a row late against the watermark of
         # the batch before, so the rule "dated before the watermark when its
         # batch arrives" is applied here, from the latest date landed so far.
-        latest = resolved.agg(F.max("transaction_date")).first()[0]
-        # Recorded before the batch lands: a stop in between repeats the landing, and the
-        # batch's own date does not count for its own watermark.
-        self._record_latest(staging.batch_id, latest)
-        mark = self._watermark(staging.batch_id)
-        if mark is not None:
-            daily = daily.filter(F.col("transaction_date") >= F.lit(mark))
-        (daily.withColumn("batch_id", F.lit(staging.batch_id).cast("bigint"))
-         .withColumn("end_of_input", F.lit(False))
-         .select(*RESOLVED_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path))
+        latest = {r["batch_id"]: r["latest"] for r in
+                  daily.groupBy("batch_id").agg(F.max("transaction_date").alias("latest")).collect()}
+        landed = self._latest_dates()
+        for batch_id, path in paths.items():                    # in load order
+            # Recorded before the batch lands: a stop in between repeats the landing, and the
+            # batch's own date does not count for its own watermark.
+            self._record_latest(batch_id, latest.get(batch_id))
+            earlier = [day for b, day in landed.items() if b != batch_id and day is not None]
+            landed[batch_id] = latest.get(batch_id)
+            rows = daily.filter(F.col("batch_id") == batch_id)
+            if earlier:
+                mark = max(earlier) - dt.timedelta(days=WATERMARK_DAYS)
+                rows = rows.filter(F.col("transaction_date") >= F.lit(mark))
+            (rows.withColumn("end_of_input", F.lit(False)).select(*RESOLVED_SCHEMA.fieldNames())
+             .coalesce(1).write.mode("append").parquet(path))
 
     @property
     def _latest_path(self) -> str:
         return f"{self.wh.root}/_revenue_latest_dates"
 
-    def _watermark(self, batch_id: int):
-        """Latest sale date of all batches landed before ``batch_id``, minus the delay."""
+    def _latest_dates(self) -> dict[int, dt.date | None]:
+        """The latest sale date of each batch landed so far."""
         if not path_exists(self.spark, self._latest_path):
-            return None
-        latest = self.spark.read.parquet(self._latest_path).filter(
-            F.col("batch_id") != batch_id).agg(F.max("latest")).first()[0]
-        return None if latest is None else latest - dt.timedelta(days=WATERMARK_DAYS)
+            return {}
+        return {r["batch_id"]: r["latest"] for r in self.spark.read.parquet(self._latest_path).collect()}
 
     def _record_latest(self, batch_id: int, latest) -> None:
         (self.spark.createDataFrame([(batch_id, latest)], "batch_id bigint, latest date")
@@ -183,8 +193,8 @@ class FactMergeStream:
     def run(self, batches_per_trigger: int = 1000):
         """Merge every batch that has arrived so far, then stop (restartable).
 
-        The batches of a micro-batch are judged together, then merged one after the
-        other in load order, so how many it takes does not change the star.
+        The batches of a micro-batch are judged together and merged in load order, so
+        how many it takes does not change the star.
         """
         stream = (self.spark.readStream.schema(ARRIVAL_SCHEMA)
                   .option("maxFilesPerTrigger", batches_per_trigger)
@@ -218,7 +228,12 @@ class DailyRevenueStream:
         self.out_root = out_root.rstrip("/")
 
     def run(self):
-        sales = (self.spark.readStream.schema(RESOLVED_SCHEMA)
+        # A session of its own, as a stream takes its number of state partitions from there.
+        session = self.spark.newSession()
+        for name in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+            session.conf.set(name, self.spark.conf.get(name))
+        session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        sales = (session.readStream.schema(RESOLVED_SCHEMA)
                  .option("maxFilesPerTrigger", 1)
                  .parquet(self.resolved_dir + "/*"))
         # The end-of-input row is not filtered out: a filter would be pushed

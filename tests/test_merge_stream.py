@@ -1,8 +1,12 @@
 """The merge stream takes all batches that have arrived, and merges them in load order."""
 
+import datetime as dt
+import os
+
 from starloom import model as M
 from starloom.plans.star import run_incremental_load
-from starloom.streaming.pipelines import ARRIVAL_SCHEMA, FactMergeStream
+from starloom.streaming.pipelines import (ARRIVAL_SCHEMA, RESOLVED_SCHEMA, STATE_PARTITIONS, DailyRevenueStream,
+                                          FactMergeStream)
 from tests.feedgen import ts, write_store
 
 
@@ -26,3 +30,14 @@ def test_arrived_batches_are_judged_in_one_micro_batch(spark, tmp_root):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
     merged, _ = run_incremental_load(spark, store)
     assert sorted(map(tuple, job.fact().collect())) == sorted(map(tuple, merged.read(M.SALES_FACT.name).collect()))
+
+
+def test_revenue_state_is_kept_in_few_partitions(spark, tmp_root):
+    row = [("AA", dt.date(2024, 1, 2), 1, None, 1, False), (None, dt.date(9999, 12, 31), 0, None, None, True)]
+    for n, r in enumerate(row):
+        spark.createDataFrame([r], RESOLVED_SCHEMA).coalesce(1).write.parquet(f"{tmp_root}/in/batch-{n}")
+    job = DailyRevenueStream(spark, f"{tmp_root}/in", f"{tmp_root}/out")
+    job.run()
+    assert [(r.country_code, r.n_sales) for r in job.result().collect()] == [("AA", 1)]
+    parts = [n for n in os.listdir(f"{tmp_root}/out/_checkpoint/state/0") if n.isdigit()]
+    assert len(parts) == STATE_PARTITIONS < int(spark.conf.get("spark.sql.shuffle.partitions"))
