@@ -174,9 +174,8 @@ def predict_payment_mode(model: PaymentModel, rows: DataFrame, columns: list[str
 
 def delivered_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Valid delivered sales lines (each stored line once) with model features."""
-    conf = (bronze_of(spark, sf_dir).conformed(M.SALES)
-            .filter(F.col("error_code").isNull()).dropDuplicates(["file_id", "line_no"]))
-    return payment_features(conf)
+    lines = bronze_of(spark, sf_dir).each_line_once(M.SALES).filter(F.col("error_code").isNull())
+    return payment_features(lines.select("file_id", "line_no", *M.SALES.names))
 
 
 CANDIDATE_WEIGHTS = (5.0, 20.0, 100.0, 500.0, None)
@@ -217,9 +216,12 @@ def payment_mode_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted payment mode of every valid sale delivered without one.
 
     The smoothing weight is chosen on held-out labelled lines; the model that
-    predicts is then fitted on all labelled lines.
+    predicts is then fitted on all labelled lines.  The lines are written first, as
+    each of these steps reads them.
     """
-    lines = delivered_sales(spark, sf_dir)
+    lines = written(delivered_sales(spark, sf_dir).select(
+        "file_id", "line_no", "transaction_id", "customer_id", "product_id", "total_amount", "payment_mode",
+        "amount_bucket", "weekday", "month", "label"), "delivered-sales")
     weight = choose_weight(lines)
     model = fit_payment_model(lines)
     targets = lines.filter(F.col("payment_mode").isNull())

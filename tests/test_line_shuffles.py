@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.plans import models
 from starloom.plans.bronze import Bronze
 from starloom.sources.feeds import FeedStore
 from tests.feedgen import three_batches, write_store
@@ -19,3 +20,10 @@ def plan(df):
 def test_quarantine_moves_only_lines_with_shared_keys(spark, store):
     judged = plan(Bronze(FeedStore(spark, store)).quarantine_sales(keep_raw=True))
     assert judged.count("Exchange hashpartitioning") == 1
+
+def test_payment_model_reads_lines_conformed_once(spark, store, monkeypatch):
+    read, fit = [], models.fit_payment_model
+    monkeypatch.setattr(models, "fit_payment_model", lambda lines: read.extend(lines.inputFiles()) or fit(lines))
+    # Two made-up sales came without a mode.
+    assert sorted(r.transaction_id for r in models.payment_mode_prediction(spark, store).collect()) == [102, 102]
+    assert read and not [f for f in read if store in f]
